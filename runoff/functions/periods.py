@@ -39,10 +39,12 @@ def period_label(date: Column, grain: str) -> Column:
     """Label of the period: ``2020``, ``2020-Q1`` or ``2020-03``."""
     _check(grain)
     if grain == "year":
-        return F.format_string("%04d", F.year(date))
-    if grain == "quarter":
-        return F.format_string("%04d-Q%d", F.year(date), F.quarter(date))
-    return F.date_format(date, "yyyy-MM")
+        label = F.format_string("%04d", F.year(date))
+    elif grain == "quarter":
+        label = F.format_string("%04d-Q%d", F.year(date), F.quarter(date))
+    else:
+        label = F.date_format(date, "yyyy-MM")
+    return F.when(date.isNotNull(), label)
 
 
 def month_lag(loss: Column, paid: Column) -> Column:
@@ -64,7 +66,9 @@ def index_label(idx: Column, grain: str) -> Column:
     """Label of a period given its integer index (inverse of :func:`period_index`)."""
     _check(grain)
     if grain == "year":
-        return F.format_string("%04d", idx)
-    if grain == "quarter":
-        return F.format_string("%04d-Q%d", F.floor(idx / 4).cast("int"), F.pmod(idx, F.lit(4)) + 1)
-    return F.format_string("%04d-%02d", F.floor(idx / 12).cast("int"), F.pmod(idx, F.lit(12)) + 1)
+        label = F.format_string("%04d", idx)
+    elif grain == "quarter":
+        label = F.format_string("%04d-Q%d", F.floor(idx / 4).cast("int"), F.pmod(idx, F.lit(4)) + 1)
+    else:
+        label = F.format_string("%04d-%02d", F.floor(idx / 12).cast("int"), F.pmod(idx, F.lit(12)) + 1)
+    return F.when(idx.isNotNull(), label)

@@ -53,7 +53,7 @@ def bootstrap_segments(
     development so that a pool index names the same residual on every run.  Its
     length is bounded by the number of past cells of the grid.  ``replicates`` and
     ``seed`` may be Columns over the segment key (one value per segment).
-    Returns ``by, phi, replicates, seed, pool, pool_size``.
+    Returns ``by, phi, _n_replicates, _seed, pool, pool_size``.
     """
     by = as_list(by)
     scaled = join_keys(
@@ -71,8 +71,8 @@ def bootstrap_segments(
     return seg.select(
         *by,
         "phi",
-        _lit(replicates).cast("int").alias("replicates"),
-        _lit(seed).cast("bigint").alias("seed"),
+        _lit(replicates).cast("int").alias("_n_replicates"),
+        _lit(seed).cast("bigint").alias("_seed"),
         "pool",
         F.size("pool").alias("pool_size"),
     ).where(F.col("pool_size") > 0)
@@ -82,7 +82,7 @@ def resample_triangles(residuals: DataFrame, segments: DataFrame, by: str | Sequ
     """Pseudo incremental triangles, one per segment and replicate.
 
     Returns ``by, replicate, origin_idx, dev, fitted, pseudo_incremental`` plus the
-    carried columns ``incremental, valuation_idx, phi, seed`` used by the refit.
+    carried columns ``incremental, valuation_idx, phi, _seed`` used by the refit.
     """
     by = as_list(by)
     cells = join_keys(
@@ -93,7 +93,7 @@ def resample_triangles(residuals: DataFrame, segments: DataFrame, by: str | Sequ
     key_cols = [F.col(c) for c in by]
 
     def draw(r: Column) -> Column:
-        idx = F.pmod(F.xxhash64(F.col("seed"), *key_cols, r, F.col("origin_idx"), F.col("dev")), F.col("pool_size")) + 1
+        idx = F.pmod(F.xxhash64(F.col("_seed"), *key_cols, r, F.col("origin_idx"), F.col("dev")), F.col("pool_size")) + 1
         m = F.col("fitted")
         return F.struct(r.alias("replicate"), (m + F.element_at("pool", idx.cast("int")) * F.sqrt(F.abs(m))).alias("pseudo_incremental"))
 
@@ -105,8 +105,8 @@ def resample_triangles(residuals: DataFrame, segments: DataFrame, by: str | Sequ
         "incremental",
         "valuation_idx",
         "phi",
-        "seed",
-        F.inline(F.transform(F.sequence(F.lit(1), F.col("replicates")), draw)),
+        "_seed",
+        F.inline(F.transform(F.sequence(F.lit(1), F.col("_n_replicates")), draw)),
     )
 
 
@@ -116,7 +116,7 @@ def project_replicates(pseudo: DataFrame, by: str | Sequence[str]) -> DataFrame:
     Returns one row per segment, replicate and origin with ``latest`` (the actual
     latest cumulative), ``pseudo_latest``, ``mean_ibnr`` (sum of projected future
     means) and ``positive`` / ``negative`` (sums of the positive means and of the
-    magnitudes of the negative ones), plus ``phi`` and ``seed``.
+    magnitudes of the negative ones), plus ``phi`` and ``_seed``.
     """
     by = as_list(by)
     keys = [*by, "replicate"]
@@ -132,13 +132,13 @@ def project_replicates(pseudo: DataFrame, by: str | Sequence[str]) -> DataFrame:
     last_dev = F.col("valuation_idx") - F.col("origin_idx")
     inner = F.col("dev") < last_dev
     on_diagonal = F.col("dev") == last_dev
-    per_dev = x.groupBy(*keys, "valuation_idx", "phi", "seed", "dev").agg(
+    per_dev = x.groupBy(*keys, "valuation_idx", "phi", "_seed", "dev").agg(
         F.sum(F.when(inner, F.col("c_next"))).alias("num"),
         F.sum(F.when(inner, F.col("c"))).alias("den"),
         F.max(F.when(on_diagonal, F.col("c"))).alias("diag"),
         F.max(F.when(on_diagonal, F.col("a"))).alias("actual"),
     )
-    per_rep = per_dev.groupBy(*keys, "valuation_idx", "phi", "seed").agg(
+    per_rep = per_dev.groupBy(*keys, "valuation_idx", "phi", "_seed").agg(
         F.sort_array(F.collect_list(F.struct("dev", "num", "den", "diag", "actual"))).alias("cols")
     )
     factors = F.transform(
@@ -168,7 +168,7 @@ def project_replicates(pseudo: DataFrame, by: str | Sequence[str]) -> DataFrame:
             out["neg"].alias("negative"),
         )
 
-    rows = per_rep.select(*keys, "valuation_idx", "phi", "seed", F.inline(F.transform("cols", project)))
+    rows = per_rep.select(*keys, "valuation_idx", "phi", "_seed", F.inline(F.transform("cols", project)))
     return rows.where(F.col("pseudo_latest").isNotNull()).select(
         *keys,
         (F.col("valuation_idx") - F.col("last_dev")).cast("int").alias("origin_idx"),
@@ -178,7 +178,7 @@ def project_replicates(pseudo: DataFrame, by: str | Sequence[str]) -> DataFrame:
         "positive",
         "negative",
         "phi",
-        "seed",
+        "_seed",
     )
 
 
@@ -188,7 +188,7 @@ def add_process_noise(projected: DataFrame, by: str | Sequence[str]) -> DataFram
     key_cols = [F.col(c) for c in by]
 
     def key(tag: int) -> Column:
-        return F.xxhash64(F.col("seed"), *key_cols, F.col("replicate"), F.col("origin_idx"), F.lit(tag))
+        return F.xxhash64(F.col("_seed"), *key_cols, F.col("replicate"), F.col("origin_idx"), F.lit(tag))
 
     up = odp_draw(key(1), F.col("positive"), F.col("phi"))
     down = odp_draw(key(2), F.col("negative"), F.col("phi"))
@@ -228,10 +228,10 @@ def bootstrap_reserves(
         by,
         "left_anti",
     )
-    counts = model["dispersion"].select(*by, _lit(replicates).cast("int").alias("replicates"))
+    counts = model["dispersion"].select(*by, _lit(replicates).cast("int").alias("_n_replicates"))
     undefined = join_keys(undefined, counts, by).select(
         *by,
-        F.explode(F.sequence(F.lit(1), F.col("replicates"))).alias("replicate"),
+        F.explode(F.sequence(F.lit(1), F.col("_n_replicates"))).alias("replicate"),
         "origin_idx",
         "latest",
         F.lit(None).cast("double").alias("ibnr"),

@@ -16,11 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 log = logging.getLogger(__name__)
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "runoff") -> SparkSession:
+def local_session(
+    cores: int | str = "*", shuffle_partitions: int = 8, app: str = "runoff", memory: str = "16g"
+) -> SparkSession:
     """A local session configured as the library expects (UTC, AQE, no UI)."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
+        .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
