@@ -26,6 +26,16 @@ def uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, PAYMENT_UPLOADS)
 
 
+def staged(spark: SparkSession, tables_dir: str, strict_dates: bool = False) -> DataFrame:
+    """Parse the uploaded lines once and continue from the written conformed table.
+
+    Date parsing is a large expression; reading the written table keeps later
+    filters and aggregates from re-evaluating it for every use of a date.
+    """
+    conformed = src.conform(uploads(spark, tables_dir), strict_dates=strict_dates)
+    return src.write_conformed(conformed, work_dir(spark, "conformed-upload"))
+
+
 def load_payments_csv(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Conformed payments from the uploaded lines, parsed leniently, every line kept.
 
@@ -61,7 +71,7 @@ def ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upload_to_cumulative_triangle(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Raw lines to yearly cumulative triangles per class, written partitioned by class."""
-    parsed = src.conform(uploads(spark, tables_dir))
+    parsed = staged(spark, tables_dir)
     tri = triangles.payments_triangle(parsed, "year", BY, valuation="all")
     out = triangles.cumulative_triangle(tri, BY)
     path = write_table(out, out_path or work_dir(spark, "upload-triangle"), BY)
@@ -71,7 +81,7 @@ def upload_to_cumulative_triangle(spark: SparkSession, tables_dir: str, out_path
 
 def upload_payment_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Insights page from raw lines: counts, totals, statistics in millions, days to pay."""
-    parsed = src.conform(uploads(spark, tables_dir))
+    parsed = staged(spark, tables_dir)
     src.warn_audit(parsed)
     return insights.class_profile(parsed, BY)
 
@@ -85,7 +95,7 @@ def flat_margin_report(
     """
     out_dir = out_dir or work_dir(spark, "flat-margin-report")
     run_date = run_date or _dt.date.today()
-    parsed = src.conform(uploads(spark, tables_dir), strict_dates=True)
+    parsed = staged(spark, tables_dir, strict_dates=True)
     cohort = cohorts.select_from(parsed, 2017, 2024)
     job = margin_job(cohort, BY)
     flat = margins.flat_risk_margin(job["summary"], BY)
@@ -98,7 +108,7 @@ def strict_upload_risk_margin(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, run_date: _dt.date | None = None
 ) -> DataFrame:
     """Strict upload, loss years from 2017, outliers removed, both risk margins per class."""
-    parsed = src.conform(uploads(spark, tables_dir), strict_dates=True)
+    parsed = staged(spark, tables_dir, strict_dates=True)
     cohort = cohorts.select_from(parsed, 2017)
     return risk_margin_report(
         cohort, BY, out_dir or work_dir(spark, "strict-risk-margin"), run_date or _dt.date.today()
