@@ -12,14 +12,15 @@ For every segment with ``dof > 0`` and a non-empty pool of scaled residuals:
 
 How it runs on Spark:
 
-* Replicates fan out with a generator on each past cell (``inline`` of a
-  ``transform`` over ``sequence(1, replicates)``); the pool travels as a small array
-  per segment, so a draw is an ``element_at`` and needs no join.
-* The pseudo cells are hash-partitioned once on ``(segment, replicate)``.  The
-  cumulation window, the per-development sums and the per-replicate fold all
-  cluster on a superset of that key, so the whole refit runs without another
-  shuffle.  A segment holding a third of all cells still spreads over as many tasks
-  as it has replicates.
+* Replicates fan out with ``explode(sequence(1, replicates))`` on each past cell;
+  the pool travels as a small array per segment, so a draw is an ``element_at`` in
+  the same pipelined stage and needs no join.
+* The refit needs only sums over ranges of development periods, so each pseudo cell
+  emits three signed deltas that Spark sums per ``(segment, replicate, dev)`` with a
+  map-side partial aggregate.  The pseudo cells (cells x replicates, the largest
+  table of the job) are never shuffled or sorted; only the per-development sums move.
+  A segment holding a third of all cells still spreads over as many groups as it
+  has replicates.
 * Draws depend only on ``(seed, segment, replicate, origin, dev)`` through
   ``xxhash64``; results are identical under any partitioning and after retries.
 """
@@ -52,8 +53,9 @@ def bootstrap_segments(
     The pool holds the non-NULL residuals times ``adjust``, ordered by origin and
     development so that a pool index names the same residual on every run.  Its
     length is bounded by the number of past cells of the grid.  ``replicates`` and
-    ``seed`` may be Columns over the segment key (one value per segment).
-    Returns ``by, phi, _n_replicates, _seed, pool, pool_size``.
+    ``seed`` may be Columns over the segment key (one value per segment).  ``_sid``
+    is a dense integer id that stands for the segment key in the wide stages.
+    Returns ``by, _sid, phi, _n_replicates, _seed, pool, pool_size``.
     """
     by = as_list(by)
     scaled = join_keys(
@@ -67,88 +69,137 @@ def bootstrap_segments(
         )
     )
     pools = pools.select(*by, F.transform("cells", lambda c: c["r"]).alias("pool"))
-    seg = join_keys(disp.where(F.col("dof") > 0).select(*by, "phi"), pools, by)
+    seg = join_keys(disp.where(F.col("dof") > 0).select(*by, "phi"), pools, by).where(F.size("pool") > 0)
+    ids = Window.orderBy(*[F.col(c).asc_nulls_last() for c in by])
     return seg.select(
         *by,
+        F.row_number().over(ids).cast("int").alias("_sid"),
         "phi",
         _lit(replicates).cast("int").alias("_n_replicates"),
         _lit(seed).cast("bigint").alias("_seed"),
         "pool",
         F.size("pool").alias("pool_size"),
-    ).where(F.col("pool_size") > 0)
+    )
+
+
+def _draw(by: list[str]) -> Column:
+    """Pseudo increment of the current row: ``m + pool[idx] * sqrt(|m|)`` with a keyed index."""
+    key = F.xxhash64(F.col("_seed"), *[F.col(c) for c in by], F.col("replicate"), F.col("origin_idx"), F.col("dev"))
+    idx = (F.pmod(key, F.col("pool_size").cast("bigint")) + 1).cast("int")
+    m = F.col("fitted")
+    return m + F.element_at(F.col("pool"), idx) * F.sqrt(F.abs(m))
+
+
+REPLICATES_PER_BLOCK = 32
+PSEUDO_CELLS_PER_TASK = 2_000_000
+
+
+def _fan_out_partitions(cells: DataFrame) -> int:
+    """Tasks for the fan-out: enough that each writes about ``PSEUDO_CELLS_PER_TASK`` cells."""
+    spark = cells.sparkSession
+    total = cells.agg(F.sum(F.col("_n_replicates").cast("bigint"))).first()[0] or 0
+    wanted = -(-total // PSEUDO_CELLS_PER_TASK)
+    return int(max(spark.sparkContext.defaultParallelism, min(wanted, 100_000)))
 
 
 def resample_triangles(residuals: DataFrame, segments: DataFrame, by: str | Sequence[str]) -> DataFrame:
     """Pseudo incremental triangles, one per segment and replicate.
 
-    Returns ``by, replicate, origin_idx, dev, fitted, pseudo_incremental`` plus the
-    carried columns ``incremental, valuation_idx, phi, _seed`` used by the refit.
+    Replicates are dealt into blocks of about ``REPLICATES_PER_BLOCK``; the past cells
+    are repeated once per block and hash-partitioned on ``(segment, block)``, the only
+    shuffle of the bootstrap, sized by cells times blocks.  Each block then fans out
+    over its replicates in place, and the draw reads the segment's pool array in the
+    same pipelined stage.  A hot segment spreads over as many tasks as it has blocks,
+    and everything downstream keyed by ``(segment, block, replicate, ...)`` stays on
+    this partitioning.  Returns ``by, _sid, _block, replicate, origin_idx, dev,
+    fitted, pseudo_incremental`` plus ``incremental`` (the actual increment) and
+    ``valuation_idx``.
     """
     by = as_list(by)
     cells = join_keys(
         residuals.select(*by, "origin_idx", "dev", "incremental", "fitted", "valuation_idx"),
-        segments,
+        segments.select(*by, "_sid", "_n_replicates", "_seed", "pool", "pool_size"),
         by,
     )
-    key_cols = [F.col(c) for c in by]
-
-    def draw(r: Column) -> Column:
-        idx = F.pmod(F.xxhash64(F.col("_seed"), *key_cols, r, F.col("origin_idx"), F.col("dev")), F.col("pool_size")) + 1
-        m = F.col("fitted")
-        return F.struct(r.alias("replicate"), (m + F.element_at("pool", idx.cast("int")) * F.sqrt(F.abs(m))).alias("pseudo_incremental"))
-
-    return cells.select(
+    n_blocks = F.greatest(F.lit(1), F.ceil(F.col("_n_replicates") / REPLICATES_PER_BLOCK)).cast("int")
+    blocks = cells.withColumn("_n_blocks", n_blocks).withColumn(
+        "_block", F.explode(F.sequence(F.lit(0), F.col("_n_blocks") - 1))
+    )
+    blocks = blocks.repartition(_fan_out_partitions(cells), "_sid", "_block")
+    fanned = blocks.withColumn(
+        "replicate", F.explode(F.sequence(F.col("_block") + 1, F.col("_n_replicates"), F.col("_n_blocks")))
+    )
+    return fanned.select(
         *by,
+        "_sid",
+        "_block",
+        "replicate",
         "origin_idx",
         "dev",
         "fitted",
+        _draw(by).alias("pseudo_incremental"),
         "incremental",
         "valuation_idx",
-        "phi",
-        "_seed",
-        F.inline(F.transform(F.sequence(F.lit(1), F.col("_n_replicates")), draw)),
     )
 
 
-def project_replicates(pseudo: DataFrame, by: str | Sequence[str]) -> DataFrame:
+def project_replicates(pseudo: DataFrame, segments: DataFrame, by: str | Sequence[str]) -> DataFrame:
     """Refit every pseudo triangle and project its future means.
 
-    Returns one row per segment, replicate and origin with ``latest`` (the actual
-    latest cumulative), ``pseudo_latest``, ``mean_ibnr`` (sum of projected future
-    means) and ``positive`` / ``negative`` (sums of the positive means and of the
-    magnitudes of the negative ones), plus ``phi`` and ``_seed``.
+    With ``d(i)`` the last past development of origin ``i``, the factor sums are range
+    sums over the pseudo cells: a cell ``(i, k)`` adds to the denominator of every
+    ``j`` in ``[k, d(i))`` and to the numerator of every ``j`` in ``[k - 1, d(i))``.
+    Each cell therefore emits three signed deltas keyed by development period, which
+    Spark sums per ``(segment, replicate, dev)`` with a map-side partial aggregate:
+    the pseudo cells themselves are never shuffled or sorted.  Per replicate, prefix
+    sums of the deltas give the factors and a fold projects each origin's latest
+    diagonal.  Returns one row per segment, replicate and origin with ``latest``
+    (actual), ``pseudo_latest``, ``mean_ibnr`` and ``positive`` / ``negative`` (sums of
+    the positive projected increments and of the magnitudes of the negative ones).
     """
     by = as_list(by)
-    keys = [*by, "replicate"]
-    x = pseudo.repartition(*keys)
-    w = Window.partitionBy(*keys, "origin_idx").orderBy("dev")
-    running = w.rowsBetween(Window.unboundedPreceding, 0)
-    x = x.withColumns(
-        {
-            "c": F.sum(F.coalesce(F.col("pseudo_incremental"), F.lit(0.0))).over(running),
-            "a": F.sum("incremental").over(running),
-        }
-    ).withColumn("c_next", F.lead("c").over(w))
-    last_dev = F.col("valuation_idx") - F.col("origin_idx")
-    inner = F.col("dev") < last_dev
-    on_diagonal = F.col("dev") == last_dev
-    per_dev = x.groupBy(*keys, "valuation_idx", "phi", "_seed", "dev").agg(
-        F.sum(F.when(inner, F.col("c_next"))).alias("num"),
-        F.sum(F.when(inner, F.col("c"))).alias("den"),
-        F.max(F.when(on_diagonal, F.col("c"))).alias("diag"),
-        F.max(F.when(on_diagonal, F.col("a"))).alias("actual"),
+    x = F.coalesce(F.col("pseudo_incremental"), F.lit(0.0))
+    k = F.col("dev")
+    d = F.col("valuation_idx") - F.col("origin_idx")
+    in_den = k < d
+    in_num = d >= 1
+    zero = F.lit(0.0)
+    deltas = F.array(
+        F.struct(k.alias("j"), F.when(in_den, x).otherwise(zero).alias("dden"), zero.alias("dnum"),
+                 F.when(in_den, F.abs(x)).otherwise(zero).alias("dabs"), zero.alias("diag"), zero.alias("act"),
+                 F.lit(0).alias("has")),
+        F.struct(F.greatest(k - 1, F.lit(0)).alias("j"), zero.alias("dden"), F.when(in_num, x).otherwise(zero).alias("dnum"),
+                 zero.alias("dabs"), zero.alias("diag"), zero.alias("act"), F.lit(0).alias("has")),
+        F.struct(d.alias("j"), F.when(in_den, -x).otherwise(zero).alias("dden"),
+                 F.when(in_num, -x).otherwise(zero).alias("dnum"), F.when(in_den, F.abs(x)).otherwise(zero).alias("dabs"),
+                 x.alias("diag"), F.coalesce(F.col("incremental"), zero).alias("act"), F.lit(1).alias("has")),
     )
-    per_rep = per_dev.groupBy(*keys, "valuation_idx", "phi", "_seed").agg(
-        F.sort_array(F.collect_list(F.struct("dev", "num", "den", "diag", "actual"))).alias("cols")
+    rows = pseudo.select("_sid", "_block", "replicate", "valuation_idx", F.inline(deltas))
+    per_dev = rows.groupBy("_sid", "_block", "replicate", "valuation_idx", "j").agg(
+        F.sum("dden").alias("dden"),
+        F.sum("dnum").alias("dnum"),
+        F.sum("dabs").alias("dabs"),
+        F.sum("diag").alias("diag"),
+        F.sum("act").alias("act"),
+        F.max("has").alias("has"),
     )
-    factors = F.transform(
-        "cols",
-        lambda c: F.when(c["den"].isNull() | (c["den"] == 0), F.lit(1.0)).otherwise(c["num"] / c["den"]),
+    per_rep = per_dev.groupBy("_sid", "_block", "replicate", "valuation_idx").agg(
+        F.sort_array(F.collect_list(F.struct("j", "dden", "dnum", "dabs", "diag", "act", "has"))).alias("cols")
     )
-    per_rep = per_rep.withColumn("f", factors).withColumn("n", F.size("cols"))
+    start = F.struct(F.lit(0.0).alias("den"), F.lit(0.0).alias("num"), F.lit(0.0).alias("mag"),
+                     F.array().cast("array<double>").alias("f"))
+    last = F.size("cols") - 1
 
-    def project(c: Column, k: Column) -> Column:
-        start = F.struct(c["diag"].alias("cum"), F.lit(0.0).alias("pos"), F.lit(0.0).alias("neg"))
+    def accumulate(acc: Column, c: Column) -> Column:
+        den, num, mag = acc["den"] + c["dden"], acc["num"] + c["dnum"], acc["mag"] + c["dabs"]
+        usable = (c["j"] < last) & (F.abs(den) > F.lit(1e-12) * mag)
+        f = F.when(usable, num / den).otherwise(F.lit(1.0))
+        return F.struct(den.alias("den"), num.alias("num"), mag.alias("mag"), F.concat(acc["f"], F.array(f)).alias("f"))
+
+    per_rep = per_rep.withColumn("f", F.aggregate("cols", start, accumulate)["f"])
+
+    def project(c: Column, i: Column) -> Column:
+        begin = F.struct(c["diag"].alias("cum"), F.lit(0.0).alias("pos"), F.lit(0.0).alias("neg"))
 
         def step(acc: Column, f: Column) -> Column:
             inc = acc["cum"] * (f - 1)
@@ -158,28 +209,30 @@ def project_replicates(pseudo: DataFrame, by: str | Sequence[str]) -> DataFrame:
                 (acc["neg"] + F.greatest(-inc, F.lit(0.0))).alias("neg"),
             )
 
-        out = F.aggregate(F.slice("f", k + 1, F.col("n") - 1 - k), start, step)
+        out = F.aggregate(F.slice("f", i + 1, last - i), begin, step)
         return F.struct(
-            k.alias("last_dev"),
-            c["actual"].alias("latest"),
+            i.alias("last_dev"),
+            c["has"].alias("has"),
+            c["act"].alias("latest"),
             c["diag"].alias("pseudo_latest"),
             (out["cum"] - c["diag"]).alias("mean_ibnr"),
             out["pos"].alias("positive"),
             out["neg"].alias("negative"),
         )
 
-    rows = per_rep.select(*keys, "valuation_idx", "phi", "_seed", F.inline(F.transform("cols", project)))
-    return rows.where(F.col("pseudo_latest").isNotNull()).select(
-        *keys,
+    projected = per_rep.select("_sid", "replicate", "valuation_idx", F.inline(F.transform("cols", project)))
+    projected = projected.where(F.col("has") > 0).select(
+        "_sid",
+        "replicate",
         (F.col("valuation_idx") - F.col("last_dev")).cast("int").alias("origin_idx"),
-        F.col("latest").cast("double").alias("latest"),
+        "latest",
         "pseudo_latest",
         "mean_ibnr",
         "positive",
         "negative",
-        "phi",
-        "_seed",
     )
+    keys = segments.select(*by, "_sid", "phi", "_seed")
+    return join_keys(projected, keys, ["_sid"])
 
 
 def add_process_noise(projected: DataFrame, by: str | Sequence[str]) -> DataFrame:
@@ -215,7 +268,7 @@ def bootstrap_reserves(
     model = model or fit(tri, by)
     segments = bootstrap_segments(model["residuals"], model["dispersion"], by, replicates, seed)
     pseudo = resample_triangles(model["residuals"], segments, by)
-    projected = project_replicates(pseudo, by)
+    projected = project_replicates(pseudo, segments, by)
     if process == "od_pois":
         simulated = add_process_noise(projected, by)
     else:

@@ -33,10 +33,10 @@ def _samples(spark: SparkSession, tables_dir: str, process: str = "od_pois") ->
     return boot.bootstrap_reserves(tri, BY, REPLICATES, SEED, process=process, model=model)
 
 
-def _pseudo(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _pseudo(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     _, model = claims_model(spark, tables_dir)
     segs = boot.bootstrap_segments(model["residuals"], model["dispersion"], BY, REPLICATES, SEED)
-    return boot.resample_triangles(model["residuals"], segs, BY)
+    return boot.resample_triangles(model["residuals"], segs, BY), segs
 
 
 def bootstrap_reserves(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,18 +46,19 @@ def bootstrap_reserves(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resample_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pseudo incremental triangles per class and replicate."""
-    return _pseudo(spark, tables_dir).select(*BY, "replicate", "origin_idx", "dev", "fitted", "pseudo_incremental")
+    pseudo, _ = _pseudo(spark, tables_dir)
+    return pseudo.select(*BY, "replicate", "origin_idx", "dev", "fitted", "pseudo_incremental")
 
 
 def project_replicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refitted pseudo triangles: projected future means per class, replicate and origin."""
-    projected = boot.project_replicates(_pseudo(spark, tables_dir), BY)
+    projected = boot.project_replicates(*_pseudo(spark, tables_dir), BY)
     return projected.select(*BY, "replicate", "origin_idx", "latest", "pseudo_latest", "mean_ibnr", "positive", "negative")
 
 
 def add_process_noise(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Projected means with their over-dispersed Poisson draws."""
-    projected = boot.add_process_noise(boot.project_replicates(_pseudo(spark, tables_dir), BY), BY)
+    projected = boot.add_process_noise(boot.project_replicates(*_pseudo(spark, tables_dir), BY), BY)
     return projected.select(*BY, "replicate", "origin_idx", "mean_ibnr", "phi", "ibnr")
 
 
@@ -108,7 +109,8 @@ def reserve_ecdf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest actual increment per loss year against its resampled values."""
-    return diagnostics.latest_backtest(_pseudo(spark, tables_dir), BY)
+    pseudo, _ = _pseudo(spark, tables_dir)
+    return diagnostics.latest_backtest(pseudo, BY)
 
 
 def margin_job(
