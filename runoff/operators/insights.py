@@ -115,6 +115,27 @@ def payment_summary(
     )
 
 
+def in_millions(df: DataFrame, cols: Sequence[str], digits: int | None = None) -> DataFrame:
+    """Divide measures by one million, rounding half-even to ``digits`` when given."""
+    out = {}
+    for c in cols:
+        v = F.col(c).cast("double") / MILLION
+        out[c] = F.bround(v, digits) if digits is not None else v
+    return df.withColumns(out)
+
+
+def format_report(df: DataFrame, digits: dict[str, int], suffix: dict[str, str] | None = None) -> DataFrame:
+    """Render measures as text with thousands separators and fixed decimals.
+
+    ``digits`` maps each column to its number of decimals; ``suffix`` optionally adds
+    text after the number (such as ``" M"``).  NULL stays NULL.
+    """
+    suffix = suffix or {}
+    return df.withColumns(
+        {c: F.concat(F.format_number(F.col(c), d), F.lit(suffix.get(c, ""))) for c, d in digits.items()}
+    )
+
+
 def classes(df: DataFrame, by: str | Sequence[str] = "statutory_class") -> DataFrame:
     """Distinct classes, exactly as stored; NULL once if any row lacks a class."""
     return df.select(*as_list(by)).distinct()

@@ -35,9 +35,10 @@ def valuation_quarterly(df: DataFrame) -> DataFrame:
 def valuation_monthly(df: DataFrame) -> DataFrame:
     """``acc_months, gross_paid, dev_period`` for every payment."""
     loss, paid = F.col("loss_date"), F.col("paid_date")
-    minima = df.where(loss.isNotNull())
-    first_year = minima.agg(F.min(F.year("loss_date"))).scalar()
-    first_month = minima.agg(F.min(F.month("loss_date"))).scalar()
+    minima = df.where(loss.isNotNull()).agg(
+        F.struct(F.min(F.year("loss_date")).alias("y"), F.min(F.month("loss_date")).alias("m"))
+    ).scalar()
+    first_year, first_month = minima["y"], minima["m"]
     acc = 12 * (F.year(loss) - first_year) + F.month(loss) - first_month + 1
     dev = F.floor(F.datediff(paid, loss) / F.lit(DAYS_PER_MONTH)) + 1
     return df.select(acc.cast("int").alias("acc_months"), "gross_paid", dev.cast("int").alias("dev_period"))

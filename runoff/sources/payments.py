@@ -133,6 +133,11 @@ def read_csv(spark: SparkSession, path: str | Sequence[str], strict_dates: bool
     return conform(raw, strict_dates=strict_dates)
 
 
+def read_csv_strict(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """Headed CSV files accepting only ``d/m/yyyy`` dates; other dates become NULL."""
+    return read_csv(spark, path, strict_dates=True)
+
+
 def read_payments(spark: SparkSession, path: str, strict_dates: bool = False) -> DataFrame:
     """Pick the reader by extension: ``.csv``, ``.xlsx`` (file or folder) or ``.parquet``.
 
