@@ -37,28 +37,35 @@ def exact_percentiles(
     probs: Mapping[str, float],
     accuracy: int = ACCURACY,
     small: int = SMALL,
+    extra: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Exact type-7 quantiles of ``value`` per group, as ``by, n, <name>...`` rows.
+    """Exact type-7 quantiles of ``value`` per group, as ``by, n, <extra>..., <name>...`` rows.
 
-    NULL values are ignored; groups without values do not appear.
+    NULL values are ignored; groups without values do not appear.  ``extra`` holds
+    further aggregates over the rows with a value (such as a mean), computed in the
+    first pass so the table is not read a third time.
     """
+    extra = dict(extra or {})
     by = as_list(by)
     names = list(probs)
     delta = 5.0 / accuracy
     v = (F.col(value) if isinstance(value, str) else value).cast("double")
-    vals = df.select(*by, v.alias("_v")).where(F.col("_v").isNotNull())
+    base = df.where(v.isNotNull())
+    vals = base.select(*by, v.alias("_v"))
     edges = []
     for name in names:
         p = float(probs[name])
         edges += [max(0.0, p - delta), min(1.0, p + delta)]
-    stats = vals.groupBy(*by).agg(
+    stats = base.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("_v", F.array(*[F.lit(e) for e in edges]), accuracy).alias("_edges"),
+        F.percentile_approx(v, F.array(*[F.lit(e) for e in edges]), accuracy).alias("_edges"),
+        *[agg.alias(name) for name, agg in extra.items()],
     )
     big = F.col("n") > small
     stats = stats.select(
         *by,
         "n",
+        *extra,
         *[F.when(big, F.col("_edges")[2 * i]).alias(f"_lo{i}") for i in range(len(names))],
         *[F.when(big, F.col("_edges")[2 * i + 1]).alias(f"_hi{i}") for i in range(len(names))],
     )
@@ -67,7 +74,7 @@ def exact_percentiles(
     for i in range(len(names)):
         inside = inside | F.col("_v").between(F.col(f"_lo{i}"), F.col(f"_hi{i}"))
     agg = x.groupBy(*by).agg(
-        F.first("n").alias("n"),
+        *[F.first(c).alias(c) for c in ("n", *extra)],
         F.sort_array(F.collect_list(F.when(inside, F.col("_v")))).alias("_vals"),
         *[F.first(f"_lo{i}").alias(f"_lo{i}") for i in range(len(names))],
         *[F.count_if(F.col("_v") < F.col(f"_lo{i}")).alias(f"_below{i}") for i in range(len(names))],
@@ -89,4 +96,4 @@ def exact_percentiles(
             F.raise_error(F.lit(f"quantile bracket missed its order statistic for {name}"))
         )
         out.append(q.alias(name))
-    return agg.select(*by, "n", *out)
+    return agg.select(*by, "n", *extra, *out)

@@ -70,10 +70,13 @@ def bootstrap_segments(
     )
     pools = pools.select(*by, F.transform("cells", lambda c: c["r"]).alias("pool"))
     seg = join_keys(disp.where(F.col("dof") > 0).select(*by, "phi"), pools, by).where(F.size("pool") > 0)
+    # Number the segment keys alone (one small row per segment), then attach the pools.
     ids = Window.orderBy(*[F.col(c).asc_nulls_last() for c in by])
+    numbered = seg.select(*by).select(*by, F.row_number().over(ids).cast("int").alias("_sid"))
+    seg = join_keys(seg, numbered, by)
     return seg.select(
         *by,
-        F.row_number().over(ids).cast("int").alias("_sid"),
+        "_sid",
         "phi",
         _lit(replicates).cast("int").alias("_n_replicates"),
         _lit(seed).cast("bigint").alias("_seed"),

@@ -76,18 +76,18 @@ def payment_summary(
     """
     by = as_list(by)
     amounts = df.where(F.col("gross_paid").isNotNull())
-    basic = amounts.groupBy(*by).agg(
-        F.avg("gross_paid").alias("mean"),
-        F.min("gross_paid").alias("minimum"),
-        F.max("gross_paid").alias("maximum"),
-    )
+    basic = {
+        "mean": F.avg("gross_paid"),
+        "minimum": F.min("gross_paid"),
+        "maximum": F.max("gross_paid"),
+    }
     if accuracy:
-        pct = amounts.groupBy(*by).agg(
-            F.percentile_approx(F.col("gross_paid").cast("double"), F.array(F.lit(0.5), F.lit(0.75)), accuracy).alias("_q")
-        ).select(*by, F.col("_q")[0].alias("median"), F.col("_q")[1].alias("p75"))
+        x = amounts.groupBy(*by).agg(
+            *[agg.alias(name) for name, agg in basic.items()],
+            F.percentile_approx(F.col("gross_paid").cast("double"), F.array(F.lit(0.5), F.lit(0.75)), accuracy).alias("_q"),
+        ).select(*by, *basic, F.col("_q")[0].alias("median"), F.col("_q")[1].alias("p75"))
     else:
-        pct = exact_percentiles(amounts, by, "gross_paid", {"median": 0.5, "p75": 0.75}).drop("n")
-    x = join_keys(basic, pct, by)
+        x = exact_percentiles(amounts, by, "gross_paid", {"median": 0.5, "p75": 0.75}, extra=basic)
     if not scale:
         return x.select(
             *by,
