@@ -11,6 +11,7 @@ from runoff.sources.workbooks import read_workbooks
 
 HEADER = ["Claim_No", "Loss_Date", "Paid_Date", "Gross_Paid", "Statutory_Class"]
 
+# Made-up text as users type it, deliberately malformed in places.
 DATES = {
     "03/04/2020": "2020-04-03",
     "3-4-2020": "2020-04-03",
