@@ -155,8 +155,9 @@ def project_replicates(pseudo: DataFrame, segments: DataFrame, by: str | Sequenc
     Each cell therefore emits three signed deltas keyed by development period, which
     Spark sums per ``(segment, replicate, dev)`` with a map-side partial aggregate:
     the pseudo cells themselves are never shuffled or sorted.  Per replicate, prefix
-    sums of the deltas give the factors and a fold projects each origin's latest
-    diagonal.  Returns one row per segment, replicate and origin with ``latest``
+    sums of the deltas give the factors, and one right-to-left fold over them gives,
+    for every origin at once, the factor to ultimate and the positive and negative
+    parts of its projected increments.  Returns one row per segment, replicate and origin with ``latest``
     (actual), ``pseudo_latest``, ``mean_ibnr`` and ``positive`` / ``negative`` (sums of
     the positive projected increments and of the magnitudes of the negative ones).
     """
@@ -201,26 +202,36 @@ def project_replicates(pseudo: DataFrame, segments: DataFrame, by: str | Sequenc
 
     per_rep = per_rep.withColumn("f", F.aggregate("cols", start, accumulate)["f"])
 
-    def project(c: Column, i: Column) -> Column:
-        begin = F.struct(c["diag"].alias("cum"), F.lit(0.0).alias("pos"), F.lit(0.0).alias("neg"))
+    # Right to left over the factors: for the origin whose last past development is
+    # d, sp and sn are the sums of the positive and negative parts of its projected
+    # increments per unit of latest paid, and cdf the product of factors from d on.
+    item_type = "array<struct<sp:double,sn:double,cdf:double>>"
+    begin = F.struct(
+        F.lit(0.0).alias("sp"), F.lit(0.0).alias("sn"), F.lit(1.0).alias("cdf"), F.array().cast(item_type).alias("out")
+    )
 
-        def step(acc: Column, f: Column) -> Column:
-            inc = acc["cum"] * (f - 1)
-            return F.struct(
-                (acc["cum"] * f).alias("cum"),
-                (acc["pos"] + F.greatest(inc, F.lit(0.0))).alias("pos"),
-                (acc["neg"] + F.greatest(-inc, F.lit(0.0))).alias("neg"),
-            )
+    def back(acc: Column, f: Column) -> Column:
+        ge = f >= 0
+        sp = F.greatest(f - 1, F.lit(0.0)) + F.when(ge, f * acc["sp"]).otherwise(-f * acc["sn"])
+        sn = F.greatest(1 - f, F.lit(0.0)) + F.when(ge, f * acc["sn"]).otherwise(-f * acc["sp"])
+        cdf = f * acc["cdf"]
+        item = F.struct(sp.alias("sp"), sn.alias("sn"), cdf.alias("cdf"))
+        return F.struct(sp.alias("sp"), sn.alias("sn"), cdf.alias("cdf"), F.concat(acc["out"], F.array(item)).alias("out"))
 
-        out = F.aggregate(F.slice("f", i + 1, last - i), begin, step)
+    per_rep = per_rep.withColumn("tails", F.reverse(F.aggregate(F.reverse("f"), begin, back)["out"]))
+
+    def project(c: Column, i: Column) -> Column:
+        t = F.element_at("tails", i + 1)
+        latest = c["diag"]
+        up = latest >= 0
         return F.struct(
             i.alias("last_dev"),
             c["has"].alias("has"),
             c["act"].alias("latest"),
-            c["diag"].alias("pseudo_latest"),
-            (out["cum"] - c["diag"]).alias("mean_ibnr"),
-            out["pos"].alias("positive"),
-            out["neg"].alias("negative"),
+            latest.alias("pseudo_latest"),
+            (latest * (t["cdf"] - 1)).alias("mean_ibnr"),
+            F.when(up, latest * t["sp"]).otherwise(-latest * t["sn"]).alias("positive"),
+            F.when(up, latest * t["sn"]).otherwise(-latest * t["sp"]).alias("negative"),
         )
 
     projected = per_rep.select("_sid", "replicate", "valuation_idx", F.inline(F.transform("cols", project)))
