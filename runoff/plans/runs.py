@@ -122,3 +122,30 @@ def runs_risk_margin(spark: SparkSession, tables_dir: str, out_dir: str | None =
     )
     return out.select(*RUN, "description", "value")
 
+
+
+SELECT_COHORT_SQL = """
+SELECT r.run_id, p.*
+FROM claim_payments p JOIN reserve_runs r
+  ON p.statutory_class = r.statutory_class
+ AND year(p.loss_date) >= r.first_loss_year
+ AND (r.last_loss_year IS NULL OR year(p.loss_date) <= r.last_loss_year)
+"""
+
+RUNS_OUTLIER_FENCES_SQL = """
+WITH c AS (""" + SELECT_COHORT_SQL + """),
+q AS (
+  SELECT run_id, quantile_cont(gross_paid::DOUBLE, 0.15) AS q15, quantile_cont(gross_paid::DOUBLE, 0.85) AS q85
+  FROM c WHERE gross_paid IS NOT NULL GROUP BY run_id
+),
+f AS (SELECT run_id, q15, q85, q15 - 1.5 * (q85 - q15) AS lower, q85 + 1.5 * (q85 - q15) AS upper FROM q),
+k AS (
+  SELECT c.run_id,
+         count(*) FILTER (WHERE c.gross_paid IS NOT NULL AND c.gross_paid::DOUBLE BETWEEN f.lower AND f.upper) AS kept,
+         count(*) AS n
+  FROM c LEFT JOIN f ON c.run_id = f.run_id GROUP BY c.run_id
+)
+SELECT r.run_id, f.q15, f.q85, f.lower, f.upper,
+       coalesce(k.kept, 0)::BIGINT AS kept, (coalesce(k.n, 0) - coalesce(k.kept, 0))::BIGINT AS removed
+FROM reserve_runs r LEFT JOIN f ON r.run_id = f.run_id LEFT JOIN k ON r.run_id = k.run_id
+"""

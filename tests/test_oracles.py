@@ -4,7 +4,7 @@ import duckdb
 import pytest
 from compare import assert_same
 
-from runoff.plans import claims, segments
+from runoff.plans import claims, runs, segments
 
 TABLES = ("claim_payments", "payment_uploads", "loss_triangles", "reserve_runs")
 
@@ -28,6 +28,8 @@ CASES = [
     (claims.valuation_extract_monthly, claims.VALUATION_EXTRACT_MONTHLY_SQL),
     (claims.outlier_fences, claims.OUTLIER_FENCES_SQL),
     (claims.remove_outliers, claims.REMOVE_OUTLIERS_SQL),
+    (runs.select_cohort, runs.SELECT_COHORT_SQL),
+    (runs.runs_outlier_fences, runs.RUNS_OUTLIER_FENCES_SQL),
     (segments.segment_cumulative_triangles, segments.SEGMENT_CUMULATIVE_TRIANGLES_SQL),
     (segments.segment_development_factors, segments.SEGMENT_DEVELOPMENT_FACTORS_SQL),
 ]
