@@ -271,6 +271,47 @@ def chain_ladder_as_at_year_ends(
     return cl.ladder_totals(ladder, by)
 
 
+_LATEST_PAID_YEAR_SQL = (
+    "SELECT max(year(paid_date)) AS v FROM claim_payments WHERE loss_date IS NOT NULL AND paid_date IS NOT NULL"
+)
+
+DEVELOPMENT_FACTORS_SQL = """
+WITH t AS (""" + CUMULATIVE_TRIANGLE_YEARLY_SQL + """),
+v AS (""" + _LATEST_PAID_YEAR_SQL + """),
+x AS (
+  SELECT t.statutory_class, t.origin_idx, t.dev, t.cumulative,
+         lead(t.cumulative) OVER (PARTITION BY t.statutory_class, t.origin_idx ORDER BY t.dev) AS nxt,
+         t.dev < v.v - t.origin_idx AS inner_cell
+  FROM t, v
+), s AS (
+  SELECT statutory_class, dev,
+         sum(CASE WHEN inner_cell THEN nxt END) AS num,
+         sum(CASE WHEN inner_cell THEN cumulative END) AS den
+  FROM x GROUP BY statutory_class, dev
+), f AS (
+  SELECT statutory_class, dev,
+         CASE WHEN den IS NULL OR den = 0 THEN 1.0 ELSE num::DOUBLE / den::DOUBLE END AS factor
+  FROM s
+)
+SELECT statutory_class, dev, factor,
+       product(factor) OVER (PARTITION BY statutory_class ORDER BY dev DESC
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cdf
+FROM f
+"""
+
+CHAIN_LADDER_SQL = """
+WITH t AS (""" + CUMULATIVE_TRIANGLE_YEARLY_SQL + """),
+v AS (""" + _LATEST_PAID_YEAR_SQL + """),
+f AS (""" + DEVELOPMENT_FACTORS_SQL + """),
+l AS (
+  SELECT t.statutory_class, t.origin_idx, t.dev, t.cumulative::DOUBLE AS latest
+  FROM t, v WHERE t.dev = v.v - t.origin_idx
+)
+SELECT l.statutory_class, l.origin_idx, l.latest, f.cdf, l.latest * f.cdf AS ultimate, l.latest * f.cdf - l.latest AS ibnr
+FROM l LEFT JOIN f ON l.statutory_class IS NOT DISTINCT FROM f.statutory_class AND l.dev = f.dev
+"""
+
+
 # ---------------------------------------------------------------- insights
 
 

@@ -17,6 +17,8 @@ CASES = [
     (claims.cumulative_triangle_yearly, claims.CUMULATIVE_TRIANGLE_YEARLY_SQL),
     (claims.cumulative_triangle_quarterly, claims.CUMULATIVE_TRIANGLE_QUARTERLY_SQL),
     (claims.development_curves, claims.DEVELOPMENT_CURVES_SQL),
+    (claims.development_factors, claims.DEVELOPMENT_FACTORS_SQL),
+    (claims.chain_ladder, claims.CHAIN_LADDER_SQL),
     (claims.portfolio_kpis, claims.PORTFOLIO_KPIS_SQL),
     (claims.claims_by_class, claims.CLAIMS_BY_CLASS_SQL),
     (claims.paid_by_class, claims.PAID_BY_CLASS_SQL),
