@@ -312,6 +312,42 @@ FROM l LEFT JOIN f ON l.statutory_class IS NOT DISTINCT FROM f.statutory_class A
 """
 
 
+PEARSON_RESIDUALS_SQL = """
+WITH i AS (""" + INCREMENTAL_TRIANGLE_YEARLY_SQL + """),
+f AS (""" + DEVELOPMENT_FACTORS_SQL + """),
+u AS (SELECT statutory_class, origin_idx, ultimate FROM (""" + CHAIN_LADDER_SQL + """) c),
+p AS (
+  SELECT i.statutory_class, i.origin_idx, i.dev, coalesce(i.incremental, 0)::DOUBLE AS incremental,
+         CASE WHEN f.cdf <> 0 THEN u.ultimate / f.cdf END AS fitted_cum
+  FROM i
+  LEFT JOIN u ON i.statutory_class IS NOT DISTINCT FROM u.statutory_class AND i.origin_idx = u.origin_idx
+  LEFT JOIN f ON i.statutory_class IS NOT DISTINCT FROM f.statutory_class AND i.dev = f.dev
+  WHERE i.is_past
+), m AS (
+  SELECT *, fitted_cum - coalesce(lag(fitted_cum) OVER (PARTITION BY statutory_class, origin_idx ORDER BY dev),
+                                  CASE WHEN dev = 0 THEN 0.0 END) AS fitted
+  FROM p
+)
+SELECT statutory_class, origin_idx, dev, incremental, fitted,
+       CASE WHEN fitted <> 0 THEN (incremental - fitted) / sqrt(abs(fitted)) END AS residual
+FROM m
+"""
+
+DISPERSION_SQL = """
+WITH r AS (""" + PEARSON_RESIDUALS_SQL + """),
+s AS (
+  SELECT statutory_class, count(*)::INTEGER AS n_obs,
+         max(origin_idx) - min(origin_idx) + 1 AS n_origins, max(dev) + 1 AS n_devs,
+         coalesce(sum(residual * residual), 0.0) AS sum_sq
+  FROM r GROUP BY statutory_class
+)
+SELECT statutory_class, n_obs, (n_obs - (n_origins + n_devs - 1))::INTEGER AS dof,
+       CASE WHEN n_obs - (n_origins + n_devs - 1) > 0 THEN sum_sq / (n_obs - (n_origins + n_devs - 1)) END AS phi,
+       CASE WHEN n_obs - (n_origins + n_devs - 1) > 0 THEN sqrt(n_obs / (n_obs - (n_origins + n_devs - 1))) END AS adjust
+FROM s
+"""
+
+
 # ---------------------------------------------------------------- insights
 
 
