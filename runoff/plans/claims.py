@@ -348,6 +348,19 @@ FROM s
 """
 
 
+CLASS_RESERVE_OVERVIEW_SQL = """
+WITH h AS (
+  SELECT statutory_class, count(*) AS payments, CAST(coalesce(sum(gross_paid), 0) AS DECIMAL(38,2)) AS total_paid
+  FROM claim_payments GROUP BY statutory_class
+), c AS (
+  SELECT statutory_class, sum(latest) AS latest, sum(ultimate) AS ultimate, sum(ibnr) AS ibnr
+  FROM (""" + CHAIN_LADDER_SQL + """) l GROUP BY statutory_class
+)
+SELECT h.statutory_class, h.payments, h.total_paid, c.latest, c.ultimate, c.ibnr
+FROM h LEFT JOIN c ON h.statutory_class IS NOT DISTINCT FROM c.statutory_class
+"""
+
+
 # ---------------------------------------------------------------- insights
 
 

@@ -21,6 +21,7 @@ CASES = [
     (claims.chain_ladder, claims.CHAIN_LADDER_SQL),
     (claims.pearson_residuals, claims.PEARSON_RESIDUALS_SQL),
     (claims.dispersion, claims.DISPERSION_SQL),
+    (claims.class_reserve_overview, claims.CLASS_RESERVE_OVERVIEW_SQL),
     (claims.portfolio_kpis, claims.PORTFOLIO_KPIS_SQL),
     (claims.claims_by_class, claims.CLAIMS_BY_CLASS_SQL),
     (claims.paid_by_class, claims.PAID_BY_CLASS_SQL),
