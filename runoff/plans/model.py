@@ -9,9 +9,13 @@ from runoff.session import materialize
 
 
 def fit_and_keep(tri: DataFrame, by: list[str]) -> dict[str, DataFrame]:
-    """Fit the chain ladder and write each (small) model table once.
+    """Fit the chain ladder and write the residuals once.
 
-    The bootstrap reads the residuals, the dispersion and the ladder several times;
-    reading written copies keeps its plan short and a lost executor cheap.
+    The bootstrap reads the residuals (past cells with their fitted values) several
+    times; reading a written copy keeps its plan short and a lost executor cheap.
+    The dispersion is derived from the written residuals; factors and ladder are
+    small aggregates of the (already written) triangle.
     """
-    return {name: materialize(table) for name, table in cl.fit(tri, by).items()}
+    model = cl.fit(tri, by)
+    residuals = materialize(model["residuals"])
+    return {**model, "residuals": residuals, "dispersion": cl.dispersion(residuals, by)}
