@@ -361,6 +361,43 @@ FROM h LEFT JOIN c ON h.statutory_class IS NOT DISTINCT FROM c.statutory_class
 """
 
 
+CHAIN_LADDER_AS_AT_YEAR_ENDS_SQL = """
+WITH p AS (
+  SELECT statutory_class, year(loss_date) AS o, year(paid_date) - year(loss_date) AS d, coalesce(gross_paid, 0) AS amt
+  FROM claim_payments WHERE loss_date IS NOT NULL AND paid_date IS NOT NULL
+), e AS (SELECT unnest(range(2010, 2026)) AS e),
+k AS (SELECT e.e, p.* FROM p, e WHERE p.o + p.d <= e.e AND p.d >= 0),
+cells AS (SELECT e, statutory_class, o, d, sum(amt) AS inc FROM k GROUP BY e, statutory_class, o, d),
+seg AS (SELECT e, statutory_class, min(o) AS f, max(o) AS l FROM k GROUP BY e, statutory_class),
+origins AS (SELECT e, statutory_class, f, unnest(range(f, l + 1)) AS o FROM seg),
+grid AS (SELECT e, statutory_class, o, unnest(range(0, e - f + 1)) AS d FROM origins),
+tri AS (
+  SELECT g.e, g.statutory_class, g.o, g.d,
+         CASE WHEN g.o + g.d <= g.e THEN sum(coalesce(c.inc, 0)) OVER
+           (PARTITION BY g.e, g.statutory_class, g.o ORDER BY g.d ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS cum
+  FROM grid g LEFT JOIN cells c
+    ON g.e = c.e AND g.statutory_class IS NOT DISTINCT FROM c.statutory_class AND g.o = c.o AND g.d = c.d
+), x AS (
+  SELECT *, lead(cum) OVER (PARTITION BY e, statutory_class, o ORDER BY d) AS nxt, d < e - o AS inner_cell FROM tri
+), s AS (
+  SELECT e, statutory_class, d, sum(CASE WHEN inner_cell THEN nxt END) AS num, sum(CASE WHEN inner_cell THEN cum END) AS den
+  FROM x GROUP BY e, statutory_class, d
+), f AS (
+  SELECT e, statutory_class, d,
+         product(CASE WHEN den IS NULL OR den = 0 THEN 1.0 ELSE num::DOUBLE / den::DOUBLE END) OVER
+           (PARTITION BY e, statutory_class ORDER BY d DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cdf
+  FROM s
+), l AS (
+  SELECT t.e, t.statutory_class, t.cum::DOUBLE AS latest, f.cdf
+  FROM tri t JOIN f ON t.e = f.e AND t.statutory_class IS NOT DISTINCT FROM f.statutory_class AND t.d = f.d
+  WHERE t.d = t.e - t.o
+)
+SELECT CAST(e AS INTEGER) AS valuation_year, statutory_class,
+       sum(latest) AS latest, sum(latest * cdf) AS ultimate, sum(latest * cdf - latest) AS ibnr
+FROM l GROUP BY e, statutory_class
+"""
+
+
 # ---------------------------------------------------------------- insights
 
 
