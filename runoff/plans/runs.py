@@ -149,3 +149,56 @@ SELECT r.run_id, f.q15, f.q85, f.lower, f.upper,
        coalesce(k.kept, 0)::BIGINT AS kept, (coalesce(k.n, 0) - coalesce(k.kept, 0))::BIGINT AS removed
 FROM reserve_runs r LEFT JOIN f ON r.run_id = f.run_id LEFT JOIN k ON r.run_id = k.run_id
 """
+
+RUNS_CUMULATIVE_TRIANGLES_SQL = """
+WITH c AS (
+  SELECT r.run_id, r.outlier_option, p.loss_date, p.paid_date, p.gross_paid
+  FROM claim_payments p JOIN reserve_runs r
+    ON p.statutory_class = r.statutory_class
+   AND year(p.loss_date) >= r.first_loss_year
+   AND (r.last_loss_year IS NULL OR year(p.loss_date) <= r.last_loss_year)
+), q AS (
+  SELECT run_id, quantile_cont(gross_paid::DOUBLE, 0.15) AS q15, quantile_cont(gross_paid::DOUBLE, 0.85) AS q85
+  FROM c WHERE gross_paid IS NOT NULL GROUP BY run_id
+), t AS (
+  SELECT c.* FROM c LEFT JOIN q ON c.run_id = q.run_id
+  WHERE c.outlier_option <> 'remove'
+     OR (c.gross_paid IS NOT NULL
+         AND c.gross_paid::DOUBLE BETWEEN q.q15 - 1.5 * (q.q85 - q.q15) AND q.q85 + 1.5 * (q.q85 - q.q15))
+), p AS (
+  SELECT run_id, year(loss_date) AS o, year(paid_date) - year(loss_date) AS d, year(paid_date) AS py,
+         coalesce(gross_paid, 0) AS amt
+  FROM t WHERE loss_date IS NOT NULL AND paid_date IS NOT NULL AND year(paid_date) >= year(loss_date)
+), cells AS (SELECT run_id, o, d, sum(amt) AS inc FROM p GROUP BY run_id, o, d),
+seg AS (SELECT run_id, min(o) AS f, max(o) AS l, max(py) AS v FROM p GROUP BY run_id),
+origins AS (SELECT run_id, f, v, unnest(range(f, l + 1)) AS o FROM seg),
+grid AS (SELECT run_id, o, v, unnest(range(0, v - f + 1)) AS d FROM origins)
+SELECT g.run_id, CAST(g.o AS INTEGER) AS origin_idx, CAST(g.d AS INTEGER) AS dev, g.o + g.d <= g.v AS is_past,
+       CAST(CASE WHEN g.o + g.d <= g.v THEN sum(coalesce(c.inc, 0)) OVER
+         (PARTITION BY g.run_id, g.o ORDER BY g.d ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS DECIMAL(38,2))
+         AS cumulative
+FROM grid g LEFT JOIN cells c ON g.run_id = c.run_id AND g.o = c.o AND g.d = c.d
+"""
+
+RUNS_CHAIN_LADDER_SQL = """
+WITH t AS (""" + RUNS_CUMULATIVE_TRIANGLES_SQL + """),
+v AS (SELECT run_id, max(origin_idx + dev) AS v FROM t WHERE is_past GROUP BY run_id),
+x AS (
+  SELECT t.run_id, t.origin_idx, t.dev, t.cumulative, v.v,
+         lead(t.cumulative) OVER (PARTITION BY t.run_id, t.origin_idx ORDER BY t.dev) AS nxt,
+         t.dev < v.v - t.origin_idx AS inner_cell
+  FROM t JOIN v ON t.run_id = v.run_id
+), s AS (
+  SELECT run_id, dev, sum(CASE WHEN inner_cell THEN nxt END) AS num, sum(CASE WHEN inner_cell THEN cumulative END) AS den
+  FROM x GROUP BY run_id, dev
+), f AS (
+  SELECT run_id, dev,
+         product(CASE WHEN den IS NULL OR den = 0 THEN 1.0 ELSE num::DOUBLE / den::DOUBLE END) OVER
+           (PARTITION BY run_id ORDER BY dev DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cdf
+  FROM s
+)
+SELECT x.run_id, x.origin_idx, x.cumulative::DOUBLE AS latest, f.cdf,
+       x.cumulative::DOUBLE * f.cdf AS ultimate, x.cumulative::DOUBLE * f.cdf - x.cumulative::DOUBLE AS ibnr
+FROM x JOIN f ON x.run_id = f.run_id AND x.dev = f.dev
+WHERE x.dev = x.v - x.origin_idx
+"""

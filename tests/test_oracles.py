@@ -36,6 +36,8 @@ CASES = [
     (claims.remove_outliers, claims.REMOVE_OUTLIERS_SQL),
     (runs.select_cohort, runs.SELECT_COHORT_SQL),
     (runs.runs_outlier_fences, runs.RUNS_OUTLIER_FENCES_SQL),
+    (runs.runs_cumulative_triangles, runs.RUNS_CUMULATIVE_TRIANGLES_SQL),
+    (runs.runs_chain_ladder, runs.RUNS_CHAIN_LADDER_SQL),
     (segments.segment_cumulative_triangles, segments.SEGMENT_CUMULATIVE_TRIANGLES_SQL),
     (segments.segment_development_factors, segments.SEGMENT_DEVELOPMENT_FACTORS_SQL),
 ]
