@@ -116,7 +116,7 @@ def runs_risk_margin(spark: SparkSession, tables_dir: str, out_dir: str | None =
     (
         out.withColumn("run", F.concat_ws("_", F.col("run_id").cast("string"), F.col("run_date").cast("string")))
         .select("run", *RUN, "description", "value")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("run")
         .csv(path, header=True, nullValue="NA")
     )

@@ -16,7 +16,9 @@ Rows that fail to parse are kept with NULLs and counted by :func:`ingest_audit`.
 
 from __future__ import annotations
 
+import datetime as _dt
 import logging
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -158,6 +160,21 @@ def read_payments(spark: SparkSession, path: str, strict_dates: bool = False) ->
 
 
 def write_conformed(df: DataFrame, path: str) -> DataFrame:
-    """Write the conformed table, replacing the previous upload, and read it back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write a new version of the conformed table under ``path`` and read it back.
+
+    Each load adds a folder ``upload=<time>-<id>``; the newest one is the current
+    upload (see :func:`read_current_upload`) and earlier ones are never deleted.
+    """
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    version = f"{path.rstrip('/')}/upload={stamp}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(version)
+    return df.sparkSession.read.parquet(version)
+
+
+def read_current_upload(spark: SparkSession, path: str) -> DataFrame:
+    """The newest conformed upload written under ``path``."""
+    versions = spark.read.parquet(path).select("upload").distinct().collect()
+    if not versions:
+        raise ValueError(f"{path}: no conformed upload found")
+    newest = max(str(v[0]) for v in versions)
+    return spark.read.parquet(f"{path.rstrip('/')}/upload={newest}")

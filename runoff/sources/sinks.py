@@ -3,7 +3,9 @@
 All writers are plain distributed DataFrame writes: row-level extracts stay
 partitioned, and per-segment reports are split into one folder per segment with
 ``partitionBy`` instead of a driver loop over segments.  Missing values are written
-as ``NA`` and no row numbers are added.
+as ``NA`` and no row numbers are added.  Writers never delete: a target that
+already exists is an error, so reports are written to new (for example dated)
+folders.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ def write_valuation(extract: DataFrame, out_dir: str, grain: str) -> str:
     if grain not in names:
         raise ValueError("grain must be 'quarter' or 'month'")
     path = f"{out_dir.rstrip('/')}/{names[grain]}"
-    extract.write.mode("overwrite").csv(path, header=True, nullValue="NA")
+    extract.write.mode("errorifexists").csv(path, header=True, nullValue="NA")
     return path
 
 
@@ -45,7 +47,7 @@ def write_triangle(
     by = as_list(by)
     wide = triangle_wide(tri, value, by).drop("origin_idx")
     path = f"{out_dir.rstrip('/')}/{value}_triangle_{_stamp(run_date)}"
-    wide.write.mode("overwrite").partitionBy(*by).csv(path, header=True, nullValue="NA")
+    wide.write.mode("errorifexists").partitionBy(*by).csv(path, header=True, nullValue="NA")
     return path
 
 
@@ -55,13 +57,13 @@ def write_risk_margin(
     """Dated CSV of the unformatted description and value rows, one folder per segment."""
     by = as_list(by)
     path = f"{out_dir.rstrip('/')}/risk_margin_{_stamp(run_date)}"
-    margins.write.mode("overwrite").partitionBy(*by).csv(path, header=True, nullValue="NA")
+    margins.write.mode("errorifexists").partitionBy(*by).csv(path, header=True, nullValue="NA")
     return path
 
 
 def write_table(df: DataFrame, path: str, by: str | Sequence[str] | None = None) -> str:
-    """Parquet table, optionally partitioned by segment, replacing what was there."""
-    writer = df.write.mode("overwrite")
+    """Parquet table at a new path, optionally partitioned by segment."""
+    writer = df.write.mode("errorifexists")
     if by:
         writer = writer.partitionBy(*as_list(by))
     writer.parquet(path)

@@ -2,21 +2,22 @@
 
 Payments land as Parquet files in a folder.  Structured Streaming reads them in
 batches (``maxFilesPerTrigger``), keeps running aggregates in its state store and,
-after every batch, rewrites a small result table.  Nothing is dropped for lateness
+after every batch, appends the aggregates that changed to a result table.  Nothing is dropped for lateness
 (there is no watermark): a payment posted a year after it was made still lands in
 its cell.  The state is keyed by cell, by posting day or is a single row, so it grows
 with the calendar, not with the number of payments.
 
 The checkpoint folder records which files each batch read and the state after it,
-so a stopped job resumes where it left off without losing or double-counting rows,
-and a replayed batch rewrites the same result.
+so a stopped job resumes where it left off without losing or double-counting rows.
+Results are appended per batch (only the rows a batch changed) and never rewritten;
+:func:`read_current` reads the latest value of every key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runoff.functions.keys import as_list
@@ -76,18 +77,21 @@ def ingest_audit(stream: DataFrame) -> DataFrame:
 
 
 def keep_current(aggregate: DataFrame, table_path: str, checkpoint: str, until_caught_up: bool = True):
-    """Run ``aggregate`` and rewrite ``table_path`` with the full result after each batch.
-
-    With ``until_caught_up`` the query processes every file present (in as many
-    batches as ``maxFilesPerTrigger`` asks for) and stops; otherwise it keeps
-    running and the caller owns the returned ``StreamingQuery``.
+    """Run ``aggregate`` and append the rows each batch changed to ``table_path``.
+
+    Every batch appends its updated rows tagged with the batch id; nothing is ever
+    deleted or overwritten, and a batch replayed after a failure appends the same
+    rows again, which :func:`read_current` collapses.  With ``until_caught_up`` the
+    query processes every file present (in as many batches as ``maxFilesPerTrigger``
+    asks for) and stops; otherwise it keeps running and the caller owns the returned
+    ``StreamingQuery``.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+        batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(table_path)
 
     writer = (
-        aggregate.writeStream.outputMode("complete")
+        aggregate.writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
     )
@@ -96,3 +100,13 @@ def keep_current(aggregate: DataFrame, table_path: str, checkpoint: str, until_c
         query.awaitTermination()
         return query
     return writer.start()
+
+
+def read_current(spark: SparkSession, table_path: str, keys: Sequence[str]) -> DataFrame:
+    """The current result: for each key, its row from the latest batch that changed it."""
+    rows = spark.read.parquet(table_path)
+    keys = list(keys)
+    w = Window.partitionBy(*keys) if keys else Window.partitionBy()
+    latest = rows.withColumn("_latest", F.max("_batch").over(w)).where(F.col("_batch") == F.col("_latest"))
+    latest = latest.drop("_batch", "_latest")
+    return latest.dropDuplicates(keys) if keys else latest.limit(1)

@@ -9,6 +9,7 @@ from runoff.operators import insights, triangles
 from runoff.streaming import payments as stream
 
 SCHEMA = stream.PAYMENT_SCHEMA
+KEYS = ["statutory_class", "origin_idx", "dev"]
 
 
 def _batch(i):
@@ -34,7 +35,7 @@ def test_cells_resume_without_loss_or_double_count(spark, tmp_path):
     for i in range(2):
         _land(spark, landing, i)
     stream.keep_current(stream.triangle_cells(stream.payment_stream(spark, landing, 1)), table, ckpt)
-    first = spark.read.parquet(table).agg(F.sum("payments")).first()[0]
+    first = stream.read_current(spark, table, KEYS).agg(F.sum("payments")).first()[0]
     assert first == 8
     _land(spark, landing, 2)
     stream.keep_current(stream.triangle_cells(stream.payment_stream(spark, landing, 1)), table, ckpt)
@@ -42,7 +43,7 @@ def test_cells_resume_without_loss_or_double_count(spark, tmp_path):
     def key(r):
         return tuple((v is None, str(v)) for v in r)
 
-    got = sorted((tuple(r) for r in spark.read.parquet(table).collect()), key=key)
+    got = sorted((tuple(r) for r in stream.read_current(spark, table, KEYS).collect()), key=key)
     allrows = spark.read.schema(SCHEMA).parquet(landing)
     cells = triangles.triangle_cells(allrows, "year", ["statutory_class"]).select(
         "statutory_class", "origin_idx", "dev", F.col("incremental").alias("paid"), "payments"
@@ -58,10 +59,10 @@ def test_kpis_and_audit_equal_batch(spark, tmp_path):
     allrows = spark.read.schema(SCHEMA).parquet(landing)
     table, ckpt = str(tmp_path / "kpis"), str(tmp_path / "ck1")
     stream.keep_current(stream.portfolio_kpis(stream.payment_stream(spark, landing, 2)), table, ckpt)
-    assert tuple(spark.read.parquet(table).first()) == tuple(insights.portfolio_kpis(allrows).first())
+    assert tuple(stream.read_current(spark, table, []).first()) == tuple(insights.portfolio_kpis(allrows).first())
     table, ckpt = str(tmp_path / "audit"), str(tmp_path / "ck2")
     stream.keep_current(stream.ingest_audit(stream.payment_stream(spark, landing, 2)), table, ckpt)
-    audit = {r.posted_on: r for r in spark.read.parquet(table).collect()}
+    audit = {r.posted_on: r for r in stream.read_current(spark, table, ["posted_on"]).collect()}
     assert sum(r.rows for r in audit.values()) == 15
     assert sum(r.negative_lag for r in audit.values()) == 3
     assert sum(r.null_class for r in audit.values()) == 3
