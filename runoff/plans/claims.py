@@ -457,6 +457,15 @@ def payments_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.preview(payments(spark, tables_dir), order, n=15)
 
 
+PAYMENTS_PREVIEW_SQL = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY recorded_at DESC, claim_no ASC NULLS FIRST, loss_date ASC NULLS FIRST,
+                                 paid_date ASC NULLS FIRST, gross_paid ASC NULLS FIRST, statutory_class ASC NULLS FIRST,
+                                 branch ASC NULLS FIRST, remarks ASC NULLS FIRST) AS INTEGER) AS position, *
+  FROM claim_payments
+) t WHERE position <= 15
+"""
+
 PORTFOLIO_KPIS_SQL = """
 SELECT CAST(coalesce(sum(gross_paid), 0) AS DECIMAL(38,2)) AS total_gross_paid,
        avg(CASE WHEN loss_date IS NOT NULL AND paid_date IS NOT NULL THEN paid_date - loss_date END)::DOUBLE AS avg_days_to_pay,

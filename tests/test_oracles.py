@@ -24,6 +24,7 @@ CASES = [
     (claims.class_reserve_overview, claims.CLASS_RESERVE_OVERVIEW_SQL),
     (claims.chain_ladder_as_at_year_ends, claims.CHAIN_LADDER_AS_AT_YEAR_ENDS_SQL),
     (claims.portfolio_kpis, claims.PORTFOLIO_KPIS_SQL),
+    (claims.payments_preview, claims.PAYMENTS_PREVIEW_SQL),
     (claims.claims_by_class, claims.CLAIMS_BY_CLASS_SQL),
     (claims.paid_by_class, claims.PAID_BY_CLASS_SQL),
     (claims.payment_summary, claims.PAYMENT_SUMMARY_SQL),
