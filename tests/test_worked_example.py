@@ -145,3 +145,25 @@ def test_residuals_and_scale(motor_model):
     d = model["dispersion"].where("statutory_class = 'Motor'").first()
     assert (d.n_obs, d.dof) == (10, 3)
     assert d.phi == pytest.approx(48.690717, abs=1e-6)
+
+
+def test_report_text_rounds_half_even(spark):
+    # Made-up payments chosen to land on rounding ties.
+    rows = [
+        ("A", "2020-01-01", "2020-01-02", "1234567.50"),
+        ("B", "2020-01-01", "2020-01-02", "250000.00"),
+        ("B", "2020-01-01", "2020-01-03", None),
+        ("B", "2020-01-01", "2020-01-01", None),
+        ("B", "2020-01-01", "2020-01-02", None),
+        (None, None, "2020-01-02", "-1500.50"),
+    ]
+    df = spark.createDataFrame(rows, "statutory_class string, l string, p string, a string").select(
+        "statutory_class",
+        F.to_date("l").alias("loss_date"),
+        F.to_date("p").alias("paid_date"),
+        F.col("a").cast("decimal(18,2)").alias("gross_paid"),
+    )
+    got = {r.statutory_class: r for r in insights.insights_report_text(df, BY).collect()}
+    assert (got["A"].claims_text, got["A"].paid_text, got["A"].paid_millions_text) == ("1", "1,234,568", "1.2 M")
+    assert (got["B"].claims_text, got["B"].paid_millions_text, got["B"].avg_days_text) == ("4", "0.2 M", "1.0")
+    assert (got[None].paid_text, got[None].avg_days_text) == ("-1,500", None)
