@@ -200,6 +200,37 @@ INCREMENTAL_TRIANGLE_MONTHLY_SQL = _TRIANGLE_SQL.format(measure=_INCREMENTAL, **
 CUMULATIVE_TRIANGLE_YEARLY_SQL = _TRIANGLE_SQL.format(measure=_CUMULATIVE, **_GRAIN_SQL["year"])
 CUMULATIVE_TRIANGLE_QUARTERLY_SQL = _TRIANGLE_SQL.format(measure=_CUMULATIVE, **_GRAIN_SQL["quarter"])
 CUMULATIVE_TRIANGLE_MONTHLY_SQL = _TRIANGLE_SQL.format(measure=_CUMULATIVE, **_GRAIN_SQL["month"])
+_OBSERVED_SQL = """
+WITH p AS (
+  SELECT statutory_class, year(loss_date) AS o, year(paid_date) - year(loss_date) AS d, coalesce(gross_paid, 0) AS amt
+  FROM claim_payments WHERE loss_date IS NOT NULL AND paid_date IS NOT NULL
+), cells AS (SELECT statutory_class, o, d, sum(amt) AS inc FROM p GROUP BY statutory_class, o, d),
+os AS (SELECT DISTINCT statutory_class, o FROM cells),
+ds AS (SELECT DISTINCT statutory_class, d FROM cells),
+grid AS (
+  SELECT os.statutory_class, os.o, ds.d,
+         dense_rank() OVER (PARTITION BY os.statutory_class ORDER BY os.o) AS r,
+         dense_rank() OVER (PARTITION BY os.statutory_class ORDER BY ds.d) AS c,
+         count(*) OVER (PARTITION BY os.statutory_class, os.o) AS n_devs
+  FROM os JOIN ds ON os.statutory_class IS NOT DISTINCT FROM ds.statutory_class
+), g AS (
+  SELECT grid.*, cells.inc,
+         bool_or(cells.inc IS NULL AND grid.r + grid.c > grid.n_devs + 1) OVER
+           (PARTITION BY grid.statutory_class, grid.o ORDER BY grid.d ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS dead,
+         sum(coalesce(cells.inc, 0)) OVER
+           (PARTITION BY grid.statutory_class, grid.o ORDER BY grid.d ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running
+  FROM grid LEFT JOIN cells
+    ON grid.statutory_class IS NOT DISTINCT FROM cells.statutory_class AND grid.o = cells.o AND grid.d = cells.d
+)
+SELECT statutory_class, CAST(o AS INTEGER) AS origin_idx, lpad(CAST(o AS VARCHAR), 4, '0') AS origin,
+       CAST(d AS INTEGER) AS dev, {measure}
+FROM g
+"""
+INCREMENTAL_TRIANGLE_OBSERVED_SQL = _OBSERVED_SQL.format(measure="CAST(inc AS DECIMAL(38,2)) AS incremental")
+CUMULATIVE_TRIANGLE_OBSERVED_SQL = _OBSERVED_SQL.format(
+    measure="CAST(CASE WHEN NOT dead THEN running END AS DECIMAL(38,2)) AS cumulative"
+)
+
 DEVELOPMENT_CURVES_SQL = (
     "SELECT statutory_class, origin_idx, origin, dev, cumulative FROM ("
     + CUMULATIVE_TRIANGLE_YEARLY_SQL

@@ -16,6 +16,8 @@ CASES = [
     (claims.incremental_triangle_quarterly, claims.INCREMENTAL_TRIANGLE_QUARTERLY_SQL),
     (claims.cumulative_triangle_yearly, claims.CUMULATIVE_TRIANGLE_YEARLY_SQL),
     (claims.cumulative_triangle_quarterly, claims.CUMULATIVE_TRIANGLE_QUARTERLY_SQL),
+    (claims.incremental_triangle_observed, claims.INCREMENTAL_TRIANGLE_OBSERVED_SQL),
+    (claims.cumulative_triangle_observed, claims.CUMULATIVE_TRIANGLE_OBSERVED_SQL),
     (claims.development_curves, claims.DEVELOPMENT_CURVES_SQL),
     (claims.development_factors, claims.DEVELOPMENT_FACTORS_SQL),
     (claims.chain_ladder, claims.CHAIN_LADDER_SQL),
