@@ -16,10 +16,11 @@ from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runoff.llm.tables import documents, saved
+from runoff.llm.tables import documents, record_batches, saved
 
 ORDER = 4
 #: n-grams below this share of a language's characters are left out of its model, so a
@@ -47,26 +48,26 @@ def count_ngrams(docs: DataFrame, order: int = ORDER) -> DataFrame:
     Rows with a NULL ``lang`` or ``text`` add nothing.
     """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: dict[str, Counter] = defaultdict(Counter)
-        for pdf in batches:
-            for lang, text in zip(pdf["lang"], pdf["text"]):
+        for batch in batches:
+            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
                 words[lang].update(LETTERS.findall(text.lower()))
                 if len(words[lang]) > CACHED_WORDS:
-                    yield grams(lang, words.pop(lang))
+                    yield from grams(lang, words.pop(lang))
         for lang, counts in words.items():
-            yield grams(lang, counts)
+            yield from grams(lang, counts)
 
-    def grams(lang: str, counts: Counter) -> pd.DataFrame:
+    def grams(lang: str, counts: Counter) -> Iterator[pa.RecordBatch]:
         found: dict[str, int] = defaultdict(int)
         for word, n in counts.items():
             padded = " " * (order - 1) + word + " "
             for i in range(len(padded) - order + 1):
                 found[padded[i : i + order]] += n
-        return pd.DataFrame({"lang": lang, "gram": list(found), "n": list(found.values())})
+        return record_batches(lang=[lang] * len(found), gram=list(found), n=list(found.values()))
 
     rows = docs.select("lang", "text").where("lang is not null and text is not null")
-    return rows.mapInPandas(count, "lang string, gram string, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    return rows.mapInArrow(count, "lang string, gram string, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
 @dataclass

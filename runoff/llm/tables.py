@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from runoff.session import work_dir
@@ -29,3 +32,9 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def record_batches(rows: int = 1 << 16, **columns: list) -> Iterator[pa.RecordBatch]:
+    """The named columns as Arrow batches of at most ``rows`` rows."""
+    for i in range(0, max(map(len, columns.values())), rows):
+        yield pa.RecordBatch.from_pydict({name: values[i : i + rows] for name, values in columns.items()})

@@ -15,11 +15,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runoff.llm.langid import in_fold
-from runoff.llm.tables import LABELS, documents, saved
+from runoff.llm.tables import LABELS, documents, record_batches, saved
 from runoff.sources.tables import read_table
 
 #: Labelled documents that the lexicon and the model are learned from, at most about this many.
@@ -160,34 +161,35 @@ def learn_entries(labelled: DataFrame) -> list[str]:
     neighbours; so an entry counts for no more documents than it has pairs of neighbours.
     """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: tuple[Counter, Counter] = (Counter(), Counter())
-        for pdf in batches:
-            for text, toxic in zip(pdf["text"], pdf["toxic"]):
+        for batch in batches:
+            for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
                 words = {w + END for w in WORDS.findall(text.lower())}
                 seen[int(toxic)].update({w[:n] for w in words for n in STEMS if len(w) >= n} | {w for w in words if len(w) > 3})
         terms = list(seen[0].keys() | seen[1].keys())
-        yield pd.DataFrame({"term": terms, "clean": [seen[0][t] for t in terms], "toxic": [seen[1][t] for t in terms]}).astype({"clean": "int64", "toxic": "int64"})
+        yield from record_batches(term=terms, clean=[seen[0][t] for t in terms], toxic=[seen[1][t] for t in terms])
 
     sizes = labelled.groupBy("toxic").count().collect()
     n = {int(r["toxic"]): r["count"] for r in sizes}
     if len(n) < 2:
         return []
     share = n[1] / (n[0] + n[1])
-    counts = labelled.mapInPandas(count, "term string, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    counts = labelled.mapInArrow(count, "term string, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     frequent = saved(counts.where("toxic >= 3 and toxic > 3 * clean"), "lexicon-candidates")
     likely = {r["term"] for r in frequent.where(_likelihood_ratio("toxic", share) > LEAST_RATIO).select("term").collect()}
 
-    def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             found = set()
-            for text in pdf["text"]:
+            for text in batch["text"].to_pylist():
                 words = ["", *(w + END for w in WORDS.findall(text.lower())), ""]
                 for before, word, after in zip(words, words[1:], words[2:]):
                     found.update((t, before, after) for t in {word, *(word[:n] for n in STEMS)} & likely)
-            yield pd.DataFrame(list(found), columns=["term", "before", "after"], dtype=object)
+            term, before, after = map(list, zip(*found)) if found else ([], [], [])
+            yield from record_batches(term=term, before=before, after=after)
 
-    around = labelled.where("toxic = 1").select("text").mapInPandas(surroundings, "term string, before string, after string")
+    around = labelled.where("toxic = 1").select("text").mapInArrow(surroundings, "term string, before string, after string")
     diverse = around.groupBy("term").agg(F.count_distinct("before", "after").alias("places"))
     support = F.least("toxic", "places")
     rows = frequent.join(diverse, "term").withColumn("support", support).where("10 * places >= toxic").where(_likelihood_ratio("support", share) > LEAST_RATIO).collect()
@@ -229,13 +231,13 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Mode
     labelled = saved(docs.select("doc_id", "text").where("text is not null").join(picked, "doc_id"), "labelled-documents")
     entries = learn_entries(labelled)
 
-    def ordinary(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def ordinary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(entries)
-        for pdf in batches:
-            words = {w for t in pdf["text"] for w in WORDS.findall(t.lower())}
-            yield pd.DataFrame({"word": [w for w in words if lexicon.match(w) == EDITED]}, dtype=object)
+        for batch in batches:
+            words = {w for t in batch["text"].to_pylist() for w in WORDS.findall(t.lower())}
+            yield from record_batches(word=[w for w in words if lexicon.match(w) == EDITED])
 
-    known = labelled.where("toxic = 0").select("text").mapInPandas(ordinary, "word string").distinct()
+    known = labelled.where("toxic = 0").select("text").mapInArrow(ordinary, "word string").distinct()
     lexicon = Lexicon(entries, [r[0] for r in known.collect()])
     table = with_features(labelled, lexicon).select("features", "toxic").toPandas()
     if table["toxic"].nunique() < 2:
