@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runoff.llm.tables import BENCHMARK, documents, record_batches
+from runoff.llm.tables import BENCHMARK, Shared, documents, record_batches
 from runoff.sources.tables import read_table
 
 #: Least share of an item's own BM25 score that a passage must reach.
@@ -192,7 +192,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = THRES
     out = None
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        shared = spark.sparkContext.broadcast(Index([tuple(r) for r in own], threshold))
+        shared = Shared(spark, Index([tuple(r) for r in own], threshold))
 
         def find(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             index = shared.value

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runoff.llm.tables import documents, record_batches, saved
+from runoff.llm.tables import Shared, documents, record_batches, saved
 
 ORDER = 4
 #: n-grams below this share of a language's characters are left out of its model, so a
@@ -160,7 +160,7 @@ def train(docs: DataFrame, order: int = ORDER, min_share: float = MIN_SHARE) ->
 
 def cross_entropy(texts: DataFrame, model: Model, column: str = "text") -> DataFrame:
     """``texts`` with ``bits``: per language, bits per character of the whole text; NULL without letters."""
-    shared = texts.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(texts.sparkSession, model)
 
     class Ids(dict):
         def __missing__(self, word: str) -> int:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from runoff.llm.tables import documents, record_batches, saved
+from runoff.llm.tables import Shared, documents, record_batches, saved
 
 CAPACITY = 4096
 END_OF_TEXT = 1
@@ -44,7 +44,7 @@ def tokenize(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> Data
     more than ``capacity`` ids are cut.  ``vocabulary`` is the content of a tokenizer file
     whose tokens never span white space; each distinct word is tokenized once per worker.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = Shared(docs.sparkSession, vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from runoff.session import work_dir
@@ -38,3 +39,20 @@ def record_batches(rows: int = 1 << 16, **columns: list) -> Iterator[pa.RecordBa
     """The named columns as Arrow batches of at most ``rows`` rows."""
     for i in range(0, max(map(len, columns.values())), rows):
         yield pa.RecordBatch.from_pydict({name: values[i : i + rows] for name, values in columns.items()})
+
+
+class Shared:
+    """A broadcast value of any class, also one that the executors cannot import."""
+
+    def __init__(self, spark: SparkSession, value: object) -> None:
+        self.data, self.loaded = spark.sparkContext.broadcast(cloudpickle.dumps(value)), None
+
+    def __getstate__(self) -> dict:
+        return {"data": self.data, "loaded": None}
+
+    @property
+    def value(self) -> object:
+        """The value, unpacked once per task."""
+        if self.loaded is None:
+            self.loaded = cloudpickle.loads(self.data.value)
+        return self.loaded

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runoff.llm.langid import in_fold
-from runoff.llm.tables import LABELS, documents, record_batches, saved
+from runoff.llm.tables import LABELS, Shared, documents, record_batches, saved
 from runoff.sources.tables import read_table
 
 #: Labelled documents that the lexicon and the model are learned from, at most about this many.
@@ -247,7 +247,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Mode
 
 def with_features(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """``docs`` with the array column ``features`` of ``text``."""
-    shared = docs.sparkSession.sparkContext.broadcast(lexicon)
+    shared = Shared(docs.sparkSession, lexicon)
 
     @F.pandas_udf("array<double>")
     def extract(texts: pd.Series) -> pd.Series:

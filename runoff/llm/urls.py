@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runoff.llm.tables import PAGES, saved
+from runoff.llm.tables import PAGES, Shared, saved
 from runoff.sources.tables import read_table
 
 ALLOW, BLOCK = "allow", "block"
@@ -138,7 +138,7 @@ def cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
 
 def passing(keys: DataFrame, level: Bloom) -> DataFrame:
     """The keys that a filter lets through."""
-    shared = keys.sparkSession.sparkContext.broadcast(level)
+    shared = Shared(keys.sparkSession, level)
 
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -164,7 +164,7 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, defau
     for verdict in (ALLOW, BLOCK):
         own = [(h + p,) for h, p, v in rules if v == verdict]
         listed[verdict] = cascade(spark.createDataFrame(own, "key string").select(hashes(F.col("key")).alias("h")).select("h.*"), universe)
-    shared = spark.sparkContext.broadcast(listed)
+    shared = Shared(spark, listed)
 
     @F.pandas_udf("struct<at int, verdict string>")
     def first_listed(a: pd.Series, b: pd.Series) -> pd.DataFrame:
