@@ -15,8 +15,8 @@ failed candidate are compared with all the others.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -34,7 +34,7 @@ COUNTERS = 1 << 22
 #: Lines that are compared in one task because of one word; more are dealt over a grid.
 GROUP = 4096
 CACHED_WORDS = 1 << 19
-#: Bits of the filter that picks the lines to verify; a fuller filter only picks more.
+#: Most keys that the filters are sized for which pick the texts and lines to verify; fuller ones only pick more.
 FILTER_KEYS = 1 << 22
 
 
@@ -55,8 +55,8 @@ def word_counts(docs: DataFrame) -> np.ndarray:
             for i in range(0, len(batch), 1024):
                 if len(hashes) > CACHED_WORDS:
                     hashes.clear()
-                words = [w for t in batch["text"].slice(i, 1024).to_pylist() if t for w in t.lower().split()]
-                own = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)) % np.uint64(COUNTERS)
+                words = chain.from_iterable(t.lower().split() for t in batch["text"].slice(i, 1024).to_pylist() if t)
+                own = np.fromiter(map(hashes.__getitem__, words), np.uint64) % np.uint64(COUNTERS)
                 counter, n = np.unique(own.astype(np.int64), return_counts=True)
                 counts[counter] += n
         used = np.flatnonzero(counts)
@@ -76,7 +76,7 @@ class LineSets:
 
     def __init__(self, lines: list[list[str]], hashes: WordHashes, frequency: np.ndarray) -> None:
         lengths = np.fromiter(map(len, lines), np.int64, len(lines))
-        own = np.fromiter((hashes[w] for words in lines for w in words), np.uint64, lengths.sum())
+        own = np.fromiter(map(hashes.__getitem__, chain.from_iterable(lines)), np.uint64, lengths.sum())
         often = np.minimum(frequency[(own % np.uint64(COUNTERS)).astype(np.int64)], (1 << 23) - 1).astype(np.uint64)
         code, line = often << np.uint64(40) | own >> np.uint64(24), np.repeat(np.arange(len(lines)), lengths)
         order = np.lexsort((code, line))
@@ -205,14 +205,16 @@ def candidates(classes: DataFrame, similarity: float, open_lines: DataFrame | No
 def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, frequency: Shared, similarity: float) -> DataFrame:
     """``pairs`` with ``similar``, whether the full word sets of both classes reach the similarity."""
     ids = pairs.select(F.explode(F.array("later", "earlier")).alias("id")).distinct()
-    named = saved(classes.join(ids, "id", "left_semi").select("id", *IDENTITY), "lines-to-verify")
-    hashed = named.select(F.col("set_hash").alias("a"), F.col("low").alias("b"))
-    wanted = Shared(docs.sparkSession, bloom(hashed, min(FILTER_KEYS, max(1, named.count())), 0.01, 1))
+    named = saved(classes.join(ids, "id", "left_semi").select("id", *IDENTITY, "text_hash"), "lines-to-verify")
+    size = min(FILTER_KEYS, max(1, named.count()))
+    in_texts = Shared(docs.sparkSession, bloom(named.select(F.col("text_hash").alias("a"), F.col("text_hash").alias("b")), size, 0.01, 1))
+    wanted = Shared(docs.sparkSession, bloom(named.select(F.col("set_hash").alias("a"), F.col("low").alias("b")), size, 0.01, 1))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            for sets, _, _ in line_sets(batch, hashes, frequency.value):
+            texts = batch["text_hash"].to_numpy()
+            for sets, _, _ in line_sets(batch.filter(pa.array(in_texts.value.has(texts, texts))), hashes, frequency.value):
                 keep = wanted.value.has(sets.set_hash, sets.low)
                 _, first = np.unique(sets.set_hash[keep], return_index=True)
                 own = np.flatnonzero(keep)[first]
