@@ -20,6 +20,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -184,17 +185,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = THRES
     Items with a NULL text or without words are never found, and neither is anything in a NULL text.
     Repeated rows of ``docs`` are reported once each, repeated items too.
     """
-    spark = docs.sparkSession
-    items = benchmark.select("item_id", "text").where(F.col("text").rlike(r"\w"))
-    parts = max(1, -(-items.count() // INDEX_ITEMS))
-    types = {c: df.schema[c].dataType.simpleString() for df, c in ((docs, "doc_id"), (items, "item_id"))}
+    types = {c: df.schema[c].dataType.simpleString() for df, c in ((docs, "doc_id"), (benchmark, "item_id"))}
     schema = f"doc_id {types['doc_id']}, item_id {types['item_id']}, score double, question_overlap double, answer_overlap double"
     out = None
-    for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        shared = Shared(spark, Index([tuple(r) for r in own], threshold))
+    for shared in indexes(benchmark, threshold):
 
-        def find(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+        def find(batches: Iterator[pa.RecordBatch], shared: Shared = shared) -> Iterator[pa.RecordBatch]:
             index = shared.value
             for batch in batches:
                 rows = [
@@ -213,6 +209,27 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = THRES
     return out
 
 
+def indexes(benchmark: DataFrame, threshold: float = THRESHOLD) -> Iterator[Shared]:
+    """Indexes of at most about INDEX_ITEMS items each that together hold the benchmark, at least one."""
+    items = benchmark.select("item_id", "text").where(F.col("text").rlike(r"\w"))
+    parts = max(1, -(-items.count() // INDEX_ITEMS))
+    for part in range(parts):
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
+        yield Shared(benchmark.sparkSession, Index([tuple(r) for r in own], threshold))
+
+
+def uncontaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` whose text holds no benchmark item."""
+    for shared in indexes(benchmark, threshold):
+
+        @F.pandas_udf("boolean")
+        def leaks(texts: pd.Series, shared: Shared = shared) -> pd.Series:
+            return pd.Series([bool(shared.value.search(t or "")) for t in texts], dtype=bool)
+
+        docs = docs.where(~leaks("text"))
+    return docs
+
+
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every ``benchmark`` item that a row of ``documents`` holds."""
     return contaminated(documents(spark, tables_dir), read_table(spark, tables_dir, BENCHMARK))

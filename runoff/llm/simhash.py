@@ -135,6 +135,17 @@ def links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return at_anchors.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(compare, "a long, b long")
 
 
+def owners(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """``fingerprint, component_id`` for every fingerprint of ``prints`` (``doc_id, fingerprint``)."""
+    distinct = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")), "distinct-fingerprints")
+    roots = components(links(distinct.select("fingerprint"), max_bits))
+    rooted = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
+        "fingerprint", "first_doc", F.coalesce("root", "fingerprint").alias("root")
+    )
+    smallest = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
+    return rooted.join(smallest, "root").select("fingerprint", "component_id", "root")
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every row of ``docs``.
 
@@ -145,14 +156,20 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     Repeated rows stay repeated; other columns of ``docs`` are ignored.
     """
     prints = saved(with_fingerprint(docs.select("doc_id", "text"), words).select("doc_id", "fingerprint"), "fingerprints")
-    distinct = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")), "distinct-fingerprints")
-    roots = components(links(distinct.select("fingerprint"), max_bits))
-    rooted = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "first_doc", F.coalesce("root", "fingerprint").alias("root")
-    )
-    smallest = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    owner = rooted.join(smallest, "root").select("fingerprint", "component_id")
-    return prints.join(owner, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(owners(prints, max_bits), "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def one_of_each(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """One row of ``docs`` per component of near duplicates: that with the smallest ``doc_id``, NULL last."""
+    keyed = with_fingerprint(docs.select("doc_id", "text"), words).select("doc_id", F.xxhash64("text").alias("text_hash"), "fingerprint")
+    prints = saved(keyed.groupBy("doc_id", "text_hash", "fingerprint").agg(F.count("*").alias("rows")), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "rows")).alias("first")
+    chosen = saved(prints.join(owners(prints, max_bits), "fingerprint").groupBy("root").agg(first).select("first.*"), "first-documents")
+    chosen = chosen.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("rows").alias("_rows"))
+    kept = docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")))
+    if not chosen.where("_rows > 1").isEmpty():
+        kept = kept.where("_rows = 1").unionByName(kept.where("_rows > 1").dropDuplicates(["_id", "_hash"]))
+    return kept.select(docs.columns)
 
 
 def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
