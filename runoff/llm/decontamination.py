@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -220,14 +220,17 @@ def indexes(benchmark: DataFrame, threshold: float = THRESHOLD) -> Iterator[Shar
 
 def uncontaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` whose text holds no benchmark item."""
-    for shared in indexes(benchmark, threshold):
+    for index in indexes(benchmark, threshold):
+        docs = docs.where(~_leaks(index)("text"))
+    return docs
 
-        @F.pandas_udf("boolean")
-        def leaks(texts: pd.Series, shared: Shared = shared) -> pd.Series:
-            return pd.Series([bool(shared.value.search(t or "")) for t in texts], dtype=bool)
 
-        docs = docs.where(~leaks("text"))
-    return docs
+def _leaks(index: Shared) -> Callable:
+    @F.pandas_udf("boolean")
+    def leaks(texts: pd.Series) -> pd.Series:
+        return pd.Series([bool(index.value.search(t or "")) for t in texts], dtype=bool)
+
+    return leaks
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
