@@ -16,6 +16,7 @@ more to its left.  Suffixes that agree on everything in reach are settled by cou
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -89,15 +90,19 @@ def intervals(lcp: Sequence[int]) -> Iterator[tuple[int, int, int]]:
             stack.append((depth, first))
 
 
-def maximal_repeats(left: Sequence[bytes], right: Sequence[bytes], length: int = LENGTH) -> Iterator[tuple[int, int, list[int]]]:
+def maximal_repeats(
+    left: Sequence[bytes], right: Sequence[bytes], length: int = LENGTH, settled: Sequence[bool] | None = None
+) -> Iterator[tuple[int, int, list[int]]]:
     """Repeats of at least ``length`` bytes around an anchor: bytes before it, bytes after, and occurrences.
 
-    ``right`` starts at the anchor, ``left`` goes backwards from it.
+    ``right`` starts at the anchor, ``left`` goes backwards from it.  Repeats that only
+    ``settled`` suffixes take part in may be left out.
     """
     order = sorted(range(len(right)), key=right.__getitem__)
+    unsettled = np.cumsum([0, *(not (settled and settled[x]) for x in order)]).tolist()
     rank = {x: n for n, x in enumerate(sorted(order, key=left.__getitem__))}
     for depth, first, last in intervals([0, *(common(right[a], right[b]) for a, b in zip(order, order[1:]))]):
-        if depth + REACH < length:
+        if depth + REACH < length or unsettled[first] == unsettled[last + 1]:
             continue
         # Members with different bytes further left split the repeat into intervals of their own.
         members = sorted(order[first : last + 1], key=rank.__getitem__)
@@ -152,27 +157,39 @@ def surroundings(docs: DataFrame) -> DataFrame:
 def spans(suffixes: DataFrame, subtree: int = SUBTREE) -> DataFrame:
     """``text_hash, start, end`` of all bytes in strings of LENGTH bytes that start at more than one place."""
 
-    def scan(rows: pd.DataFrame) -> pd.DataFrame:
-        best: dict[tuple[int, int], int] = {}
-        for back, depth, members in maximal_repeats(rows["left"].tolist(), rows["right"].tolist()):
+    def scan(suffixes: list[tuple[bytes, bytes]]) -> list[tuple[int, int]]:
+        """Bytes before and after the anchor that repeats cover, for each suffix of one subtree.
+
+        All repeats of a suffix hold its anchor, so together they cover one range.
+        """
+        times = Counter(suffixes)
+        before, after = ([len(x[i]) if n > 1 and len(x[0]) + len(x[1]) >= LENGTH else 0 for x, n in times.items()] for i in (0, 1))
+        left, right = zip(*times)
+        for back, depth, members in maximal_repeats(left, right, settled=[n > 0 for n in after]):
             for x in members:
-                best[x, back] = max(best.get((x, back), 0), depth)
-        who = np.array([x for x, _ in best], np.int64)
-        at = rows["at"].to_numpy(np.int64)[who]
-        return pd.DataFrame({"text_hash": rows["text_hash"].to_numpy(np.int64)[who], "start": at - [b for _, b in best], "end": at + list(best.values())}).astype("int64")
+                before[x], after[x] = max(before[x], back), max(after[x], depth)
+        found = dict(zip(times, zip(before, after)))
+        return [found[x] for x in suffixes]
 
-    def scan_stream(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def scan_stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Whole subtrees at a time, from rows sorted by key."""
-        rest: list[pd.DataFrame] = []
-        for pdf in batches:
-            for key, own in pdf.groupby("key", sort=False):
-                if rest and rest[0]["key"].iat[0] != key:
-                    if sum(map(len, rest)) > 1:
-                        yield scan(pd.concat(rest))
-                    rest = []
-                rest.append(own)
-        if sum(map(len, rest)) > 1:
-            yield scan(pd.concat(rest))
+        rest = None
+        for batch in batches:
+            rest = pa.Table.from_batches([batch] if rest is None else [*rest.to_batches(), batch])
+            key = rest["key"].to_numpy()
+            whole = int(np.argmax(key == key[-1])) if len(key) else 0
+            yield from ranges(rest.slice(0, whole))
+            rest = rest.slice(whole)
+        if rest is not None:
+            yield from ranges(rest)
+
+    def ranges(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        key, suffixes = rows["key"].to_numpy(), list(zip(rows["left"].to_pylist(), rows["right"].to_pylist()))
+        bounds = [*np.flatnonzero(np.r_[True, key[1:] != key[:-1]][: len(key)]).tolist(), len(key)]
+        covered = [x for a, b in zip(bounds, bounds[1:]) for x in (scan(suffixes[a:b]) if b - a > 1 else [(0, 0)])]
+        before, after = np.array(covered, np.int64).reshape(-1, 2).T
+        found, at = after > 0, rows["at"].to_numpy()
+        yield pa.RecordBatch.from_pydict({"text_hash": rows["text_hash"].to_numpy()[found], "start": (at - before)[found], "end": (at + after)[found]})
 
     # Strings with the anchor ``low`` to ``high`` bytes after their start.
     rows = suffixes.withColumns({"key": F.col("core"), "low": F.lit(0), "high": F.lit(REACH)})
@@ -180,7 +197,7 @@ def spans(suffixes: DataFrame, subtree: int = SUBTREE) -> DataFrame:
     while True:
         large = saved(rows.groupBy("key").count().where(F.col("count") > subtree).select("key"), "large-subtrees")
         small = rows.join(large, "key", "left_anti").select("key", "text_hash", "at", "left", "right")
-        out.append(saved(small.repartition("key").sortWithinPartitions("key").mapInPandas(scan_stream, "text_hash long, start long, end long"), "repeat-spans"))
+        out.append(saved(small.repartition("key").sortWithinPartitions("key").mapInArrow(scan_stream, "text_hash long, start long, end long"), "repeat-spans"))
         if large.isEmpty():
             break
         rows = saved(rows.join(large, "key", "left_semi").withColumn("all", F.xxhash64("key", "left", "right")), "large-subtree-suffixes")
