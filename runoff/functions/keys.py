@@ -12,6 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runoff.session import materialize
+
+BROADCAST_ROWS = 10_000
+
 
 def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` with null-safe equality, keeping one copy of each key column.
@@ -37,3 +41,13 @@ def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
 def as_list(by: str | Sequence[str]) -> list[str]:
     """Normalise a segment specification to a list of column names."""
     return [by] if isinstance(by, str) else list(by)
+
+
+def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Write a table of one row per group and mark it for broadcast if it has at most ``rows`` rows.
+
+    Joining it then moves none of the other side's rows.  A larger one is left to Spark's
+    own choice of join.
+    """
+    written = materialize(df)
+    return F.broadcast(written) if written.count() <= rows else written

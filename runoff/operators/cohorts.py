@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runoff.functions.keys import as_list, join_keys
+from runoff.functions.keys import as_list, join_keys, small_side
 from runoff.functions.quantiles import exact_percentiles
 
 # Largest control table (for example reserving runs) joined by broadcast.
@@ -112,11 +112,10 @@ def remove_outliers(
 ) -> DataFrame:
     """Payments whose amount lies inside their group's fence, ends included.
 
-    The fences have one row per group; Spark broadcasts them when their measured
-    size allows and shuffles otherwise.
+    The fences have one row per group; they are broadcast if their counted rows allow.
     """
     by = as_list(by)
-    x = join_keys(df, fences.select(*by, F.col("lower").alias("_lower"), F.col("upper").alias("_upper")), by)
+    x = join_keys(df, small_side(fences.select(*by, F.col("lower").alias("_lower"), F.col("upper").alias("_upper"))), by)
     keep = F.col("gross_paid").cast("double").between(F.col("_lower"), F.col("_upper"))
     return x.where(F.col("gross_paid").isNotNull() & keep).select(*df.columns)
 

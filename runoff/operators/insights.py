@@ -77,7 +77,7 @@ def payment_summary(
     by = as_list(by)
     amounts = df.where(F.col("gross_paid").isNotNull())
     basic = {
-        "mean": F.avg("gross_paid"),
+        "mean": F.sum("gross_paid").cast("double") / F.count("gross_paid"),
         "minimum": F.min("gross_paid"),
         "maximum": F.max("gross_paid"),
     }

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from runoff.functions.keys import as_list, join_keys
 from runoff.functions.periods import development, index_label, period_index, period_label
+from runoff.session import materialize
 
 MONEY = "decimal(38,2)"
 
@@ -159,7 +160,8 @@ def payments_triangle(
 ) -> DataFrame:
     """Calendar-grid triangle of a payments table (cells, valuation, grid, cumulation)."""
     by = as_list(by)
-    cells = triangle_cells(df, grain, by, amount=amount)
+    # The valuation period, the grid and the cells below all read this small copy.
+    cells = materialize(triangle_cells(df, grain, by, amount=amount))
     return calendar_triangle(with_valuation(cells, by, valuation), by, grain)
 
 

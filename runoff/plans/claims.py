@@ -77,9 +77,13 @@ def claims_triangle(spark: SparkSession, tables_dir: str, grain: str = "year") -
     return triangles.payments_triangle(payments(spark, tables_dir), grain, BY, valuation="all")
 
 
-def incremental_triangle_yearly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Incremental paid by class, loss year and development year (calendar grid)."""
-    return triangles.incremental_triangle(claims_triangle(spark, tables_dir, "year"), BY)
+def incremental_triangle_yearly(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, run_date: _dt.date | None = None
+) -> DataFrame:
+    """Incremental paid by class, loss year and development year (calendar grid), also written as a dated CSV per class."""
+    tri = materialize(claims_triangle(spark, tables_dir, "year"))
+    write_triangle(tri, out_dir or work_dir(spark, "triangles"), "incremental", run_date or _dt.date.today(), BY)
+    return triangles.incremental_triangle(tri, BY)
 
 
 def incremental_triangle_quarterly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,9 +96,13 @@ def incremental_triangle_monthly(spark: SparkSession, tables_dir: str) -> DataFr
     return triangles.incremental_triangle(claims_triangle(spark, tables_dir, "month"), BY)
 
 
-def cumulative_triangle_yearly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cumulative paid by class, loss year and development year (calendar grid)."""
-    return triangles.cumulative_triangle(claims_triangle(spark, tables_dir, "year"), BY)
+def cumulative_triangle_yearly(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, run_date: _dt.date | None = None
+) -> DataFrame:
+    """Cumulative paid by class, loss year and development year (calendar grid), also written as a dated CSV per class."""
+    tri = materialize(claims_triangle(spark, tables_dir, "year"))
+    write_triangle(tri, out_dir or work_dir(spark, "triangles"), "cumulative", run_date or _dt.date.today(), BY)
+    return triangles.cumulative_triangle(tri, BY)
 
 
 def cumulative_triangle_quarterly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,9 +149,10 @@ def triangle_wide_export(
     parts = []
     for value in ("cumulative", "incremental"):
         path = write_triangle(tri, out_dir, value, run_date, BY)
-        parts.append(
-            spark.read.csv(path, header=True, inferSchema=False, nullValue="NA").withColumn("value", F.lit(value))
-        )
+        # All columns are text, so that class names in folder names are not read as numbers.
+        columns = [c for c in triangles.triangle_wide(tri, value, BY).drop("origin_idx", *BY).columns] + BY
+        schema = ", ".join(f"`{c}` string" for c in columns)
+        parts.append(spark.read.schema(schema).csv(path, header=True, nullValue="NA").withColumn("value", F.lit(value)))
     return parts[0].unionByName(parts[1], allowMissingColumns=True)
 
 
@@ -552,16 +561,14 @@ FROM (SELECT DISTINCT statutory_class, CAST(year(loss_date) AS INTEGER) AS loss_
 def valuation_extract_quarterly(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarterly row-level extract, written as the ``valuation_data_quarterly`` CSV folder."""
     extract = valuation.valuation_quarterly(payments(spark, tables_dir))
-    if out_dir:
-        write_valuation(extract, out_dir, "quarter")
+    write_valuation(extract, out_dir or work_dir(spark, "valuation"), "quarter")
     return extract
 
 
 def valuation_extract_monthly(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly row-level extract, written as the ``valuation_data_monthly`` CSV folder."""
     extract = valuation.valuation_monthly(payments(spark, tables_dir))
-    if out_dir:
-        write_valuation(extract, out_dir, "month")
+    write_valuation(extract, out_dir or work_dir(spark, "valuation"), "month")
     return extract
 
 

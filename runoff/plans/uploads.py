@@ -75,7 +75,8 @@ def upload_to_cumulative_triangle(spark: SparkSession, tables_dir: str, out_path
     tri = triangles.payments_triangle(parsed, "year", BY, valuation="all")
     out = triangles.cumulative_triangle(tri, BY)
     path = write_table(out, out_path or work_dir(spark, "upload-triangle"), BY)
-    written = spark.read.parquet(path)
+    # The schema keeps Spark from reading class names in folder names as numbers.
+    written = spark.read.schema(out.schema).parquet(path)
     return written.select(*BY, "origin_idx", "origin", "dev", "is_past", "cumulative")
 
 

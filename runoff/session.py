@@ -42,6 +42,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     else:
         local = tempfile.mkdtemp(prefix="runoff-checkpoint-")
         log.warning("spark.checkpoint.dir is not set; using %s for this run only", local)

@@ -5,21 +5,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from runoff.functions import draws
-from runoff.functions.quantiles import exact_percentiles
+from runoff.functions.quantiles import exact_percentiles, order_statistics
 
 
 def _type7(values, p):
     return float(np.quantile(np.array(values, dtype=float), p, method="linear"))
 
 
-@pytest.mark.parametrize("small", [100_000, 5])
-def test_exact_percentiles_match_type7(spark, small):
+def test_exact_percentiles_match_type7(spark):
     rng = np.random.default_rng(3)
-    groups = {"a": list(rng.integers(-50, 50, 2000)), "b": [7.0], None: list(rng.normal(0, 1, 300)), "c": [1, 1, 1, 2]}
+    ties = [5.0] * 900 + list(rng.normal(0, 10, 1100))
+    groups = {"a": list(rng.integers(-50, 50, 2000)), "b": [7.0], None: list(rng.normal(0, 1, 300)), "c": [1, 1, 1, 2], "t": ties}
     rows = [(k, float(v)) for k, vs in groups.items() for v in vs] + [("a", None)]
     df = spark.createDataFrame(rows, "g string, v double")
-    # A small accuracy and threshold force the bracketed path on the larger groups.
-    out = exact_percentiles(df, "g", "v", {"q15": 0.15, "med": 0.5, "q85": 0.85}, accuracy=200, small=small).collect()
+    out = exact_percentiles(df, "g", "v", {"q15": 0.15, "med": 0.5, "q85": 0.85}, accuracy=200).collect()
     got = {r.g: r for r in out}
     for k, vs in groups.items():
         assert got[k].n == len(vs)
@@ -28,6 +27,21 @@ def test_exact_percentiles_match_type7(spark, small):
         assert got[k].q85 == pytest.approx(_type7(vs, 0.85))
 
 
+def test_exact_percentiles_of_a_large_group(spark):
+    df = spark.range(300_000).select(F.lit("x").alias("g"), F.pmod(F.xxhash64("id"), F.lit(1_000_003)).alias("v"))
+    row = exact_percentiles(df, "g", "v", {"med": 0.5, "p75": 0.75}).first()
+    values = [r.v for r in df.collect()]
+    assert (row.med, row.p75) == (_type7(values, 0.5), _type7(values, 0.75))
+
+
+@pytest.mark.parametrize("edges", [[10.0, 20.0], [80.0, 90.0]])
+def test_a_missed_bracket_is_an_error(spark, edges):
+    values = spark.range(101).select(F.lit("x").alias("g"), F.col("id").cast("double").alias("_v"))
+    stats = spark.createDataFrame([("x", 101, edges)], "g string, n long, _edges array<double>")
+    with pytest.raises(Exception, match="missed its order statistic"):
+        order_statistics(values, stats, ["g"], {"med": 0.5}).collect()
+
+
 def test_uniforms_are_keyed_and_uniform():
     keys = np.arange(200_000, dtype=np.int64) * 7919
     u = draws.uniforms(keys, 3)
