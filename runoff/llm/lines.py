@@ -30,7 +30,7 @@ from runoff.llm.urls import bloom
 
 SIMILARITY = 0.8
 #: Words share this many counters of their frequency, which only their order depends on.
-COUNTERS = 1 << 22
+COUNTERS = 1 << 20
 #: Lines that are compared in one task because of one word; more are dealt over a grid.
 GROUP = 4096
 CACHED_WORDS = 1 << 19
@@ -60,11 +60,11 @@ def word_counts(docs: DataFrame) -> np.ndarray:
                 counter, n = np.unique(own.astype(np.int64), return_counts=True)
                 counts[counter] += n
         used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_pydict({"counter": used, "n": counts[used]})
+        yield pa.RecordBatch.from_pydict({"counter": used.astype(np.int32), "n": counts[used]})
 
-    totals = docs.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(COUNTERS, np.int64)
-    out[totals["counter"].to_numpy(np.int64)] = totals["n"].to_numpy(np.int64)
+    totals = docs.select("text").mapInArrow(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    out = np.zeros(COUNTERS, np.int32)
+    out[totals["counter"].to_numpy(np.int64)] = np.minimum(totals["n"].to_numpy(np.int64), np.iinfo(np.int32).max)
     return out
 
 
