@@ -16,55 +16,47 @@ failed candidate are compared with all the others.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runoff.llm.tables import Shared, documents, record_batches, saved
 from runoff.llm.urls import bloom
+from runoff.llm.words import line_words
 
 SIMILARITY = 0.8
 #: Words share this many counters of their frequency, which only their order depends on.
 COUNTERS = 1 << 20
 #: Lines that are compared in one task because of one word; more are dealt over a grid.
 GROUP = 4096
-CACHED_WORDS = 1 << 19
 #: Most keys that the filters are sized for which pick the texts and lines to verify; fuller ones only pick more.
 FILTER_KEYS = 1 << 22
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, each computed once."""
-
-    def __missing__(self, word: str) -> int:
-        self[word] = out = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
-        return out
+def text_parts(batch: pa.RecordBatch, rows: int = 256) -> Iterator[tuple[int, list[str]]]:
+    """The texts of a batch, a few at a time, each time with the number of the first row."""
+    for i in range(0, len(batch), rows):
+        yield i, [t or "" for t in batch["text"].slice(i, rows).to_pylist()]
 
 
 def word_counts(docs: DataFrame) -> np.ndarray:
     """Occurrences of all words of the corpus in COUNTERS shared counters."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, counts = WordHashes(), np.zeros(COUNTERS, np.int64)
+        counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            for i in range(0, len(batch), 1024):
-                if len(hashes) > CACHED_WORDS:
-                    hashes.clear()
-                words = chain.from_iterable(t.lower().split() for t in batch["text"].slice(i, 1024).to_pylist() if t)
-                own = np.fromiter(map(hashes.__getitem__, words), np.uint64) % np.uint64(COUNTERS)
-                counter, n = np.unique(own.astype(np.int64), return_counts=True)
-                counts[counter] += n
+            for _, texts in text_parts(batch):
+                hashes, _ = line_words(texts)
+                counts += np.bincount((hashes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_pydict({"counter": used.astype(np.int32), "n": counts[used]})
 
-    totals = docs.select("text").mapInArrow(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    totals = docs.select("text").mapInArrow(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(COUNTERS, np.int32)
-    out[totals["counter"].to_numpy(np.int64)] = np.minimum(totals["n"].to_numpy(np.int64), np.iinfo(np.int32).max)
+    out[totals["counter"].to_numpy()] = np.minimum(totals["n"].to_numpy(), np.iinfo(np.int32).max)
     return out
 
 
@@ -74,11 +66,9 @@ class LineSets:
     A code holds the word's frequency above 40 bits of its hash.
     """
 
-    def __init__(self, lines: list[list[str]], hashes: WordHashes, frequency: np.ndarray) -> None:
-        lengths = np.fromiter(map(len, lines), np.int64, len(lines))
-        own = np.fromiter(map(hashes.__getitem__, chain.from_iterable(lines)), np.uint64, lengths.sum())
-        often = np.minimum(frequency[(own % np.uint64(COUNTERS)).astype(np.int64)], (1 << 23) - 1).astype(np.uint64)
-        code, line = often << np.uint64(40) | own >> np.uint64(24), np.repeat(np.arange(len(lines)), lengths)
+    def __init__(self, hashes: np.ndarray, line: np.ndarray, frequency: np.ndarray) -> None:
+        often = np.minimum(frequency[(hashes % np.uint64(COUNTERS)).astype(np.int64)], (1 << 23) - 1).astype(np.uint64)
+        code = often << np.uint64(40) | hashes >> np.uint64(24)
         order = np.lexsort((code, line))
         code, line = code[order], line[order]
         new = np.r_[True, (code[1:] != code[:-1]) | (line[1:] != line[:-1])][: len(code)]
@@ -94,20 +84,16 @@ class LineSets:
             self.high = np.bitwise_xor.reduceat(np.where(high, bit, np.uint64(0)), self.starts).view(np.int64)
 
 
-def line_sets(batch: pa.RecordBatch, hashes: WordHashes, frequency: np.ndarray) -> Iterator[tuple[LineSets, np.ndarray, np.ndarray]]:
+def line_sets(batch: pa.RecordBatch, frequency: np.ndarray) -> Iterator[tuple[LineSets, np.ndarray, np.ndarray]]:
     """Sets of all lines with words, with the row and line number of each, a few documents at a time."""
-    for i in range(0, len(batch), 256):
-        if len(hashes) > CACHED_WORDS:
-            hashes.clear()
-        lines, row, number = [], [], []
-        for r, text in enumerate(batch["text"].slice(i, 256).to_pylist(), i):
-            for n, line in enumerate((text or "").lower().split("\n")):
-                if words := line.split():
-                    lines.append(words)
-                    row.append(r)
-                    number.append(n)
-        if lines:
-            yield LineSets(lines, hashes, frequency), np.array(row), np.array(number)
+    for i, texts in text_parts(batch):
+        hashes, line = line_words(texts)
+        if len(hashes):
+            sets = LineSets(hashes, line, frequency)
+            lines = np.array([t.count("\n") + 1 for t in texts])
+            own = sets.line[sets.starts]
+            row = np.repeat(np.arange(len(texts)), lines)[own]
+            yield sets, row + i, own - (np.cumsum(lines) - lines)[row]
 
 
 IDENTITY = ["set_hash", "size", "low", "high"]
@@ -117,10 +103,9 @@ def line_classes(docs: DataFrame, frequency: Shared, similarity: float) -> DataF
     """One row per distinct word set: IDENTITY, its ``first`` line and its ``prefix`` of rarest words."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             doc_id, text_hash = (np.array(batch[c].to_pylist(), object) for c in ("doc_id", "text_hash"))
-            for sets, row, number in line_sets(batch, hashes, frequency.value):
+            for sets, row, number in line_sets(batch, frequency.value):
                 shared = np.ceil(similarity * sets.sizes - 1e-9).astype(np.int64)
                 rank = np.arange(len(sets.codes)) - np.repeat(sets.starts, sets.sizes)
                 in_prefix = rank < np.repeat(sets.sizes - shared + 1, sets.sizes)
@@ -147,10 +132,13 @@ def candidates(classes: DataFrame, similarity: float, open_lines: DataFrame | No
     everything = open_lines is not None
     rows = classes.join(open_lines.withColumn("wanted", F.lit(True)), "id", "left") if everything else classes.withColumn("wanted", F.lit(True))
     postings = rows.select("id", "doc_id", "line", "size", "low", "high", "wanted", F.posexplode("prefix").alias("place", "word"))
+    # A word that the corpus holds once is in no other line.
+    postings = postings.where(F.shiftright("word", 40) > 1)
     # A frequent word's lines are dealt into chunks, and every two chunks meet in one cell.
     chunks = F.ceil(F.shiftright("word", 40) / GROUP).cast("int")
-    own = F.pmod(F.xxhash64("id"), F.greatest(chunks, F.lit(1))).cast("int")
-    cells = F.transform(F.sequence(F.lit(0), F.greatest(chunks, F.lit(1)) - 1), lambda c: F.least(c, own) * 1_000_003 + F.greatest(c, own))
+    own = F.pmod(F.xxhash64("id"), chunks).cast("int")
+    cells = F.transform(F.sequence(F.lit(0), chunks - 1), lambda c: F.least(c, own) * 1_000_003 + F.greatest(c, own))
+    cells = F.when(chunks > 1, cells).otherwise(F.array(F.lit(0)))
     keyed = postings.withColumn("cell", F.explode(cells)).withColumn("key", F.xxhash64("word", "cell")).drop("word", "cell")
     least = similarity / (1 + similarity)
 
@@ -211,10 +199,9 @@ def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, frequency: S
     wanted = Shared(docs.sparkSession, bloom(named.select(F.col("set_hash").alias("a"), F.col("low").alias("b")), size, 0.01, 1))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             texts = batch["text_hash"].to_numpy()
-            for sets, _, _ in line_sets(batch.filter(pa.array(in_texts.value.has(texts, texts))), hashes, frequency.value):
+            for sets, _, _ in line_sets(batch.filter(pa.array(in_texts.value.has(texts, texts))), frequency.value):
                 keep = wanted.value.has(sets.set_hash, sets.low)
                 _, first = np.unique(sets.set_hash[keep], return_index=True)
                 own = np.flatnonzero(keep)[first]
