@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Sequence
 
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from runoff.llm.tables import Shared, documents, record_batches, saved
+from runoff.llm.words import word_hashes
 
 CAPACITY = 4096
 END_OF_TEXT = 1
@@ -35,6 +37,19 @@ GENERATIONS = 12
 #: Sequences less full than this are packed again with those of other blocks.
 FULL = 0.995
 CACHED_WORDS = 1 << 19
+#: Bytes of white space (0), ASCII letters and digits (1), ASCII marks (2), and all others (3).
+KINDS = np.array([0 if c in b" \t\n\r" else 1 if chr(c).isalnum() and c < 128 else 2 if 32 < c < 127 and c != 39 else 3 for c in range(256)], np.uint8)
+
+
+def token_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the parts of a text that white space bounds, or a change between letters or digits and marks.
+
+    Only ASCII characters bound parts, and apostrophes do not, as "'s" can be one token.
+    """
+    kind = KINDS[data]
+    before, after = np.r_[np.uint8(0), kind[:-1]], np.r_[kind[1:], np.uint8(0)]
+    starts = np.flatnonzero((kind > 0) & ((before == 0) | (before ^ kind == 3)))
+    return starts, np.flatnonzero((kind > 0) & ((after == 0) | (after ^ kind == 3))) + 1
 
 
 def tokenize(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFrame:
@@ -42,27 +57,34 @@ def tokenize(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> Data
 
     A text's token ids are followed by END_OF_TEXT; a NULL text is empty.  Only documents of
     more than ``capacity`` ids are cut.  ``vocabulary`` is the content of a tokenizer file
-    whose tokens never span white space; each distinct word is tokenized once per worker.
+    whose tokens never span the places where ``token_bounds`` cuts; what lies between them
+    is tokenized once per task and then known by its 64-bit hash.
     """
     shared = Shared(docs.sparkSession, vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(shared.value)
-        known: dict[str, bytes] = {}
+        known: dict[int, bytes] = {}
         end = END_OF_TEXT.to_bytes(4, "little")
         for batch in batches:
-            for i in range(0, len(batch), 256):
-                part = batch.slice(i, 256)
-                texts = [(t or "").replace("\n", " ").split(" ") for t in part["text"].to_pylist()]
+            for i in range(0, len(batch), 1024):
+                part = batch.slice(i, 1024)
+                texts = [(t or "").encode() for t in part["text"].to_pylist()]
+                joined = b"\n".join(texts)
+                data = np.frombuffer(joined, np.uint8)
+                starts, ends = token_bounds(data)
+                words, first, which = np.unique(word_hashes(data[KINDS[data] > 0], ends - starts), return_index=True, return_inverse=True)
                 if len(known) > CACHED_WORDS:
                     known = {}
-                new = list(set().union(*texts).difference(known))
-                ids = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-                known.update(zip(new, (np.array(x.ids, "<u4").tobytes() for x in ids)))
+                new = [(word, joined[a:b].decode()) for word, a, b in zip(words.tolist(), starts[first].tolist(), ends[first].tolist()) if word not in known]
+                ids = tokenizer.encode_batch_fast([text for _, text in new], add_special_tokens=False)
+                known.update((word, array("I", x.ids).tobytes()) for (word, _), x in zip(new, ids))
+                tokens = [known[word] for word in words.tolist()]
+                bounds = np.searchsorted(starts, np.cumsum([0, *(len(t) + 1 for t in texts)])).tolist()
                 rows = []
-                for doc_id, words in zip(part["doc_id"].to_pylist(), texts):
-                    data = b"".join(map(known.__getitem__, words)) + end
+                for doc_id, a, b in zip(part["doc_id"].to_pylist(), bounds, bounds[1:]):
+                    data = b"".join(map(tokens.__getitem__, which[a:b].tolist())) + end
                     for piece, at in enumerate(range(0, len(data), 4 * capacity)):
                         own = data[at : at + 4 * capacity]
                         rows.append((doc_id, piece, at // 4, len(own) // 4, zlib.crc32(own)))
