@@ -42,7 +42,9 @@ def load_payments_csv(spark: SparkSession, tables_dir: str, out_path: str | None
     The table is written (replacing the previous upload), the audit counts are
     logged as a warning, and the written table is returned.
     """
-    conformed = src.conform(uploads(spark, tables_dir))
+    lines = uploads(spark, tables_dir)
+    src.require_known_files(lines)
+    conformed = src.conform(lines)
     written = src.write_conformed(conformed, out_path or work_dir(spark, "payments"))
     src.warn_audit(written)
     return written
@@ -50,7 +52,9 @@ def load_payments_csv(spark: SparkSession, tables_dir: str, out_path: str | None
 
 def load_payments_strict(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Conformed payments accepting only ``d/m/yyyy`` dates; other dates become NULL."""
-    conformed = src.conform(uploads(spark, tables_dir), strict_dates=True)
+    lines = uploads(spark, tables_dir)
+    src.require_known_files(lines)
+    conformed = src.conform(lines, strict_dates=True)
     return src.write_conformed(conformed, out_path or work_dir(spark, "payments-strict"))
 
 

@@ -18,8 +18,11 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+import re
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,17 +125,31 @@ def warn_audit(conformed: DataFrame) -> dict:
     return row
 
 
-def read_csv(spark: SparkSession, path: str | Sequence[str], strict_dates: bool = False) -> DataFrame:
-    """Headed CSV files in any column order, read as text and conformed.
+def files_by_header(spark: SparkSession, path: str | Sequence[str]) -> list[list[str]]:
+    """The CSV files under ``path``, those with the same first line together."""
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+    # Ids grow along a block, so the smallest one of a file's first block is its first line.
+    first = lines.where("start = 0").withColumn("place", F.monotonically_increasing_id()).groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    groups = first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("files").collect()
+    return [[unquote(file) for file in group["files"]] for group in groups]
+
+
+def read_csv(spark: SparkSession, path: str | Sequence[str], strict_dates: bool = False, multi_line: bool = False) -> DataFrame:
+    """Headed CSV files, each with its own column order, read as text and conformed.
 
     No schema is passed, so columns bind by header name; ids keep leading zeros.
     ``source_file`` is the file name; CSV line numbers are not known to Spark, so
-    ``line_no`` is NULL.
+    ``line_no`` is NULL.  Large files are read by several tasks, unless ``multi_line``
+    says that quoted values may hold line breaks.
     """
-    raw = spark.read.csv(path, header=True, escape='"', multiLine=True, inferSchema=False)
-    require_columns(raw.columns)
-    raw = raw.withColumn("source_file", F.col("_metadata.file_name"))
-    return conform(raw, strict_dates=strict_dates)
+    parts = []
+    for files in files_by_header(spark, path):
+        raw = spark.read.csv(files, header=True, escape='"', multiLine=multi_line, inferSchema=False)
+        require_columns(raw.columns)
+        parts.append(conform(raw.withColumn("source_file", F.col("_metadata.file_name")), strict_dates=strict_dates))
+    if not parts:
+        raise ValueError(f"{path}: no CSV file with a header found")
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_csv_strict(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
@@ -140,25 +157,49 @@ def read_csv_strict(spark: SparkSession, path: str | Sequence[str]) -> DataFrame
     return read_csv(spark, path, strict_dates=True)
 
 
+def file_type(spark: SparkSession, path: str) -> str:
+    """The extension of ``path``, or for a folder without one, the extension that all its files share."""
+    named = re.search(r"\.([a-z]+)/*$", path.lower())
+    if named:
+        return named[1]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    found = sorted(row[0] for row in files.select(F.regexp_extract(F.lower("path"), r"\.([a-z]+)$", 1)).distinct().collect())
+    if len(found) != 1:
+        raise ValueError(f"{path}: expected files of one type, found {found}")
+    return found[0]
+
+
 def read_payments(spark: SparkSession, path: str, strict_dates: bool = False) -> DataFrame:
-    """Pick the reader by extension: ``.csv``, ``.xlsx`` (file or folder) or ``.parquet``.
+    """Conformed payments of a ``.csv``, ``.xlsx`` or ``.parquet`` file, or of a folder of such files.
 
+    A Parquet table holds either the conformed columns or those of an upload.
     Legacy ``.xls`` and any other type are rejected with ``ValueError``.
     """
-    lower = path.lower().rstrip("/")
-    if lower.endswith(".csv"):
+    kind = file_type(spark, path)
+    if kind == "csv":
         return read_csv(spark, path, strict_dates)
-    if lower.endswith(".xlsx"):
+    if kind == "xlsx":
         from runoff.sources.workbooks import read_workbooks
 
         return read_workbooks(spark, path, strict_dates)
-    if lower.endswith(".parquet"):
-        return spark.read.parquet(path)
-    if lower.endswith(".xls"):
+    if kind == "parquet":
+        table = spark.read.option("recursiveFileLookup", "true").parquet(path)
+        if set(CONFORMED) <= set(table.columns):
+            return table.select(*CONFORMED)
+        require_columns(table.columns)
+        return conform(table.withColumns({c: F.col(c).cast("string") for c in REQUIRED}), strict_dates)
+    if kind == "xls":
         raise ValueError(f"{path}: legacy .xls workbooks are not supported; save the file as .xlsx")
     raise ValueError(f"{path}: unsupported file type; expected .csv, .xlsx or .parquet")
 
 
+def require_known_files(lines: DataFrame) -> None:
+    """Raise ``ValueError`` if lines come from a file that is no CSV, workbook or Parquet file."""
+    other = lines.where(~F.lower("source_file").rlike(r"\.(csv|xlsx|parquet)$")).select("source_file").first()
+    if other:
+        raise ValueError(f"{other[0]}: unsupported file type; expected .csv, .xlsx or .parquet")
+
+
 def write_conformed(df: DataFrame, path: str) -> DataFrame:
     """Write a new version of the conformed table under ``path`` and read it back.
 
@@ -172,9 +213,10 @@ def write_conformed(df: DataFrame, path: str) -> DataFrame:
 
 
 def read_current_upload(spark: SparkSession, path: str) -> DataFrame:
-    """The newest conformed upload written under ``path``."""
-    versions = spark.read.parquet(path).select("upload").distinct().collect()
-    if not versions:
+    """The newest complete upload written under ``path``, which may hold no rows."""
+    context = spark.sparkContext
+    finished = context._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/upload=*/_SUCCESS")
+    found = finished.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(finished)
+    if not found:
         raise ValueError(f"{path}: no conformed upload found")
-    newest = max(str(v[0]) for v in versions)
-    return spark.read.parquet(f"{path.rstrip('/')}/upload={newest}")
+    return spark.read.parquet(max(file.getPath().getParent().toString() for file in found))

@@ -79,8 +79,9 @@ def parse_workbook(content: bytes, name: str) -> pd.DataFrame:
         sheet = ElementTree.fromstring(zf.read(sheet_path))
 
     rows: dict[int, dict[int, tuple[str, str]]] = {}
+    r = 0
     for row in sheet.iter(f"{{{_NS['m']}}}row"):
-        r = int(row.get("r"))
+        r = int(row.get("r") or r + 1)
         cells = {}
         for pos, c in enumerate(row.findall("m:c", _NS)):
             ref = c.get("r")

@@ -1,6 +1,7 @@
 """Reading uploads: dirty dates and amounts, file checks and workbooks."""
 
 import io
+import re
 import zipfile
 from xml.sax.saxutils import escape
 
@@ -122,6 +123,44 @@ def test_csv_columns_bind_by_header(spark, tmp_path):
     assert r.loss_date.isoformat() == "2020-03-31"
 
 
+def test_each_csv_file_has_its_own_column_order(spark, tmp_path):
+    folder = tmp_path / "files of may"
+    folder.mkdir()
+    (folder / "a.csv").write_text("Claim_No,Loss_Date,Paid_Date,Gross_Paid,Statutory_Class\n01,31/03/2020,01/04/2020,100,Motor\n")
+    (folder / "b.csv").write_text("Statutory_Class,Gross_Paid,Claim_No,Loss_Date,Paid_Date\nFire,200,3,31/03/2020,01/04/2020\n")
+    rows = src.read_payments(spark, str(folder)).collect()
+    assert sorted((r.source_file, r.claim_no, float(r.gross_paid), r.statutory_class) for r in rows) == [
+        ("a.csv", "01", 100.0, "Motor"), ("b.csv", "3", 200.0, "Fire"),
+    ]
+
+
+def test_parquet_uploads_are_checked_and_conformed(spark, tmp_path):
+    upload = spark.sql("SELECT '01' Claim_No, DATE'2020-03-31' Loss_Date, '01/04/2020' Paid_Date, 12.5 Gross_Paid, ' Motor ' Statutory_Class")
+    upload.write.parquet(str(tmp_path / "good.parquet"))
+    row = src.read_payments(spark, str(tmp_path / "good.parquet")).first()
+    assert (row.claim_no, str(row.loss_date), str(row.paid_date), float(row.gross_paid), row.statutory_class) == ("01", "2020-03-31", "2020-04-01", 12.5, "Motor")
+    upload.drop("Gross_Paid").write.parquet(str(tmp_path / "bad.parquet"))
+    with pytest.raises(ValueError, match="Gross_Paid"):
+        src.read_payments(spark, str(tmp_path / "bad.parquet"))
+
+
+def test_current_upload_may_be_empty(spark, tmp_path):
+    full = src.conform(_uploads(spark))
+    with pytest.raises(ValueError, match="no conformed upload"):
+        src.read_current_upload(spark, str(tmp_path))
+    src.write_conformed(full, str(tmp_path))
+    assert src.read_current_upload(spark, str(tmp_path)).count() == full.count() > 0
+    src.write_conformed(full.limit(0), str(tmp_path))
+    assert src.read_current_upload(spark, str(tmp_path)).count() == 0
+
+
+def test_lines_of_other_files_are_rejected(spark):
+    lines = spark.createDataFrame([("a.csv",), ("b.XLSX",), (None,)], "source_file string")
+    src.require_known_files(lines)
+    with pytest.raises(ValueError, match="c.pdf"):
+        src.require_known_files(lines.union(spark.createDataFrame([("c.pdf",)], "source_file string")))
+
+
 @pytest.mark.parametrize("name", ["upload.txt", "upload.xls"])
 def test_other_file_types_are_rejected(spark, tmp_path, name):
     path = tmp_path / name
@@ -209,6 +248,18 @@ def test_workbook_amounts_are_plain_numbers_and_serial_dates(spark, tmp_path):
     assert got["1"].loss_date.isoformat() == "2020-03-31"
 
 
+def test_workbook_rows_without_numbers_count_by_position(spark, tmp_path):
+    book = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(_xlsx([["1", "31/03/2020", "01/04/2020", "5", "Motor"]]))) as old, zipfile.ZipFile(book, "w") as new:
+        for name in old.namelist():
+            new.writestr(name, re.sub(r'<row r="\d+"', "<row", old.read(name).decode()))
+    folder = tmp_path / "books"
+    folder.mkdir()
+    (folder / "a.xlsx").write_bytes(book.getvalue())
+    row = src.read_payments(spark, str(folder)).first()
+    assert (row.line_no, row.claim_no, float(row.gross_paid)) == (2, "1", 5.0)
+
+
 def test_workbook_missing_header_and_legacy_files(spark, tmp_path):
     folder = tmp_path / "books"
     folder.mkdir()
