@@ -8,9 +8,10 @@ rarest words, their prefixes, which is the key of the join.  Sizes and positions
 shared word, and a parity sketch of the sets, rule out most candidates; the rest is verified
 on the full sets.  Lines with equal sets are one class, so frequent lines cost no pairs.
 
-Of all candidates of a line the earliest is verified first.  That settles nearly all members
-of a large family of similar lines without listing its pairs; only lines left open by a
-failed candidate are compared with all the others.
+To remove lines, the earliest of all candidates of a line is verified first.  That settles
+nearly all members of a large family of similar lines without listing its pairs; only lines
+left open by a failed candidate are compared with all the others.  The links between lines
+need every pair, so for them all candidates are verified.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ SIMILARITY = 0.8
 COUNTERS = 1 << 20
 #: Lines that are compared in one task because of one word; more are dealt over a grid.
 GROUP = 4096
+#: Pairs that a task gathers before it passes them on.
+PAIRS = 1 << 18
 #: Most keys that the filters are sized for which pick the texts and lines to verify; fuller ones only pick more.
 FILTER_KEYS = 1 << 22
 
@@ -99,13 +102,18 @@ def line_sets(batch: pa.RecordBatch, frequency: np.ndarray) -> Iterator[tuple[Li
 IDENTITY = ["set_hash", "size", "low", "high"]
 
 
-def line_classes(docs: DataFrame, frequency: Shared, similarity: float) -> DataFrame:
-    """One row per distinct word set: IDENTITY, its ``first`` line and its ``prefix`` of rarest words."""
+def described_lines(docs: DataFrame, frequency: Shared, similarity: float) -> DataFrame:
+    """Every line with words: its place, IDENTITY and ``prefix`` of rarest words.
+
+    A text without words has one row, whose ``line`` is NULL.
+    """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc_id, text_hash = (np.array(batch[c].to_pylist(), object) for c in ("doc_id", "text_hash"))
+            wordless = np.ones(len(batch), bool)
             for sets, row, number in line_sets(batch, frequency.value):
+                wordless[row] = False
                 shared = np.ceil(similarity * sets.sizes - 1e-9).astype(np.int64)
                 rank = np.arange(len(sets.codes)) - np.repeat(sets.starts, sets.sizes)
                 in_prefix = rank < np.repeat(sets.sizes - shared + 1, sets.sizes)
@@ -115,22 +123,32 @@ def line_classes(docs: DataFrame, frequency: Shared, similarity: float) -> DataF
                     "doc_id": pa.array(doc_id[row], pa.int64()), "text_hash": pa.array(text_hash[row], pa.int64()), "line": number.astype(np.int32),
                     "prefix": pa.ListArray.from_arrays(ends.astype(np.int32), sets.codes[in_prefix].view(np.int64)),
                 })
+            places = {"doc_id": pa.array(doc_id[wordless], pa.int64()), "text_hash": pa.array(text_hash[wordless], pa.int64())}
+            yield pa.RecordBatch.from_pydict({f.name: places.get(f.name, pa.nulls(int(wordless.sum()), f.type)) for f in columns})
 
+    columns = pa.schema({
+        "set_hash": pa.int64(), "size": pa.int32(), "low": pa.int64(), "high": pa.int64(),
+        "doc_id": pa.int64(), "text_hash": pa.int64(), "line": pa.int32(), "prefix": pa.list_(pa.int64()),
+    })
     schema = "set_hash long, size int, low long, high long, doc_id long, text_hash long, line int, prefix array<long>"
-    rows = docs.mapInArrow(describe, schema)
+    return docs.mapInArrow(describe, schema)
+
+
+def line_classes(described: DataFrame) -> DataFrame:
+    """One row per distinct word set: ``id``, IDENTITY, its first line and that line's ``prefix``."""
     first = F.min(F.struct("doc_id", "text_hash", "line", "prefix")).alias("first")
-    return rows.groupBy(*IDENTITY).agg(first).select(*IDENTITY, "first.*")
+    classes = described.where("line is not null").groupBy(*IDENTITY).agg(first)
+    return classes.select(*IDENTITY, "first.*").withColumn("id", F.xxhash64(*IDENTITY))
 
 
-def candidates(classes: DataFrame, similarity: float, open_lines: DataFrame | None = None) -> DataFrame:
+def candidates(classes: DataFrame, similarity: float, everything: bool, open_lines: DataFrame | None = None) -> DataFrame:
     """Pairs ``later, earlier, more`` of classes that may match, by their ``id``.
 
-    Without ``open_lines`` each class comes with the earliest candidate that each of its
-    prefix words gives; ``more`` tells whether there were others.  With it, all earlier
-    candidates of the classes whose ``id`` it lists are returned.
+    With ``everything`` all earlier candidates of a class are returned.  Otherwise it comes
+    with the earliest one that each of its prefix words gives; ``more`` tells whether there
+    were others.  ``open_lines`` lists the ``id`` of the later classes, by default all.
     """
-    everything = open_lines is not None
-    rows = classes.join(open_lines.withColumn("wanted", F.lit(True)), "id", "left") if everything else classes.withColumn("wanted", F.lit(True))
+    rows = classes.withColumn("wanted", F.lit(True)) if open_lines is None else classes.join(open_lines.withColumn("wanted", F.lit(True)), "id", "left")
     postings = rows.select("id", "doc_id", "line", "size", "low", "high", "wanted", F.posexplode("prefix").alias("place", "word"))
     # A word that the corpus holds once is in no other line.
     postings = postings.where(F.shiftright("word", 40) > 1)
@@ -142,14 +160,14 @@ def candidates(classes: DataFrame, similarity: float, open_lines: DataFrame | No
     keyed = postings.withColumn("cell", F.explode(cells)).withColumn("key", F.xxhash64("word", "cell")).drop("word", "cell")
     least = similarity / (1 + similarity)
 
-    def match(rows: pd.DataFrame) -> pd.DataFrame:
+    def match(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         rows = rows.sort_values(["key", "size"], kind="stable")
         key, size, place, low, high, wanted = (rows[c].to_numpy() for c in ("key", "size", "place", "low", "high", "wanted"))
         low, high = low.view(np.uint64), high.view(np.uint64)  # bits of negative numbers are not counted as such
         ids, wanted = rows["id"].to_numpy(), wanted.astype(object) == 1
         order = np.empty(len(rows), np.int64)
         order[np.lexsort((ids, rows["line"], rows["doc_id"].fillna(np.iinfo(np.int64).min)))] = np.arange(len(rows))
-        at, shift, found = np.arange(len(rows)), 0, []
+        at, shift, found, held = np.arange(len(rows)), 0, [], 0
         while len(at):
             shift += 1
             at = at[at + shift < len(rows)]
@@ -163,6 +181,11 @@ def candidates(classes: DataFrame, similarity: float, open_lines: DataFrame | No
             later, earlier = np.where(late, a, b), np.where(late, b, a)
             keep = wanted[later] & (ids[later] != ids[earlier])
             found.append(np.stack([later[keep], earlier[keep]]))
+            held += int(keep.sum())
+            if everything and held > PAIRS:
+                later, earlier = np.concatenate(found, axis=1)
+                yield pd.DataFrame({"later": ids[later], "earlier": ids[earlier], "more": False})
+                found, held = [], 0
         later, earlier = np.concatenate([np.empty((2, 0), np.int64), *found], axis=1)
         more = np.zeros(len(later), bool)
         if not everything and len(later):
@@ -171,7 +194,7 @@ def candidates(classes: DataFrame, similarity: float, open_lines: DataFrame | No
             first = np.flatnonzero(np.r_[True, later[1:] != later[:-1]])
             more = np.diff(np.r_[first, len(later)]) > 1
             later, earlier = later[first], earlier[first]
-        return pd.DataFrame({"later": ids[later], "earlier": ids[earlier], "more": more})
+        yield pd.DataFrame({"later": ids[later], "earlier": ids[earlier], "more": more})
 
     def match_stream(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Whole keys at a time, from rows sorted by key."""
@@ -180,11 +203,11 @@ def candidates(classes: DataFrame, similarity: float, open_lines: DataFrame | No
             last = pdf["key"].iat[-1]
             whole = int(np.searchsorted(pdf["key"].to_numpy(), last))
             if whole or (rest and rest[-1]["key"].iat[-1] != last):
-                yield match(pd.concat([*rest, pdf.iloc[:whole]]))
+                yield from match(pd.concat([*rest, pdf.iloc[:whole]]))
                 rest = []
             rest.append(pdf.iloc[whole:])
         if rest:
-            yield match(pd.concat(rest))
+            yield from match(pd.concat(rest))
 
     found = keyed.repartition("key").sortWithinPartitions("key").mapInPandas(match_stream, "later long, earlier long, more boolean")
     return found.groupBy("later", "earlier").agg(F.max("more").alias("more"))
@@ -217,18 +240,22 @@ def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, frequency: S
     return both.select("later", "earlier", "more", (shared >= similarity * (F.size("x") + F.size("y") - shared) - 1e-9).alias("similar"))
 
 
+def with_text_hash(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_hash().alias("text_hash"), "text")
+
+
 def first_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id, text_hash, line`` of every line with words that matches no earlier line."""
-    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_hash().alias("text_hash"), "text")
+    keyed = with_text_hash(docs)
     frequency = Shared(docs.sparkSession, word_counts(keyed))
-    classes = saved(line_classes(keyed, frequency, similarity).withColumn("id", F.xxhash64(*IDENTITY)), "line-classes")
-    pairs = saved(candidates(classes, similarity), "line-candidates")
+    classes = saved(line_classes(described_lines(keyed, frequency, similarity)), "line-classes")
+    pairs = saved(candidates(classes, similarity, everything=False), "line-candidates")
     checked = saved(verified(pairs, classes, keyed, frequency, similarity), "line-matches")
     removed = checked.where("similar").select(F.col("later").alias("id"))
     still_open = checked.groupBy(F.col("later").alias("id")).agg(F.max("similar").alias("similar"), F.max("more").alias("more")).where("more and not similar")
     still_open = saved(still_open.select("id"), "open-lines")
     if not still_open.isEmpty():
-        others = saved(candidates(classes, similarity, still_open), "line-candidates")
+        others = saved(candidates(classes, similarity, True, still_open), "line-candidates")
         removed = removed.unionByName(verified(others, classes, keyed, frequency, similarity).where("similar").select(F.col("later").alias("id")))
     return classes.join(removed.distinct(), "id", "left_anti").select("doc_id", "text_hash", "line")
 
@@ -258,6 +285,33 @@ def deduplicate_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     return joined.where(F.col("_kept").isNotNull() | wordless).withColumn("text", text).select(docs.columns)
 
 
+def linked_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``doc_id, text_hash, kept, lines``: one row per document, with the links of all its lines.
+
+    ``lines`` has the number ``line`` of each line with words, its ``class_id``, which lines
+    of equal word sets share, and ``links``, the number of other classes that match it.
+    ``kept`` are the numbers of the lines that match no earlier line.  Both are empty for a
+    text without words.  Rows that repeat ``doc_id`` and text are one document.
+    """
+    keyed = with_text_hash(docs)
+    frequency = Shared(docs.sparkSession, word_counts(keyed))
+    described = saved(described_lines(keyed, frequency, similarity), "described-lines")
+    classes = saved(line_classes(described), "line-classes")
+    pairs = saved(candidates(classes, similarity, everything=True), "line-candidates")
+    matches = verified(pairs, classes, keyed, frequency, similarity).where("similar")
+    ends = F.explode(F.array(F.struct(F.col("later").alias("id"), F.lit(True).alias("repeats")), F.struct(F.col("earlier").alias("id"), F.lit(False).alias("repeats"))))
+    links = matches.select(ends.alias("end")).groupBy("end.id").agg(F.count("*").alias("links"), F.max("end.repeats").alias("repeats"))
+    first = F.struct("doc_id", "text_hash", "line")
+    known = classes.select("id", first.alias("first")).join(links, "id", "left")
+    own = described.select("doc_id", "text_hash", "line", F.when(F.col("line").isNotNull(), F.xxhash64(*IDENTITY)).alias("id"))
+    line = F.struct("line", F.col("id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
+    stays = ~F.coalesce("repeats", F.lit(False)) & first.eqNullSafe(F.col("first"))
+    return own.join(known, "id", "left").groupBy("doc_id", "text_hash").agg(
+        F.sort_array(F.collect_set(F.when(stays & F.col("line").isNotNull(), F.col("line")))).alias("kept"),
+        F.sort_array(F.collect_set(F.when(F.col("line").isNotNull(), line))).alias("lines"),
+    )
+
+
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``doc_id, text_hash, kept`` for ``documents``: the line numbers of each text that no earlier line repeats."""
-    return kept_lines(documents(spark, tables_dir))
+    """Every text of ``documents`` with the classes and links of its lines, and the numbers of those that no earlier line repeats."""
+    return linked_lines(documents(spark, tables_dir))

@@ -86,6 +86,22 @@ def test_lines_match_brute_force(spark):
     assert {(r.doc_id, r.line) for r in found.collect()} == expected
 
 
+def test_all_links_between_lines_are_found(spark):
+    words = [f"w{i}" for i in range(20)]
+    texts = [" ".join(words), " ".join(words[:-1]), " ".join(words[1:]), " ".join(words[::-1]) + "\nalone", " ", None]
+    chance = random.Random(10)
+    texts += ["\n".join(" ".join(chance.sample(words, chance.randrange(14, 20))) for _ in range(3)) for _ in range(20)]
+    sets = {(i, n): frozenset(own) for i, t in enumerate(texts) for n, x in enumerate((t or "").split("\n")) if (own := x.split())}
+    similar = lambda a, b: len(a & b) >= 0.8 * len(a | b)
+    rows = lines.linked_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(len(texts)))
+    found = {(r.doc_id, x.line): x for r in rows for x in r.lines}
+    assert {k: x.links for k, x in found.items()} == {k: sum(similar(own, x) for x in set(sets.values()) - {own}) for k, own in sets.items()}
+    assert len({x.class_id for x in found.values()}) == len(set(sets.values())) and found[0, 0].class_id == found[3, 0].class_id
+    first = {k for k, own in sets.items() if not any(similar(own, x) for at, x in sets.items() if at < k)}
+    assert {(r.doc_id, n) for r in rows for n in r.kept} == first
+
+
 def test_line_removal_on_odd_rows(docs):
     kept = lines.deduplicate_lines(docs)
     assert kept.columns == docs.columns
