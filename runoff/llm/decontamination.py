@@ -3,8 +3,9 @@
 The index is small and the corpus is the query side: every passage of every document is run
 against it.  Impacts are scaled so that an item's own text scores 1, which makes one
 threshold fit items of any length.  Block-max WAND (Ding and Suel, 2011) finds all items
-above the threshold; whether item and passage really share the question and the answer is
-then checked on word shingles.
+above the threshold; whether item and passage really share the question and the answer, or
+nearly the whole item, is then checked on word shingles.  One changed word breaks several
+shingles, so a short part may instead share its words with a stretch of its own length.
 
 Before that walk a passage must pass a test that NumPy makes for a whole document at once:
 an item's most common words give it at most half of the threshold, so its rarer ones, which
@@ -31,8 +32,10 @@ from runoff.sources.tables import read_table
 #: Least share of an item's own BM25 score that a passage must reach.
 THRESHOLD = 0.7
 SHINGLE_WORDS = 5
-#: Least share of shingles, of the question and of the answer each, that a passage must hold.
+#: Least share of shingles or words, of the question and of the answer each, or of shingles of the whole item, that a passage must hold.
 OVERLAP = 0.8
+#: Parts of fewer words can fall below OVERLAP by a single changed word, if only shingles count.
+SHORT_WORDS = 29
 BLOCK = 32
 #: Items that one index holds; a larger benchmark takes several passes over the corpus.
 INDEX_ITEMS = 50_000
@@ -54,6 +57,20 @@ def question_and_answer(text: str) -> tuple[list[str], list[str]]:
     return [w for p in parts[:-1] or parts for w in p], parts[-1] if len(parts) > 1 else []
 
 
+def shared_words(part: Sequence[str], words: Sequence[str]) -> float:
+    """Largest share of a part's words that a stretch of ``words`` as long as the part holds."""
+    missing, held, most = Counter(part), 0, 0
+    for i, word in enumerate(words):
+        if i >= len(part) and (old := words[i - len(part)]) in missing:
+            held -= missing[old] >= 0
+            missing[old] += 1
+        if word in missing:
+            missing[word] -= 1
+            held += missing[word] >= 0
+        most = max(most, held)
+    return most / len(part)
+
+
 @dataclass
 class Postings:
     """Items that hold a term, ascending, with impacts and the largest impact per BLOCK and in all."""
@@ -70,7 +87,7 @@ class Index:
     def __init__(self, items: Sequence[tuple[object, str]], threshold: float = THRESHOLD) -> None:
         self.ids, self.threshold = [i for i, _ in items], threshold
         parts = [question_and_answer(t) for _, t in items]
-        self.parts = [(shingles(q), shingles(a)) for q, a in parts]
+        self.parts = [tuple((p, shingles(p)) for p in (q, a)) for q, a in parts]
         counts = [Counter(q + a) for q, a in parts]
         self.longest = max((sum(c.values()) for c in counts), default=1)
         mean = sum(sum(c.values()) for c in counts) / max(1, len(counts))
@@ -160,12 +177,25 @@ class Index:
             hits = self.above_threshold(set(ids[start:end].tolist()))
             own = shingles_of_all_sizes(words[start:end]) if hits else set()
             for item, score in hits:
-                question, answer = (len(s & own) / len(s) if s else 1.0 for s in self.parts[item])
-                if min(question, answer) >= OVERLAP:
+                question, answer = (self.overlap(part, held, words[start:end], own) for part, held in self.parts[item])
+                if min(question, answer) >= OVERLAP or self.nearly_whole(item, own):
                     best[item] = max(best.get(item, (0.0, 0.0, 0.0)), (score, question, answer))
         return best
 
 
+    @staticmethod
+    def overlap(part: list[str], held: set[tuple[str, ...]], words: list[str], own: set[tuple[str, ...]]) -> float:
+        """The share of a question or an answer that a passage of these ``words`` and shingles holds."""
+        share = len(held & own) / len(held) if held else 1.0
+        return max(share, shared_words(part, words)) if share < OVERLAP and len(part) < SHORT_WORDS else share
+
+    def nearly_whole(self, item: int, own: set[tuple[str, ...]]) -> bool:
+        """Whether the item's text, question and answer in one, keeps OVERLAP of its shingles."""
+        (question, _), (answer, _) = self.parts[item]
+        whole = shingles(question + answer)
+        return len(whole & own) >= OVERLAP * len(whole)
+
+
 def _seek(cursor: list, item: int) -> None:
     """Move a cursor to its first item from ``item`` on."""
     items, at = cursor[2].items, cursor[1]

@@ -188,6 +188,24 @@ def test_leaks_are_found_and_dropped(spark, docs):
     assert decontamination.uncontaminated(both, benchmark).count() == docs.count()
 
 
+@pytest.mark.parametrize("old,new,found", [
+    ("planet Jupiter", "giant Jupiter", True),
+    ("largest of", "biggest of", True),
+    (" It is the planet Jupiter by far.", " Nobody in the room had an idea.", False),
+])
+def test_near_copies_of_short_items_are_found(old, new, found):
+    item = "Which planet is the largest of them all in our solar system? It is the planet Jupiter by far."
+    others = [(i, f"Other{i} question{i} about{i} it? It is the answer{i}.") for i in range(2, 9)]
+    index = decontamination.Index([(1, item), *others])
+    assert list(index.search("intro " * 50 + item.replace(old, new) + " and so on" * 20)) == [0] * found
+
+
+def test_near_copies_of_long_items_are_found():
+    question, answer = " ".join(f"q{i}" for i in range(31)), "a0 a1 a2 a3"
+    index = decontamination.Index([(1, f"{question}? {answer}.")])
+    assert list(index.search(f"intro {question} a0 a1 x a3 end")) == [0]
+
+
 def test_languages_on_held_out_text(spark):
     chance = random.Random(8)
     make = lambda parts: " ".join("".join(chance.choices(parts, k=chance.randrange(1, 4))) for _ in range(30))
