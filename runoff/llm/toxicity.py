@@ -34,8 +34,11 @@ WINDOW = 8
 #: Likelihood ratio from which a term counts as a mark of toxic documents.
 LEAST_RATIO = 16.0
 END = "$"
-WORDS = re.compile(r"[^\W\d_]+")
-TOKENS = re.compile(r"[^\W\d_]+|[\"“”„«»‹›]")
+LETTERS = re.compile(r"[^\W\d_]+")
+#: Words may hold digits and masking signs between letters.
+MASKED = r"[^\W\d_]+(?:[\d_*@$#!%&+|]+[^\W\d_]+)*"
+WORDS = re.compile(MASKED)
+TOKENS = re.compile(MASKED + "|[\"“”„«»‹›]")
 QUOTES = frozenset("\"“”„«»‹›")
 EXACT, EDITED = 1, 2
 
@@ -129,10 +132,27 @@ class Lexicon:
         return 0 if hit == EDITED and word in self.known else hit
 
 
+def lowered(text: str) -> str:
+    """The text in lower case, with another masking sign for END."""
+    return text.lower().replace(END, "*")
+
+
+def with_parts(word: str) -> list[str]:
+    """A word and, if digits or signs join several, each of them."""
+    return [word] if word.isalpha() else list(dict.fromkeys([word, *LETTERS.findall(word)]))
+
+
+def matches(word: str, lexicon: Lexicon) -> list[int]:
+    """The kinds of match of the words that digits or signs join, or else that of the whole as one misspelt word."""
+    if word.isalpha():
+        return [kind] if (kind := lexicon.match(word)) else []
+    return [kind for part in LETTERS.findall(word) if (kind := lexicon.match(part))] or [kind for kind in [lexicon.match(word)] if kind]
+
+
 def features(text: str | None, lexicon: Lexicon) -> list[float]:
     """Logarithms of the counts of abusive, misspelt and quoted terms in the whole text."""
-    lower = (text or "").lower()
-    hits = {w: kind for w in set(WORDS.findall(lower)) if (kind := lexicon.match(w))}
+    lower = lowered(text or "")
+    hits = {w: kinds for w in set(WORDS.findall(lower)) if (kinds := matches(w, lexicon))}
     counts = [0, 0, 0]
     if hits:
         tokens = TOKENS.findall(lower)
@@ -140,7 +160,8 @@ def features(text: str | None, lexicon: Lexicon) -> list[float]:
             if token in hits:
                 before, after = tokens[max(0, i - WINDOW) : i], tokens[i + 1 : i + 1 + WINDOW]
                 quoted = not QUOTES.isdisjoint(before) and not QUOTES.isdisjoint(after)
-                counts[2 if quoted else hits[token] - 1] += 1
+                for kind in hits[token]:
+                    counts[2 if quoted else kind - 1] += 1
     return [float(x) for x in np.log1p(counts)]
 
 
@@ -165,7 +186,7 @@ def learn_entries(labelled: DataFrame) -> list[str]:
         seen: tuple[Counter, Counter] = (Counter(), Counter())
         for batch in batches:
             for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-                words = {w + END for w in WORDS.findall(text.lower())}
+                words = {part + END for w in set(WORDS.findall(lowered(text))) for part in with_parts(w)}
                 seen[int(toxic)].update({w[:n] for w in words for n in STEMS if len(w) >= n} | {w for w in words if len(w) > 3})
         terms = list(seen[0].keys() | seen[1].keys())
         yield from record_batches(term=terms, clean=[seen[0][t] for t in terms], toxic=[seen[1][t] for t in terms])
@@ -183,9 +204,10 @@ def learn_entries(labelled: DataFrame) -> list[str]:
         for batch in batches:
             found = set()
             for text in batch["text"].to_pylist():
-                words = ["", *(w + END for w in WORDS.findall(text.lower())), ""]
-                for before, word, after in zip(words, words[1:], words[2:]):
-                    found.update((t, before, after) for t in {word, *(word[:n] for n in STEMS)} & likely)
+                words = ["", *(w + END for w in WORDS.findall(lowered(text))), ""]
+                for before, whole, after in zip(words, words[1:], words[2:]):
+                    for word in [part + END for part in with_parts(whole[:-1])]:
+                        found.update((t, before, after) for t in {word, *(word[:n] for n in STEMS)} & likely)
             term, before, after = map(list, zip(*found)) if found else ([], [], [])
             yield from record_batches(term=term, before=before, after=after)
 
@@ -234,7 +256,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Mode
     def ordinary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(entries)
         for batch in batches:
-            words = {w for t in batch["text"].to_pylist() for w in WORDS.findall(t.lower())}
+            words = {w for t in batch["text"].to_pylist() for x in set(WORDS.findall(lowered(t))) for w in with_parts(x)}
             yield from record_batches(word=[w for w in words if lexicon.match(w) == EDITED])
 
     known = labelled.where("toxic = 0").select("text").mapInArrow(ordinary, "word string").distinct()

@@ -225,6 +225,14 @@ def test_lexicon_matches_within_one_edit(word, kind):
     assert toxicity.Lexicon(["idiot$", "moron", "knowm$"], known=["known"]).match(word) == kind
 
 
+@pytest.mark.parametrize("text,hits", [
+    ("you idi0t", 1), ("a st*pid idea", 1), ("so stup$d", 1), ("idiot2idiot", 2), ("plain w0rds & a_b 4 $5", 0),
+])
+def test_masked_insults_are_misspellings(text, hits):
+    counts = np.expm1(toxicity.features(text, toxicity.Lexicon(["idiot$", "stupid$"])))
+    assert round(counts.sum()) == hits
+
+
 def test_toxicity_learns_terms_and_reads_quotes(spark):
     chance = random.Random(9)
     words = [f"{a}{b}" for a in ("lor", "mip", "sat", "dol") for b in ("em", "sum", "ra", "ti", "no")]
