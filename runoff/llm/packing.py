@@ -10,6 +10,7 @@ sequences is pooled over all blocks and packed again.
 
 from __future__ import annotations
 
+import json
 import os
 import random
 import zlib
@@ -57,9 +58,11 @@ def tokenize(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> Data
 
     A text's token ids are followed by END_OF_TEXT; a NULL text is empty.  Only documents of
     more than ``capacity`` ids are cut.  ``vocabulary`` is the content of a tokenizer file
-    whose tokens never span the places where ``token_bounds`` cuts; what lies between them
-    is tokenized once per task and then known by its 64-bit hash.
+    whose tokens, except added ones such as ``<|endoftext|>``, never span the places where
+    ``token_bounds`` cuts; what lies between them is tokenized once per task and then known
+    by its 64-bit hash.  Texts that hold an added token are tokenized whole.
     """
+    added = [token["content"].encode() for token in json.loads(vocabulary).get("added_tokens") or []]
     shared = Shared(docs.sparkSession, vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,8 +86,11 @@ def tokenize(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> Data
                 tokens = [known[word] for word in words.tolist()]
                 bounds = np.searchsorted(starts, np.cumsum([0, *(len(t) + 1 for t in texts)])).tolist()
                 rows = []
-                for doc_id, a, b in zip(part["doc_id"].to_pylist(), bounds, bounds[1:]):
-                    data = b"".join(map(tokens.__getitem__, which[a:b].tolist())) + end
+                for doc_id, text, a, b in zip(part["doc_id"].to_pylist(), texts, bounds, bounds[1:]):
+                    if any(token in text for token in added):
+                        data = array("I", tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes() + end
+                    else:
+                        data = b"".join(map(tokens.__getitem__, which[a:b].tolist())) + end
                     for piece, at in enumerate(range(0, len(data), 4 * capacity)):
                         own = data[at : at + 4 * capacity]
                         rows.append((doc_id, piece, at // 4, len(own) // 4, zlib.crc32(own)))

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -119,6 +120,14 @@ def test_packing_places_every_token_once(docs):
     assert max(fill.values()) <= packing.CAPACITY and len(fill) <= -(-sum(fill.values()) // packing.CAPACITY) + 1
 
 
+def test_added_tokens_in_texts_stay_whole(spark):
+    texts = ["a<|endoftext|>b", "a b", "<|startoftext|> a"]
+    ids = [[320, 49407, 321], [320, 321], [49406, 320]]
+    found = packing.tokenize(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), packing.read_vocabulary()).collect()
+    expected = {i: (len(x) + 1, zlib.crc32(np.array([*x, packing.END_OF_TEXT], np.uint32).tobytes())) for i, x in enumerate(ids)}
+    assert {r.doc_id: (r.length, r.ids_crc32) for r in found} == expected
+
+
 def test_islands_never_need_more_sequences_than_best_fit():
     chance = random.Random(5)
     lengths = [chance.randrange(900, 2600) for _ in range(150)]
