@@ -27,10 +27,10 @@ ORDER = 4
 #: model has at most 1 / MIN_SHARE of them however large the corpus is.
 MIN_SHARE = 5e-7
 UNKNOWN = "und"
-#: Documents on which the rejection limits are set, at most about this many.
-CALIBRATION_ROWS = 4000
 #: Share of a language's own documents whose cross-entropy lies within the limit.
 CALIBRATION_SHARE = 0.999
+#: One part in so many of a language's documents is the largest error of that share.
+CALIBRATION_ACCURACY = 100_000
 #: The score is the posterior of the best language after this many characters.
 SCORE_CHARS = 40
 CACHED_WORDS = 1 << 19
@@ -189,21 +189,24 @@ def cross_entropy(texts: DataFrame, model: Model, column: str = "text") -> DataF
     return texts.withColumn("bits", bits(column))
 
 
-def rejection_limits(docs: DataFrame, model: Model, rows: int = CALIBRATION_ROWS) -> dict[str, float]:
+def rejection_limits(measured: DataFrame, model: Model) -> dict[str, float]:
     """Per language the bits per character that CALIBRATION_SHARE of its own documents stay within.
 
-    Set on about ``rows`` documents, picked by a hash of ``doc_id``.
+    ``measured`` has the ``lang`` and ``bits`` of all documents that the limits are set on.
     """
-    known = docs.where("lang is not null and text is not null")
-    every = max(1, known.count() // rows)
-    some = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select("lang", "text")
     own = F.element_at("bits", F.array_position(F.array(*map(F.lit, model.langs)), F.col("lang")).cast("int"))
-    limits = cross_entropy(some, model).where("bits is not null").groupBy("lang").agg(F.percentile(own, CALIBRATION_SHARE))
+    known = measured.where("bits is not null").where(F.col("lang").isin(model.langs))
+    limits = known.groupBy("lang").agg(F.percentile_approx(own, CALIBRATION_SHARE, CALIBRATION_ACCURACY))
     return {lang: limit for lang, limit in limits.collect()}
 
 
 def identify(docs: DataFrame, model: Model | None, limits: dict[str, float] | None = None) -> DataFrame:
-    """``docs`` with ``lang_pred, score, accepted``.
+    """``docs`` with ``lang_pred, score, accepted``, see ``judge``."""
+    return judge(cross_entropy(docs, model) if model else docs, model, limits)
+
+
+def judge(measured: DataFrame, model: Model | None, limits: dict[str, float] | None = None) -> DataFrame:
+    """``measured`` with ``lang_pred, score, accepted`` instead of ``bits``.
 
     ``lang_pred`` is the language with the fewest bits per character (the first by name of
     several), ``und`` where the text is NULL or has no letter or no model exists.  ``score``
@@ -212,14 +215,13 @@ def identify(docs: DataFrame, model: Model | None, limits: dict[str, float] | No
     language's own documents do, as text of an unknown language or junk does.
     """
     if model is None:
-        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0), "accepted": F.lit(False)})
+        return measured.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0), "accepted": F.lit(False)})
     best = F.array_min("bits")
     langs = F.array(*map(F.lit, model.langs))
     others = F.aggregate("bits", F.lit(0.0), lambda total, b: total + F.pow(F.lit(2.0), (best - b) * SCORE_CHARS))
     limit = F.element_at(F.array(*[F.lit(float((limits or {}).get(x, np.inf))) for x in model.langs]), F.col("_at"))
     return (
-        cross_entropy(docs, model)
-        .withColumn("_at", F.array_position("bits", best).cast("int"))
+        measured.withColumn("_at", F.array_position("bits", best).cast("int"))
         .withColumns({
             "lang_pred": F.when(best.isNotNull(), F.element_at(langs, F.col("_at"))).otherwise(UNKNOWN),
             "score": F.coalesce(1 / others, F.lit(0.0)),
@@ -232,12 +234,17 @@ def identify(docs: DataFrame, model: Model | None, limits: dict[str, float] | No
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every row of ``documents``, learned from three quarters of them.
 
-    ``held_out`` marks the quarter that no model has seen.
+    ``held_out`` marks the quarter that no model has seen.  Every text is measured once, for
+    the rejection limits and the prediction.
     """
-    docs = documents(spark, tables_dir).select("doc_id", "text", "lang")
-    held_out = in_fold(F.col("doc_id"), 4, 2)
-    learned = docs.where(~held_out)
-    model = train(learned)
-    limits = rejection_limits(learned, model) if model else None
-    found = identify(docs.select("doc_id", "text", held_out.alias("held_out")), model, limits)
-    return found.select("doc_id", "held_out", "lang_pred", "score", "accepted")
+    return predicted_languages(documents(spark, tables_dir))
+
+
+def predicted_languages(docs: DataFrame) -> DataFrame:
+    """``doc_id, held_out, lang_pred, score, accepted`` for every row of ``docs``."""
+    docs = docs.select("doc_id", "text", "lang", in_fold(F.col("doc_id"), 4, 2).alias("held_out"))
+    model, limits = train(docs.where("not held_out")), None
+    if model:
+        docs = saved(cross_entropy(docs, model).drop("text"), "language-bits")
+        limits = rejection_limits(docs.where("not held_out"), model)
+    return judge(docs, model, limits).select("doc_id", "held_out", "lang_pred", "score", "accepted")

@@ -229,6 +229,15 @@ def test_languages_on_held_out_text(spark):
     assert {r.lang_pred for r in langid.identify(odd, langid.train(table.limit(0))).collect()} == {"und"}
 
 
+def test_rare_languages_get_their_own_rejection_limits(spark, tmp_path):
+    chance = random.Random(11)
+    make = lambda parts: " ".join("".join(chance.choices(parts, k=2)) for _ in range(6))
+    rows = [(i, make(["ka", "to", "mi"]), "aa") for i in range(17_000)] + [(i, make(["sch", "ung", "ein", "ver"]), "bb") for i in range(17_000, 17_030)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = langid.document_languages(spark, str(tmp_path)).where("doc_id >= 17000 and not held_out")
+    assert found.where("lang_pred = 'bb'").count() == found.where("accepted").count() == found.count()
+
+
 @pytest.mark.parametrize("word,kind", [("idiot", 1), ("idioot", 2), ("idot", 2), ("idixt", 2), ("xdiot", 0), ("idi", 0), ("moronic", 1), ("known", 0)])
 def test_lexicon_matches_within_one_edit(word, kind):
     assert toxicity.Lexicon(["idiot$", "moron", "knowm$"], known=["known"]).match(word) == kind
