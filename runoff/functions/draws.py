@@ -23,6 +23,8 @@ Over-dispersed Poisson noise with mean ``m`` and variance ``phi * m``:
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
+from itertools import chain, count
 
 import numpy as np
 import pandas as pd
@@ -37,7 +39,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _M1 = np.uint64(0xBF58476D1CE4E5B9)
 _M2 = np.uint64(0x94D049BB133111EB)
-_ATTEMPTS = 16
+# Counter of the uniforms that correct gamma variates of shapes below 1; attempts leave it out.
+_BOOST = 48
 
 # log(k!) for k = 0..9; Stirling's series is used from 10 on.
 _LOG_FACTORIAL = np.array([0.0, 0.0, np.log(2.0), np.log(6.0), np.log(24.0), np.log(120.0),
@@ -70,6 +73,11 @@ def _log_factorial(k: np.ndarray) -> np.ndarray:
     return out
 
 
+def _gamma_streams(stream: int) -> Iterator[int]:
+    """The first of the three counters of each attempt at a gamma variate."""
+    return (stream + first for first in chain(range(0, _BOOST, 3), count(_BOOST + 1, 3)))
+
+
 def gamma(keys: np.ndarray, shape: np.ndarray, stream: int = 0) -> np.ndarray:
     """Gamma variates with unit scale (Marsaglia and Tsang)."""
     shape = np.asarray(shape, dtype=np.float64)
@@ -78,20 +86,20 @@ def gamma(keys: np.ndarray, shape: np.ndarray, stream: int = 0) -> np.ndarray:
     d = a - 1.0 / 3.0
     c = 1.0 / np.sqrt(9.0 * d)
     out = d.copy()
-    done = np.zeros(shape.shape, dtype=bool)
-    for t in range(_ATTEMPTS):
-        z = _normals(keys, stream + 3 * t)
-        u = uniforms(keys, stream + 3 * t + 2)
+    done = ~(np.isfinite(d) & (d > 0))  # no variate exists
+    for first in _gamma_streams(stream):
+        if done.all():
+            break
+        z = _normals(keys, first)
+        u = uniforms(keys, first + 2)
         v = (1.0 + c * z) ** 3
         with np.errstate(invalid="ignore", divide="ignore"):
             ok = (v > 0) & (np.log(u) < 0.5 * z * z + d - d * v + d * np.log(np.where(v > 0, v, 1.0)))
         take = ok & ~done
         out[take] = (d * v)[take]
         done |= take
-        if done.all():
-            break
     if boost.any():
-        u = uniforms(keys, stream + 3 * _ATTEMPTS)
+        u = uniforms(keys, stream + _BOOST)
         with np.errstate(divide="ignore"):
             out = np.where(boost, out * u ** (1.0 / np.where(boost, shape, 1.0)), out)
     return out
@@ -125,8 +133,10 @@ def poisson(keys: np.ndarray, lam: np.ndarray, stream: int = 0) -> np.ndarray:
         inv_alpha = 1.1239 + 1.1328 / (b - 3.4)
         vr = 0.9277 - 3.6224 / (b - 2.0)
         res = np.round(lb)
-        done = np.zeros(lb.shape, dtype=bool)
-        for t in range(_ATTEMPTS):
+        done = ~np.isfinite(lb)  # no variate exists
+        for t in count():
+            if done.all():
+                break
             uu = uniforms(kb, stream + 1 + 2 * t) - 0.5
             vv = uniforms(kb, stream + 2 + 2 * t)
             us = 0.5 - np.abs(uu)
@@ -140,8 +150,6 @@ def poisson(keys: np.ndarray, lam: np.ndarray, stream: int = 0) -> np.ndarray:
             take = ok & ~done
             res[take] = k[take]
             done |= take
-            if done.all():
-                break
         out[large] = res
     return out
 

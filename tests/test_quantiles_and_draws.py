@@ -73,3 +73,12 @@ def test_udf_is_partition_independent(spark):
     a = sorted(r for r in df.select("k", draws.odp_draw("k", "m", "phi").alias("x")).collect())
     b = sorted(r for r in df.repartition(7).select("k", draws.odp_draw("k", "m", "phi").alias("x")).collect())
     assert a == b
+
+
+def test_draws_go_on_until_accepted(monkeypatch):
+    keys, normals, uniforms = np.arange(50), draws._normals, draws.uniforms
+    monkeypatch.setattr(draws, "_normals", lambda k, s: normals(k, s) if s > 60 else np.full(len(k), -1e6))
+    assert len(set(draws.gamma(keys, np.full(50, 5.0)))) == 50
+    monkeypatch.setattr(draws, "uniforms", lambda k, s: uniforms(k, s) if s > 60 else np.full(len(k), 0.999))
+    assert len(set(draws.poisson(keys, np.full(50, 1e6)))) > 40
+    assert np.isnan(draws.gamma(keys, np.full(50, np.nan))).all() and np.isnan(draws.poisson(keys, np.full(50, np.nan))).all()
