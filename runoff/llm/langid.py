@@ -23,9 +23,6 @@ from pyspark.sql import functions as F
 from runoff.llm.tables import Shared, documents, record_batches, saved
 
 ORDER = 4
-#: n-grams below this share of a language's characters are left out of its model, so a
-#: model has at most 1 / MIN_SHARE of them however large the corpus is.
-MIN_SHARE = 5e-7
 UNKNOWN = "und"
 #: Share of a language's own documents whose cross-entropy lies within the limit.
 CALIBRATION_SHARE = 0.999
@@ -114,48 +111,58 @@ def _lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: f
     return np.where((keys[i] == wanted)[:, None], values[i], missing)
 
 
-def _hash_text(texts: pd.Index, size: int) -> np.ndarray:
+def _hash_text(texts: pd.Series, size: int) -> np.ndarray:
     codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
     return _hash(codes, np.arange(1, len(texts) + 1) * size - 1, size)
 
 
-def fit(counts: pd.DataFrame, order: int = ORDER) -> Model:
-    """The models from n-gram counts ``lang, gram, n``."""
-    langs = sorted(counts["lang"].unique())
-    alphabet = len({c for g in counts["gram"] for c in g}) + 1
-    model = Model(langs, 1 / alphabet, [], [], [], [])
-    now = counts.rename(columns={"n": "c"})
+def _hashed_table(rows: DataFrame, size: int, langs: int, missing: float) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the texts of ``lang, text, v``, each of ``size`` characters, and ``v`` in one column per language."""
+
+    @F.pandas_udf("long")
+    def hashed(texts: pd.Series) -> pd.Series:
+        return pd.Series(_hash_text(texts, size).view(np.int64))
+
+    found = rows.select("lang", (hashed("text") if size else F.lit(0).cast("long")).alias("h"), "v").toArrow()
+    keys, at = np.unique(found["h"].to_numpy().view(np.uint64), return_inverse=True)
+    values = np.full((len(keys), langs), missing)
+    values[at, found["lang"].to_numpy()] = found["v"].to_numpy()
+    return keys, values
+
+
+def fit(counts: DataFrame, order: int = ORDER) -> Model | None:
+    """The models from all n-gram counts ``lang, gram, n``; None if there are none."""
+    langs = sorted(r[0] for r in counts.select("lang").distinct().collect())
+    if not langs:
+        return None
+    model = Model(langs, 1.0, [], [], [], [])
+    number = F.array_position(F.array(*map(F.lit, langs)), F.col("lang")).cast("int") - 1
+    now = counts.select(number.alias("lang"), "gram", F.col("n").alias("c"))
     for k in range(order, 0, -1):
-        ones, twos = (now["c"] == 1).groupby(now["lang"]).sum(), (now["c"] == 2).groupby(now["lang"]).sum()
-        discount = (ones / (ones + 2 * twos)).where((ones > 0) & (twos > 0), 0.5)
-        d = now["lang"].map(discount)
-        now = now.assign(context=now["gram"].str[:-1])
-        per = now.groupby(["lang", "context"])["c"]
-        total = per.transform("sum")
-        seen = (now["c"] - d) / total
-        table = now.assign(v=seen).pivot(index="gram", columns="lang", values="v").reindex(columns=langs).fillna(0.0)
-        left = (per.size() / per.sum()).rename("v").reset_index()
-        left["v"] *= left["lang"].map(discount)
-        weight = left.pivot(index="context", columns="lang", values="v").reindex(columns=langs).fillna(1.0)
-        for own, values, size, (keys, columns) in (
-            (table.index, table.to_numpy(), k, (model.grams, model.seen)),
-            (weight.index, weight.to_numpy(), k - 1, (model.contexts, model.backoff)),
-        ):
-            h = _hash_text(own, size) if size else np.zeros(len(own), np.uint64)
-            by = np.argsort(h)
-            keys.insert(0, h[by])
-            columns.insert(0, values[by])
-        # A lower order counts in how many different contexts an n-gram follows a character.
-        now = now.assign(gram=now["gram"].str[1:]).groupby(["lang", "gram"], as_index=False).size().rename(columns={"size": "c"})
+        rare = now.groupBy("lang").agg(F.count_if(F.col("c") == 1).alias("ones"), F.count_if(F.col("c") == 2).alias("twos")).orderBy("lang").collect()
+        discounts = [r["ones"] / (r["ones"] + 2 * r["twos"]) if r["ones"] and r["twos"] else 0.5 for r in rare]
+        d = F.element_at(F.array(*map(F.lit, discounts)), F.col("lang") + 1)
+        now = now.withColumn("context", F.substring("gram", 1, k - 1))
+        per = now.groupBy("lang", "context").agg(F.sum("c").alias("total"), F.count("*").alias("size"))
+        seen = now.join(per, ["lang", "context"]).select("lang", F.col("gram").alias("text"), ((F.col("c") - d) / F.col("total")).alias("v"))
+        left = per.select("lang", F.col("context").alias("text"), (d * F.col("size") / F.col("total")).alias("v"))
+        for rows, size, missing, keys, columns in ((seen, k, 0.0, model.grams, model.seen), (left, k - 1, 1.0, model.contexts, model.backoff)):
+            own, values = _hashed_table(rows, size, len(langs), missing)
+            keys.insert(0, own)
+            columns.insert(0, values)
+        if k > 1:
+            # A lower order counts in how many different contexts an n-gram follows a character.
+            now = saved(now.groupBy("lang", F.substring("gram", 2, k - 1).alias("gram")).agg(F.count("*").alias("c")), "character-ngrams")
+    model.floor = 1 / (len(model.grams[0]) + 1)
     return model
 
 
-def train(docs: DataFrame, order: int = ORDER, min_share: float = MIN_SHARE) -> Model | None:
-    """Models of every language in ``docs``; None if no row has both a text with letters and a language."""
-    counts = saved(count_ngrams(docs, order), "character-ngrams")
-    totals = counts.groupBy("lang").agg((F.sum("n") * min_share).alias("least"))
-    kept = counts.join(F.broadcast(totals), "lang").where("n >= least").select("lang", "gram", "n").toPandas()
-    return fit(kept, order) if len(kept) else None
+def train(docs: DataFrame, order: int = ORDER) -> Model | None:
+    """Models of every language in ``docs``; None if no row has both a text with letters and a language.
+
+    They hold every n-gram of the documents, so they grow with the corpus.
+    """
+    return fit(saved(count_ngrams(docs, order), "character-ngrams"), order)
 
 
 def cross_entropy(texts: DataFrame, model: Model, column: str = "text") -> DataFrame:

@@ -229,6 +229,12 @@ def test_languages_on_held_out_text(spark):
     assert {r.lang_pred for r in langid.identify(odd, langid.train(table.limit(0))).collect()} == {"und"}
 
 
+def test_models_of_large_corpora_keep_rare_ngrams(spark):
+    table = spark.createDataFrame([(1, "ka to " * 400_000 + "zyx", "aa")], "doc_id long, text string, lang string")
+    (known,), (unknown,) = langid.train(table).log2(["zyx", "xzy"])[0]
+    assert known > unknown + 5
+
+
 def test_rare_languages_get_their_own_rejection_limits(spark, tmp_path):
     chance = random.Random(11)
     make = lambda parts: " ".join("".join(chance.choices(parts, k=2)) for _ in range(6))
