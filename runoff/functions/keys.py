@@ -20,7 +20,8 @@ BROADCAST_ROWS = 10_000
 def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` with null-safe equality, keeping one copy of each key column.
 
-    Key columns come from the left side (from the right side for a right join).
+    Key columns come from the left side (from the right side for a right join, from
+    whichever side has the row for a full join).
     Non-key columns of both sides must have distinct names.
     """
     keys = list(keys)
@@ -29,8 +30,8 @@ def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     if not cond:
         raise ValueError("join_keys needs at least one key column")
     joined = lhs.join(rhs, cond, how)
-    side = "_r" if how == "right" else "_l"
-    key_cols = [F.col(f"{side}.`{k}`").alias(k) for k in keys]
+    sides = {"right": ["_r"], "full": ["_l", "_r"]}.get(how, ["_l"])
+    key_cols = [F.coalesce(*[F.col(f"{side}.`{k}`") for side in sides]).alias(k) for k in keys]
     rest_l = [F.col(f"_l.`{c}`") for c in left.columns if c not in keys]
     rest_r = [] if how in ("left_anti", "left_semi", "anti", "semi") else [
         F.col(f"_r.`{c}`") for c in right.columns if c not in keys

@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-GRAINS = ("year", "quarter", "month")
+PERIODS_PER_YEAR = {"year": 1, "quarter": 4, "month": 12}
+GRAINS = tuple(PERIODS_PER_YEAR)
 
 
 def _check(grain: str) -> None:

@@ -29,31 +29,36 @@ from pyspark.sql import functions as F
 from runoff.functions.keys import as_list, join_keys
 
 
-def development_factors(tri: DataFrame, by: str | Sequence[str] = "statutory_class") -> DataFrame:
+def development_factors(
+    tri: DataFrame, by: str | Sequence[str] = "statutory_class", pool: str | Sequence[str] | None = None
+) -> DataFrame:
     """Volume-weighted age-to-age factors and factors to ultimate.
 
-    ``tri`` is a calendar triangle (see :mod:`runoff.operators.triangles`).
-    Returns ``by, dev, factor, cdf`` with one row per development period of the grid.
+    ``tri`` is a calendar triangle (see :mod:`runoff.operators.triangles`).  With ``pool``, columns
+    of ``tri`` that group its segments, all triangles of a group share their factors,
+    even if they are valued at different periods.
+    Returns ``by`` (or ``pool``), ``dev, factor, cdf`` with one row per development period of the grid.
     """
     by = as_list(by)
+    group = as_list(pool or by)
     w = Window.partitionBy(*by, "origin_idx").orderBy("dev")
     inner = F.col("dev") < F.col("valuation_idx") - F.col("origin_idx")
     cells = tri.select(
-        *by,
+        *group,
         "dev",
         inner.alias("inner"),
         "cumulative",
         F.lead("cumulative").over(w).alias("next_cumulative"),
     )
-    sums = cells.groupBy(*by, "dev").agg(
+    sums = cells.groupBy(*group, "dev").agg(
         F.sum(F.when(F.col("inner"), F.col("next_cumulative"))).alias("num"),
         F.sum(F.when(F.col("inner"), F.col("cumulative"))).alias("den"),
     )
     factor = F.when(F.col("den").isNull() | (F.col("den") == 0), F.lit(1.0)).otherwise(
         F.col("num").cast("double") / F.col("den").cast("double")
     )
-    to_ultimate = Window.partitionBy(*by).orderBy(F.col("dev").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    return sums.select(*by, "dev", factor.alias("factor")).withColumn("cdf", F.product("factor").over(to_ultimate))
+    to_ultimate = Window.partitionBy(*group).orderBy(F.col("dev").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    return sums.select(*group, "dev", factor.alias("factor")).withColumn("cdf", F.product("factor").over(to_ultimate))
 
 
 def chain_ladder(tri: DataFrame, factors: DataFrame, by: str | Sequence[str] = "statutory_class") -> DataFrame:
@@ -150,3 +155,110 @@ def ladder_totals(ladder: DataFrame, by: str | Sequence[str] = "statutory_class"
     return ladder.groupBy(*by).agg(
         F.sum("latest").alias("latest"), F.sum("ultimate").alias("ultimate"), F.sum("ibnr").alias("ibnr")
     )
+
+
+def expected_payments(
+    tri: DataFrame, factors: DataFrame, ladder: DataFrame, by: str | Sequence[str] = "statutory_class"
+) -> DataFrame:
+    """The future half of the triangle: what the chain ladder expects to be paid in each cell.
+
+    Returns ``by, origin_idx, dev, cumulative, incremental``; an origin's increments add
+    up to its IBNR.
+    """
+    by = as_list(by)
+    step = factors.select(*by, (F.col("dev") + 1).alias("dev"), "factor")
+    future = join_keys(tri.where(~F.col("is_past")).select(*by, "origin_idx", "dev"), step, [*by, "dev"])
+    future = join_keys(future, ladder.select(*by, "origin_idx", "latest"), [*by, "origin_idx"])
+    along = Window.partitionBy(*by, "origin_idx").orderBy("dev")
+    grown = future.withColumn("cumulative", F.col("latest") * F.product("factor").over(along.rowsBetween(Window.unboundedPreceding, 0)))
+    before = F.coalesce(F.lag("cumulative").over(along), F.col("latest"))
+    return grown.select(*by, "origin_idx", "dev", "cumulative", (before * (F.col("factor") - 1)).alias("incremental"))
+
+
+def prediction_errors(
+    tri: DataFrame, factors: DataFrame, ladder: DataFrame, by: str | Sequence[str] = "statutory_class"
+) -> DataFrame:
+    """Standard errors of the reserves by Mack's formula (1993), without simulation.
+
+    With ``S[j]`` the sum of the ``C[i,j]`` that have a successor, ``v[j]`` their variance
+    around the factor and ``q[j] = v[j] / f[j]^2``, the squared error of an origin valued at
+    ``d`` is ``U^2 sum q[j] (1 / P[j] + 1 / S[j])`` over ``j >= d``.  As the projected amount
+    ``P[j]`` is ``U / cdf[j]``, two running sums over development periods serve all origins.
+    The total adds the covariance of origins, which share their factors.  A variance with
+    only one observation is taken from the two before it.
+
+    Returns ``by, origin_idx, ibnr, standard_error, total_error``.  Errors are NULL for
+    segments with one origin, with fewer than four development periods or with a cumulative
+    amount that is not positive.
+    """
+    by = as_list(by)
+    w = Window.partitionBy(*by, "origin_idx").orderBy("dev")
+    past = tri.where("is_past").select(*by, "origin_idx", "dev", F.col("cumulative").cast("double").alias("c"), F.lead("cumulative").over(w).cast("double").alias("following"))
+    fitted = join_keys(past.where(F.col("following").isNotNull()), factors, [*by, "dev"])
+    gap = F.col("following") - F.col("factor") * F.col("c")
+    sums = fitted.groupBy(*by, "dev").agg(
+        F.sum("c").alias("s"),
+        F.first("factor").alias("factor"),
+        F.first("cdf").alias("cdf"),
+        F.sum(F.when(F.col("c") > 0, gap * gap / F.col("c"))).alias("squares"),
+        F.count("c").alias("n"),
+    )
+    in_order = Window.partitionBy(*by).orderBy("dev")
+    own = F.when(F.col("n") > 1, F.col("squares") / (F.col("n") - 1))
+    v1, v2 = F.lag("own").over(in_order), F.lag("own", 2).over(in_order)
+    borrowed = F.when(v2 == 0, 0.0).otherwise(F.least(v1, v2, v1 * v1 / v2))
+    q = F.coalesce(F.col("own"), F.col("borrowed")) / (F.col("factor") * F.col("factor"))
+    onward = Window.partitionBy(*by).orderBy(F.desc("dev")).rowsBetween(Window.unboundedPreceding, 0)
+    errors = sums.withColumn("own", own).withColumn("borrowed", borrowed).withColumn("q", q)
+    running = errors.select(
+        *by,
+        F.col("dev").alias("last_dev"),
+        F.sum(F.col("q") * F.col("cdf")).over(onward).alias("process"),
+        F.sum(F.col("q") / F.col("s")).over(onward).alias("estimation"),
+    )
+    defined = past.groupBy(*by).agg(((F.countDistinct("origin_idx") > 1) & (F.max("dev") >= 3) & (F.min("c") > 0)).alias("defined"))
+    x = join_keys(join_keys(ladder, running, [*by, "last_dev"], "left"), defined, by)
+    later = Window.partitionBy(*by).orderBy(F.desc("origin_idx")).rowsBetween(Window.unboundedPreceding, -1)
+    u, process, estimation = F.col("ultimate"), F.coalesce("process", F.lit(0.0)), F.coalesce("estimation", F.lit(0.0))
+    x = x.withColumns({"square": u * process + u * u * estimation, "shared": 2 * u * estimation * F.coalesce(F.sum("ultimate").over(later), F.lit(0.0))})
+    total = F.sum(F.col("square") + F.col("shared")).over(Window.partitionBy(*by))
+    return x.select(
+        *by,
+        "origin_idx",
+        "ibnr",
+        F.when(F.col("defined"), F.sqrt("square")).alias("standard_error"),
+        F.when(F.col("defined"), F.sqrt(total)).alias("total_error"),
+    )
+
+
+def tail_factors(
+    factors: DataFrame,
+    by: str | Sequence[str] = "statutory_class",
+    periods: int = 100,
+    least_factor: float = 1.0001,
+    slowest_decay: float = -0.01,
+    largest_tail: float = 2.0,
+) -> DataFrame:
+    """Factor for payments after the last development period, from an exponential decay.
+
+    ``ln(factor - 1)`` is fitted by a straight line through the development periods whose
+    factor is above ``least_factor``, and the line is continued for ``periods`` more.  The
+    tail is 1 if fewer than three periods qualify, if the line falls more slowly than
+    ``slowest_decay`` or if the tail would exceed ``largest_tail``.
+    Returns ``by, fitted_devs, tail_factor``.
+    """
+    by = as_list(by)
+    last = Window.partitionBy(*by)
+    x = factors.withColumn("last_dev", F.max("dev").over(last))
+    excess = F.when((F.col("factor") > least_factor) & (F.col("dev") < F.col("last_dev")), F.log(F.col("factor") - 1))
+    x = x.withColumn("excess", excess).groupBy(*by).agg(
+        F.count("excess").cast("int").alias("fitted_devs"),
+        F.max("last_dev").alias("last_dev"),
+        F.regr_slope("excess", F.col("dev").cast("double")).alias("slope"),
+        F.regr_intercept("excess", F.col("dev").cast("double")).alias("intercept"),
+    )
+    later = F.sequence("last_dev", F.col("last_dev") + periods - 1)
+    tail = F.aggregate(later, F.lit(1.0), lambda product, dev: product * (1 + F.exp(F.col("intercept") + F.col("slope") * dev)))
+    x = x.withColumn("tail", tail)
+    usable = (F.col("fitted_devs") >= 3) & (F.col("slope") <= slowest_decay) & (F.col("tail") <= largest_tail)
+    return x.select(*by, "fitted_devs", F.when(usable, F.col("tail")).otherwise(1.0).alias("tail_factor"))

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from runoff.functions.keys import as_list, join_keys
@@ -83,6 +83,11 @@ def triangle_cells(
     )
 
 
+def along_origin(by: str | Sequence[str]) -> WindowSpec:
+    """An origin's cells up to the current one, for running totals."""
+    return Window.partitionBy(*as_list(by), "origin_idx").orderBy("dev").rowsBetween(Window.unboundedPreceding, 0)
+
+
 def with_valuation(cells: DataFrame, by: str | Sequence[str], valuation: str | int | Column = "all") -> DataFrame:
     """Attach ``valuation_idx`` to cells.
 
@@ -137,8 +142,7 @@ def calendar_triangle(cells: DataFrame, by: str | Sequence[str], grain: str = "y
     )
     filled = join_keys(grid, past.select(*by, "origin_idx", "dev", "incremental"), [*by, "origin_idx", "dev"], "left")
     is_past = F.col("origin_idx") + F.col("dev") <= F.col("valuation_idx")
-    w = Window.partitionBy(*by, "origin_idx").orderBy("dev").rowsBetween(Window.unboundedPreceding, 0)
-    running = F.sum(F.coalesce(F.col("incremental"), F.lit(0))).over(w)
+    running = F.sum(F.coalesce(F.col("incremental"), F.lit(0))).over(along_origin(by))
     return filled.select(
         *by,
         "origin_idx",

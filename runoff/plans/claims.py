@@ -301,14 +301,49 @@ def chain_ladder_as_at_year_ends(
     valuations come from one aggregation of the payments: each cell is repeated for
     the year ends on or after its paid year, and the valuation year joins the key.
     """
-    cells = triangles.triangle_cells(payments(spark, tables_dir), "year", BY)
+    _, ladder = _as_at_year_ends(payments(spark, tables_dir), first_year, last_year)
+    return cl.ladder_totals(ladder, ["valuation_year", *BY])
+
+
+def _as_at_year_ends(pay: DataFrame, first_year: int, last_year: int) -> tuple[DataFrame, DataFrame]:
+    """The yearly cells of all payments, and the chain ladder per valuation year, class and origin."""
+    cells = materialize(triangles.triangle_cells(pay, "year", BY))
     as_at = cells.withColumn("valuation_year", F.explode(F.sequence(F.lit(first_year), F.lit(last_year)))).where(
         F.col("origin_idx") + F.col("dev") <= F.col("valuation_year")
     )
     by = ["valuation_year", *BY]
     tri = triangles.calendar_triangle(triangles.with_valuation(as_at, by, F.col("valuation_year")), by, "year")
-    ladder = cl.chain_ladder(tri, cl.development_factors(tri, by), by)
-    return cl.ladder_totals(ladder, by)
+    factors = cl.development_factors(tri, by)
+    ladder = cl.chain_ladder(tri, factors, by)
+    return cells, join_keys(ladder, factors.select(*by, F.col("dev").alias("last_dev"), "factor"), [*by, "last_dev"])
+
+
+def reserve_development_by_origin(
+    spark: SparkSession, tables_dir: str, first_year: int = 2010, last_year: int = 2025
+) -> DataFrame:
+    """Chain-ladder reserve per class and loss year as it stood at each year end."""
+    _, ladder = _as_at_year_ends(payments(spark, tables_dir), first_year, last_year)
+    return ladder.select("valuation_year", *BY, "origin_idx", "latest", "ultimate", "ibnr")
+
+
+def actual_vs_expected_payments(
+    spark: SparkSession, tables_dir: str, first_year: int = 2010, last_year: int = 2024
+) -> DataFrame:
+    """What the chain ladder expected at each year end to be paid in the next year, against what was paid."""
+    cells, ladder = _as_at_year_ends(payments(spark, tables_dir), first_year, last_year)
+    paid = cells.groupBy((F.col("origin_idx") + F.col("dev") - 1).cast("int").alias("valuation_year"), *BY, "origin_idx").agg(F.sum("incremental").alias("actual"))
+    x = join_keys(ladder, paid, ["valuation_year", *BY, "origin_idx"], "left")
+    x = x.withColumns({"expected": F.col("latest") * (F.col("factor") - 1), "actual": F.coalesce("actual", F.lit(0)).cast("decimal(38,2)")})
+    return x.select("valuation_year", *BY, "origin_idx", "expected", "actual", (F.col("actual").cast("double") - F.col("expected")).alias("difference"))
+
+
+def expected_payments_by_calendar_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments that the chain ladder expects in each future calendar year, per class."""
+    tri = materialize(claims_triangle(spark, tables_dir, "year"))
+    factors = cl.development_factors(tri, BY)
+    future = cl.expected_payments(tri, factors, cl.chain_ladder(tri, factors, BY), BY)
+    year = (F.col("origin_idx") + F.col("dev")).cast("int").alias("calendar_year")
+    return future.groupBy(*BY, year).agg(F.sum("incremental").alias("expected_paid"))
 
 
 _LATEST_PAID_YEAR_SQL = (
@@ -352,6 +387,23 @@ FROM l LEFT JOIN f ON l.statutory_class IS NOT DISTINCT FROM f.statutory_class A
 """
 
 
+EXPECTED_PAYMENTS_BY_CALENDAR_YEAR_SQL = f"""
+WITH f AS ({DEVELOPMENT_FACTORS_SQL}), c AS ({CHAIN_LADDER_SQL}), v AS ({_LATEST_PAID_YEAR_SQL}),
+p AS (
+  SELECT c.statutory_class, c.origin_idx, f.dev, c.latest, f.factor,
+         c.latest * product(f.factor) OVER (PARTITION BY c.statutory_class, c.origin_idx ORDER BY f.dev
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS following
+  FROM c JOIN v ON true JOIN f ON c.statutory_class IS NOT DISTINCT FROM f.statutory_class AND f.dev >= v.v - c.origin_idx
+), g AS (
+  SELECT *, coalesce(lag(following) OVER (PARTITION BY statutory_class, origin_idx ORDER BY dev), latest) * (factor - 1) AS paid,
+         max(dev) OVER (PARTITION BY statutory_class) AS last_dev
+  FROM p
+)
+SELECT statutory_class, (origin_idx + dev + 1)::INTEGER AS calendar_year, sum(paid) AS expected_paid
+FROM g WHERE dev < last_dev GROUP BY ALL
+"""
+
+
 PEARSON_RESIDUALS_SQL = """
 WITH i AS (""" + INCREMENTAL_TRIANGLE_YEARLY_SQL + """),
 f AS (""" + DEVELOPMENT_FACTORS_SQL + """),

@@ -13,12 +13,13 @@ margins, written as dated reports.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runoff.operators import bootstrap as boot
-from runoff.operators import cohorts, diagnostics, margins, triangles
+from runoff.operators import cohorts, diagnostics, insights, margins, triangles
 from runoff.plans.claims import BY, claims_model, payments
 from runoff.plans.model import fit_and_keep
 from runoff.session import materialize, work_dir
@@ -162,3 +163,29 @@ def reserve_risk_margin_report(
     return risk_margin_report(
         cohort, BY, out_dir or work_dir(spark, "risk-margin-report"), run_date or _dt.date.today()
     )
+
+
+def bootstrap_results_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main reserving job's results per class as numbers and as text with two decimals.
+
+    Sections are the ``summary``, the 75th percentile of each loss year (``confidence``) and
+    both risk margins (``margin``).
+    """
+    cohort = cohorts.trim_cohort(cohorts.select_from(payments(spark, tables_dir), 2017), BY)
+    job = margin_job(cohort, BY)
+    named = {
+        "Latest": "latest",
+        "Mean Ultimate": "mean_ultimate",
+        "Mean IBNR": "mean_ibnr",
+        "SD IBNR": "sd_ibnr",
+        "Total IBNR 75%": "ibnr_75",
+        "Total IBNR 95%": "ibnr_95",
+    }
+    items = F.inline(F.array(*[F.struct(F.lit(name).alias("item"), F.col(c).alias("value")) for name, c in named.items()]))
+    sections = {
+        "summary": job["summary"].select(*BY, items),
+        "confidence": job["origin_quantiles"].select(*BY, F.col("origin_idx").cast("string").alias("item"), F.col("ibnr_75").alias("value")),
+        "margin": job["margins"].select(*BY, F.col("description").alias("item"), "value"),
+    }
+    page = reduce(DataFrame.unionByName, [rows.select(*BY, F.lit(name).alias("section"), "item", "value") for name, rows in sections.items()])
+    return insights.format_report(page.withColumn("value_text", F.col("value")), {"value_text": 2})

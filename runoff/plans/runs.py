@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runoff.functions.keys import join_keys
+from runoff.functions.periods import PERIODS_PER_YEAR
 from runoff.operators import chain_ladder as cl
 from runoff.operators import cohorts, margins, triangles
 from runoff.plans.claims import payments
 from runoff.plans.reserving import margin_job
-from runoff.session import work_dir
+from runoff.session import materialize, work_dir
 from runoff.sources.tables import RESERVE_RUNS, read_table
 
 RUN = ["run_id"]
@@ -69,8 +70,45 @@ def trimmed_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keep.unionByName(cohorts.trim_cohort(trim, RUN))
 
 
+def runs_cells(pay: DataFrame, r: DataFrame, grain: str) -> DataFrame:
+    """Triangle cells of every run in ``r`` with all payments of its class and loss years.
+
+    Payments are summed per class first, so they are never repeated for the runs that share them.
+    """
+    cells = triangles.triangle_cells(pay, grain, "statutory_class")
+    year = F.floor(F.col("origin_idx") / PERIODS_PER_YEAR[grain])
+    in_range = (year >= F.col("first_loss_year")) & (F.col("last_loss_year").isNull() | (year <= F.col("last_loss_year")))
+    return cells.join(r, "statutory_class").where(in_range).drop("statutory_class", "first_loss_year", "last_loss_year")
+
+
 def _triangle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return triangles.payments_triangle(trimmed_cohort(spark, tables_dir), "year", RUN_KEY, valuation="segment")
+    pay, r = payments(spark, tables_dir), runs(spark, tables_dir)
+    remove = F.col("outlier_option") == "remove"
+    settings = r.select(*RUN_KEY, "statutory_class", "first_loss_year", "last_loss_year", "outlier_option")
+    whole = runs_cells(pay, settings.where(~remove).drop("outlier_option"), "year")
+    trimmed = cohorts.trim_cohort(cohorts.select_runs_cohort(pay, r.where(remove)), RUN)
+    cells = triangles.triangle_cells(trimmed, "year", RUN)
+    both = whole.unionByName(join_keys(cells, settings.where(remove).select(*RUN_KEY), RUN))
+    return triangles.calendar_triangle(triangles.with_valuation(materialize(both), RUN_KEY, "segment"), RUN_KEY, "year")
+
+
+def runs_period_triangles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Quarterly and monthly triangles of every run's class and loss years, outliers included.
+
+    Writes each triangle as a wide CSV, one folder per run id and run date.
+    """
+    out_dir = (out_dir or work_dir(spark, "run-triangles")).rstrip("/")
+    key = [*RUN, "run_date"]
+    r = runs(spark, tables_dir).select(*key, "statutory_class", "first_loss_year", "last_loss_year")
+    parts = []
+    for grain, name in (("quarter", "quarterly"), ("month", "monthly")):
+        cells = triangles.with_valuation(materialize(runs_cells(payments(spark, tables_dir), r, grain)), key, "segment")
+        tri = materialize(triangles.calendar_triangle(cells, key, grain))
+        for value in ("incremental", "cumulative"):
+            wide = triangles.triangle_wide(tri, value, key).drop("origin_idx")
+            wide.write.partitionBy(*key).csv(f"{out_dir}/{value}_triangle_{name}", header=True, nullValue="NA")
+        parts.append(tri.select(*RUN, F.lit(name).alias("grain"), "origin_idx", "origin", "dev", "is_past", "incremental", "cumulative"))
+    return parts[0].unionByName(parts[1])
 
 
 def runs_cumulative_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:

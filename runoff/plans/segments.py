@@ -84,6 +84,42 @@ def segment_risk_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return margins.risk_margins(margins.reserve_summary(samples, BY), margins.origin_quantiles(samples, BY), BY)
 
 
+def market_factor_reserves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reserve of every segment on its own factors and on those of its class over all insurers.
+
+    The class is the text after the segment's first slash; segments without one share the
+    class NULL.
+    """
+    slash = F.instr("segment", "/")
+    class_name = F.when(slash > 0, F.expr("substring(segment, instr(segment, '/') + 1)"))
+    tri = materialize(segment_triangle(spark, tables_dir).withColumn("class_name", class_name))
+    own = cl.chain_ladder(tri, cl.development_factors(tri, BY), BY).withColumn("class_name", class_name)
+    market = cl.development_factors(tri, BY, pool="class_name").select("class_name", F.col("dev").alias("last_dev"), F.col("cdf").alias("market_cdf"))
+    x = join_keys(own, market, ["class_name", "last_dev"])
+    return x.groupBy(*BY, "class_name").agg(
+        F.sum("latest").alias("latest"),
+        F.sum("ibnr").alias("ibnr_own"),
+        F.sum(F.col("latest") * (F.col("market_cdf") - 1)).alias("ibnr_market"),
+    )
+
+
+def segment_prediction_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mack's standard errors of every segment's reserve, per origin year and in total."""
+    tri = materialize(segment_triangle(spark, tables_dir))
+    factors = cl.development_factors(tri, BY)
+    errors = cl.prediction_errors(tri, factors, cl.chain_ladder(tri, factors, BY), BY)
+    return errors.withColumnRenamed("origin_idx", "origin_year")
+
+
+def segment_tail_reserves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reserve of every segment including payments after its last observed development year."""
+    tri = materialize(segment_triangle(spark, tables_dir))
+    factors = cl.development_factors(tri, BY)
+    totals = join_keys(cl.ladder_totals(cl.chain_ladder(tri, factors, BY), BY), cl.tail_factors(factors, BY), BY)
+    with_tail = F.col("ultimate") * F.col("tail_factor") - F.col("latest")
+    return totals.select(*BY, "fitted_devs", "tail_factor", "latest", "ibnr", with_tail.alias("ibnr_with_tail"))
+
+
 SEGMENT_CUMULATIVE_TRIANGLES_SQL = """
 WITH c AS (
   SELECT segment, origin_year AS o, dev AS d, sum(coalesce(incremental, 0)) AS inc
@@ -122,3 +158,47 @@ SELECT segment, dev, factor,
        product(factor) OVER (PARTITION BY segment ORDER BY dev DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cdf
 FROM f
 """
+
+_SEGMENT_LADDER_SQL = f"""
+t AS ({SEGMENT_CUMULATIVE_TRIANGLES_SQL}),
+f AS ({SEGMENT_DEVELOPMENT_FACTORS_SQL}),
+l AS (SELECT segment, origin_year, max(dev) AS d, arg_max(cumulative, dev)::DOUBLE AS latest FROM t WHERE is_past GROUP BY ALL),
+c AS (
+  SELECT l.*, f.cdf, latest * cdf AS ultimate, latest * cdf - latest AS ibnr
+  FROM l JOIN f ON l.segment IS NOT DISTINCT FROM f.segment AND l.d = f.dev
+)"""
+
+MARKET_FACTOR_RESERVES_SQL = f"""
+WITH {_SEGMENT_LADDER_SQL},
+k AS (SELECT DISTINCT segment, CASE WHEN contains(segment, '/') THEN substr(segment, strpos(segment, '/') + 1) END AS class_name FROM t),
+n AS (
+  SELECT k.class_name, a.dev, sum(b.cumulative)::DOUBLE AS num, sum(CASE WHEN b.dev IS NOT NULL THEN a.cumulative END)::DOUBLE AS den
+  FROM t a JOIN k ON a.segment IS NOT DISTINCT FROM k.segment
+  LEFT JOIN t b ON a.segment IS NOT DISTINCT FROM b.segment AND a.origin_year = b.origin_year AND b.dev = a.dev + 1 AND b.is_past
+  GROUP BY ALL
+), m AS (
+  SELECT class_name, dev, product(CASE WHEN den IS NULL OR den = 0 THEN 1.0 ELSE num / den END) OVER
+    (PARTITION BY class_name ORDER BY dev DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cdf
+  FROM n
+)
+SELECT c.segment, k.class_name, sum(c.latest) AS latest, sum(c.ibnr) AS ibnr_own, sum(c.latest * (m.cdf - 1)) AS ibnr_market
+FROM c JOIN k ON c.segment IS NOT DISTINCT FROM k.segment
+JOIN m ON k.class_name IS NOT DISTINCT FROM m.class_name AND c.d = m.dev
+GROUP BY ALL
+"""
+
+SEGMENT_TAIL_RESERVES_SQL = f"""
+WITH {_SEGMENT_LADDER_SQL},
+j AS (SELECT segment, max(dev) AS j FROM f GROUP BY segment),
+r AS (
+  SELECT f.segment, j.j, count(*) FILTER (ok)::INTEGER AS n,
+         regr_slope(ln(factor - 1), dev) FILTER (ok) AS b, regr_intercept(ln(factor - 1), dev) FILTER (ok) AS a
+  FROM (SELECT *, factor > 1.0001 AND dev < max(dev) OVER (PARTITION BY segment) AS ok FROM f) f
+  JOIN j ON f.segment IS NOT DISTINCT FROM j.segment GROUP BY ALL
+), g AS (
+  SELECT segment, n, b, product(1 + exp(a + b * k)) AS tail
+  FROM (SELECT *, unnest(range(j, j + 100)) AS k FROM r) GROUP BY ALL
+), u AS (SELECT segment, n, CASE WHEN n >= 3 AND b <= -0.01 AND tail <= 2 THEN tail ELSE 1 END AS tail FROM g)
+SELECT c.segment, u.n AS fitted_devs, u.tail AS tail_factor, sum(latest) AS latest, sum(ibnr) AS ibnr, sum(ultimate) * u.tail - sum(latest) AS ibnr_with_tail
+FROM c JOIN u ON c.segment IS NOT DISTINCT FROM u.segment GROUP BY c.segment, u.n, u.tail
+"""

@@ -2,7 +2,7 @@
 
 The jobs in :mod:`runoff.plans` read their inputs by name from a folder holding
 ``<name>.parquet`` files or directories: ``claim_payments``, ``payment_uploads``,
-``loss_triangles`` and ``reserve_runs``.
+``loss_triangles``, ``premium_register`` and ``reserve_runs``.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 CLAIM_PAYMENTS = "claim_payments"
 PAYMENT_UPLOADS = "payment_uploads"
 LOSS_TRIANGLES = "loss_triangles"
+PREMIUM_REGISTER = "premium_register"
 RESERVE_RUNS = "reserve_runs"
 
 

@@ -4,9 +4,9 @@ import duckdb
 import pytest
 from compare import assert_same
 
-from runoff.plans import claims, runs, segments
+from runoff.plans import claims, ledger, premiums, runs, segments
 
-TABLES = ("claim_payments", "payment_uploads", "loss_triangles", "reserve_runs")
+TABLES = ("claim_payments", "payment_uploads", "loss_triangles", "reserve_runs", "premium_register")
 
 CASES = [
     (claims.periods_yearly, claims.PERIODS_YEARLY_SQL),
@@ -16,6 +16,8 @@ CASES = [
     (claims.incremental_triangle_quarterly, claims.INCREMENTAL_TRIANGLE_QUARTERLY_SQL),
     (claims.cumulative_triangle_yearly, claims.CUMULATIVE_TRIANGLE_YEARLY_SQL),
     (claims.cumulative_triangle_quarterly, claims.CUMULATIVE_TRIANGLE_QUARTERLY_SQL),
+    (claims.incremental_triangle_monthly, claims.INCREMENTAL_TRIANGLE_MONTHLY_SQL),
+    (claims.cumulative_triangle_monthly, claims.CUMULATIVE_TRIANGLE_MONTHLY_SQL),
     (claims.incremental_triangle_observed, claims.INCREMENTAL_TRIANGLE_OBSERVED_SQL),
     (claims.cumulative_triangle_observed, claims.CUMULATIVE_TRIANGLE_OBSERVED_SQL),
     (claims.development_curves, claims.DEVELOPMENT_CURVES_SQL),
@@ -25,6 +27,7 @@ CASES = [
     (claims.dispersion, claims.DISPERSION_SQL),
     (claims.class_reserve_overview, claims.CLASS_RESERVE_OVERVIEW_SQL),
     (claims.chain_ladder_as_at_year_ends, claims.CHAIN_LADDER_AS_AT_YEAR_ENDS_SQL),
+    (claims.expected_payments_by_calendar_year, claims.EXPECTED_PAYMENTS_BY_CALENDAR_YEAR_SQL),
     (claims.portfolio_kpis, claims.PORTFOLIO_KPIS_SQL),
     (claims.payments_preview, claims.PAYMENTS_PREVIEW_SQL),
     (claims.claims_by_class, claims.CLAIMS_BY_CLASS_SQL),
@@ -43,6 +46,13 @@ CASES = [
     (runs.runs_chain_ladder, runs.RUNS_CHAIN_LADDER_SQL),
     (segments.segment_cumulative_triangles, segments.SEGMENT_CUMULATIVE_TRIANGLES_SQL),
     (segments.segment_development_factors, segments.SEGMENT_DEVELOPMENT_FACTORS_SQL),
+    (segments.market_factor_reserves, segments.MARKET_FACTOR_RESERVES_SQL),
+    (segments.segment_tail_reserves, segments.SEGMENT_TAIL_RESERVES_SQL),
+    (premiums.gross_earned_premium, premiums.GROSS_EARNED_PREMIUM_SQL),
+    (premiums.unearned_premium_reserve, premiums.UNEARNED_PREMIUM_RESERVE_SQL),
+    (premiums.loss_ratio_report, premiums.LOSS_RATIO_REPORT_SQL),
+    (premiums.exposure_based_reserves, premiums.EXPOSURE_BASED_RESERVES_SQL),
+    (ledger.cleaned_ledger_reserves, ledger.CLEANED_LEDGER_RESERVES_SQL),
 ]
 
 
