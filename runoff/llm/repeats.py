@@ -5,6 +5,10 @@ CORE bytes have the smallest hash.  Equal strings of LENGTH bytes hold the same
 all suffixes that can share a long repeat start with the same core, which is one subtree of
 the corpus's suffix array and the key it is distributed by.
 
+The context of an anchor is all strings of LENGTH bytes whose anchor it is.  Most repeats show in
+equal contexts, which are told by their hashes; text travels only for one suffix of each
+context that shares its core with a different one.
+
 Each subtree is sorted and its common-prefix intervals are found with a stack.  An interval
 is a repeat to the right of the anchor; how far its members agree to the left tells which of
 them extend it, and so the maximal repeats with all their occurrences.
@@ -17,16 +21,17 @@ more to its left.  Suffixes that agree on everything in reach are settled by cou
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runoff.llm.tables import Shared, documents, record_batches, saved
-from runoff.llm.urls import bloom
+from runoff.llm.urls import Bloom, bloom
 
 LENGTH = 400
 CORE = 64
@@ -37,10 +42,10 @@ SUBTREE = 1000
 FILTER_KEYS = 1 << 24
 
 
-def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the anchors of a text, and the hashes of their cores."""
+def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of the anchors of a text, the hashes of their cores, and where their contexts start and end."""
     if len(data) < LENGTH:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
+        return (np.empty(0, np.int64),) * 4
     mixed = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)) * np.uint64(0x9E3779B97F4A7C15)
     for width in (8, 16, 32):
         mixed ^= mixed >> np.uint64(32)
@@ -55,8 +60,9 @@ def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     ahead = np.minimum.accumulate(blocks, axis=1).ravel()
     behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
     least = np.minimum(behind[: len(order) - REACH], ahead[REACH : len(order)])
-    at = (least[np.r_[True, least[1:] != least[:-1]]] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    return at, mixed[at].view(np.int64)
+    first = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
+    at = (least[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    return at, mixed[at].view(np.int64), first, np.r_[first[1:], len(least)] - 1 + LENGTH
 
 
 def common(a: bytes, b: bytes) -> int:
@@ -116,53 +122,80 @@ def maximal_repeats(
                 yield back, depth, members[a : b + 1]
 
 
-def surroundings(docs: DataFrame) -> DataFrame:
-    """The suffixes at repeated anchors: ``id, text_hash, at, core, left, right``."""
+def picked(docs: DataFrame, keys: DataFrame, read: Callable[..., dict[str, list]], schema: str) -> DataFrame:
+    """What ``read`` returns for each text whose anchors may be among ``keys``, hashes of one column.
+
+    ``read`` takes the filter of the keys, a text and its hash.  Copies of a text in other tasks give the same rows again.
+    """
+    keys = keys.toDF("a").withColumn("b", F.col("a"))
+    wanted = Shared(docs.sparkSession, bloom(keys, min(FILTER_KEYS, max(1, keys.count())), 0.01, 1))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [anchors((t or "").encode()) for t in batch["text"].to_pylist()]
-            sizes = [len(at) for at, _ in found]
-            yield pa.RecordBatch.from_pydict({
-                "text_hash": np.repeat(batch["text_hash"].to_numpy(), sizes),
-                "at": np.concatenate([np.empty(0, np.int64), *(at for at, _ in found)]),
-                "core": np.concatenate([np.empty(0, np.int64), *(core for _, core in found)]),
-            })
+            for text_hash, text in dict(zip(batch["text_hash"].to_pylist(), batch["text"].to_pylist())).items():
+                yield from record_batches(**read(wanted.value, (text or "").encode(), text_hash))
+
+    return docs.mapInArrow(find, schema)
+
 
-    places = docs.mapInArrow(find, "text_hash long, at long, core long").withColumn("id", F.xxhash64("text_hash", "at"))
-    repeated = saved(places.groupBy("core").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a != b").select("core"), "repeated-anchors")
-    keys = repeated.select(F.col("core").alias("a"), F.col("core").alias("b"))
-    wanted = Shared(docs.sparkSession, bloom(keys, min(FILTER_KEYS, max(1, repeated.count())), 0.01, 1))
+def anchor_ids(text_hash: int, at: np.ndarray) -> np.ndarray:
+    """A hash for each place in the corpus."""
+    mixed = (at.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15) ^ np.uint64(text_hash % (1 << 64))
+    mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return (mixed ^ mixed >> np.uint64(29)).view(np.int64)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def surroundings(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The spans ``text_hash, start, end`` of repeated contexts, and the suffixes that need a closer look.
+
+    Suffixes are ``id, text_hash, at, core, left, right, settled``, one for each context whose
+    core has several; ``settled`` ones stand for a repeated context.
+    """
+
+    def cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen = set()
-            for text_hash, text in zip(batch["text_hash"].to_pylist(), batch["text"].to_pylist()):
-                data = (text or "").encode()
-                at, core = anchors(data)
-                keep = wanted.value.has(core, core)
-                if keep.any() and text_hash not in seen:
-                    seen.add(text_hash)
-                    at, core = at[keep].tolist(), core[keep].tolist()
-                    yield from record_batches(
-                        text_hash=[text_hash] * len(at), at=at, core=core,
-                        left=[data[max(0, i - REACH) : i][::-1] for i in at], right=[data[i : i + LENGTH] for i in at],
-                    )
-
-    rows = docs.mapInArrow(cut, "text_hash long, at long, core long, left binary, right binary").withColumn("id", F.xxhash64("text_hash", "at"))
-    # Copies of a text in other tasks give the same rows again.
-    return rows.groupBy("id").agg(*[F.first(c).alias(c) for c in ("text_hash", "at", "core", "left", "right")])
+            found = [(anchors((t or "").encode())[:2], h) for t, h in zip(batch["text"].to_pylist(), batch["text_hash"].to_pylist())]
+            none = np.empty(0, np.int64)
+            yield pa.RecordBatch.from_pydict({
+                "id": np.concatenate([none, *(anchor_ids(h, at) for (at, _), h in found)]), "core": np.concatenate([none, *(core for (_, core), _ in found)])
+            })
+
+    def places(wanted: Bloom, data: bytes, text_hash: int) -> dict[str, list]:
+        at, core, start, end = anchors(data)
+        keep = wanted.has(core, core)
+        at, core, start, end = (x[keep] for x in (at, core, start, end))
+        context = [xxhash.xxh3_64_intdigest(data[a:b], i - a) - (1 << 63) for i, a, b in zip(at.tolist(), start.tolist(), end.tolist())]
+        return {"text_hash": [text_hash] * len(at), "id": anchor_ids(text_hash, at), "core": core, "context": context, "start": start, "end": end}
+
+    def suffixes(wanted: Bloom, data: bytes, text_hash: int) -> dict[str, list]:
+        at, core, start, end = anchors(data)
+        ids = anchor_ids(text_hash, at)
+        keep = wanted.has(ids, ids)
+        at, core, ids = at[keep], core[keep], ids[keep]
+        sides = [(data[a:i][::-1], data[i:b]) for i, a, b in zip(at.tolist(), start[keep].tolist(), end[keep].tolist())]
+        return {"id": ids, "text_hash": [text_hash] * len(at), "at": at, "core": core, "left": [x for x, _ in sides], "right": [x for _, x in sides]}
+
+    several = (F.min("id") != F.max("id")).alias("several")
+    repeated = saved(docs.mapInArrow(cores, "id long, core long").groupBy("core").agg(several).where("several").select("core"), "repeated-anchors")
+    found = saved(picked(docs, repeated, places, "text_hash long, id long, core long, context long, start long, end long"), "anchor-contexts")
+    contexts = saved(found.groupBy("core", "context").agg(F.min("id").alias("id"), several), "contexts")
+    whole = found.join(contexts.where("several").select("core", "context"), ["core", "context"], "left_semi").select("text_hash", "start", "end")
+    mixed = contexts.groupBy("core").agg((F.count("*") > 1).alias("mixed")).where("mixed").select("core")
+    open_ones = saved(contexts.join(mixed, "core", "left_semi").select("id", F.col("several").alias("settled")), "open-contexts")
+    rows = picked(docs, open_ones.select("id"), suffixes, "id long, text_hash long, at long, core long, left binary, right binary")
+    one_each = rows.join(open_ones, "id").groupBy("id").agg(*[F.first(c).alias(c) for c in ("text_hash", "at", "core", "left", "right", "settled")])
+    return whole, one_each
 
 
 def spans(suffixes: DataFrame, subtree: int = SUBTREE) -> DataFrame:
     """``text_hash, start, end`` of all bytes in strings of LENGTH bytes that start at more than one place."""
 
-    def scan(suffixes: list[tuple[bytes, bytes]]) -> list[tuple[int, int]]:
+    def scan(suffixes: list[tuple[bytes, bytes]], settled: list[bool]) -> list[tuple[int, int]]:
         """Bytes before and after the anchor that repeats cover, for each suffix of one subtree.
 
         All repeats of a suffix hold its anchor, so together they cover one range.
         """
-        times = Counter(suffixes)
+        times = Counter(suffixes) + Counter(x for x, done in zip(suffixes, settled) if done)
         before, after = ([len(x[i]) if n > 1 and len(x[0]) + len(x[1]) >= LENGTH else 0 for x, n in times.items()] for i in (0, 1))
         left, right = zip(*times)
         for back, depth, members in maximal_repeats(left, right, settled=[n > 0 for n in after]):
@@ -184,9 +217,9 @@ def spans(suffixes: DataFrame, subtree: int = SUBTREE) -> DataFrame:
             yield from ranges(rest)
 
     def ranges(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        key, suffixes = rows["key"].to_numpy(), list(zip(rows["left"].to_pylist(), rows["right"].to_pylist()))
+        key, settled, suffixes = rows["key"].to_numpy(), rows["settled"].to_pylist(), list(zip(rows["left"].to_pylist(), rows["right"].to_pylist()))
         bounds = [*np.flatnonzero(np.r_[True, key[1:] != key[:-1]][: len(key)]).tolist(), len(key)]
-        covered = [x for a, b in zip(bounds, bounds[1:]) for x in (scan(suffixes[a:b]) if b - a > 1 else [(0, 0)])]
+        covered = [x for a, b in zip(bounds, bounds[1:]) for x in (scan(suffixes[a:b], settled[a:b]) if b - a > 1 else [(0, 0)])]
         before, after = np.array(covered, np.int64).reshape(-1, 2).T
         found, at = after > 0, rows["at"].to_numpy()
         yield pa.RecordBatch.from_pydict({"text_hash": rows["text_hash"].to_numpy()[found], "start": (at - before)[found], "end": (at + after)[found]})
@@ -196,7 +229,7 @@ def spans(suffixes: DataFrame, subtree: int = SUBTREE) -> DataFrame:
     out = []
     while True:
         large = saved(rows.groupBy("key").count().where(F.col("count") > subtree).select("key"), "large-subtrees")
-        small = rows.join(large, "key", "left_anti").select("key", "text_hash", "at", "left", "right")
+        small = rows.join(large, "key", "left_anti").select("key", "text_hash", "at", "left", "right", "settled")
         out.append(saved(small.repartition("key").sortWithinPartitions("key").mapInArrow(scan_stream, "text_hash long, start long, end long"), "repeat-spans"))
         if large.isEmpty():
             break
@@ -223,7 +256,8 @@ def removable(docs: DataFrame) -> DataFrame:
     keyed = docs.select("text", F.xxhash64("text").alias("text_hash"))
     copies = keyed.groupBy("text_hash").agg(F.count("*").alias("n"), F.max(F.octet_length("text")).alias("end"))
     whole = copies.where(f"n > 1 and end >= {LENGTH}").select("text_hash", F.lit(0).cast("long").alias("start"), F.col("end").cast("long"))
-    found = spans(saved(surroundings(keyed), "anchored-suffixes")).unionByName(whole)
+    contexts, suffixes = surroundings(keyed)
+    found = spans(saved(suffixes, "anchored-suffixes")).unionByName(contexts).unionByName(whole)
 
     @F.pandas_udf("array<struct<start long, end long>>")
     def joined(lists: pd.Series) -> pd.Series:
