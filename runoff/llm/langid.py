@@ -9,6 +9,8 @@ lie side by side in sorted arrays of n-gram hashes.
 from __future__ import annotations
 
 import re
+import sys
+import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -31,7 +33,17 @@ CALIBRATION_ACCURACY = 100_000
 #: The score is the posterior of the best language after this many characters.
 SCORE_CHARS = 40
 CACHED_WORDS = 1 << 19
-LETTERS = re.compile(r"[^\W\d_]+")
+
+
+def characters(*categories: str) -> str:
+    """All characters whose general category starts with one of ``categories``, as ranges of a regular expression."""
+    inside = [unicodedata.category(chr(c))[0] in categories for c in range(sys.maxunicode + 1)]
+    edges = np.flatnonzero(np.diff([False, *inside, False])).tolist()
+    return "".join(f"\\U{a:08x}-\\U{b - 1:08x}" for a, b in zip(edges[::2], edges[1::2]))
+
+
+#: A letter and the letters and vowel signs or other marks that follow it.
+LETTERS = re.compile(f"[{characters('L')}][{characters('L', 'M')}]*")
 
 
 def in_fold(key: Column, folds: int, fold: int) -> Column:

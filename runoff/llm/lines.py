@@ -152,12 +152,14 @@ def candidates(classes: DataFrame, similarity: float, everything: bool, open_lin
     postings = rows.select("id", "doc_id", "line", "size", "low", "high", "wanted", F.posexplode("prefix").alias("place", "word"))
     # A word that the corpus holds once is in no other line.
     postings = postings.where(F.shiftright("word", 40) > 1)
-    # A frequent word's lines are dealt into chunks, and every two chunks meet in one cell.
-    chunks = F.ceil(F.shiftright("word", 40) / GROUP).cast("int")
+    # The classes with one word in their prefix are dealt into chunks if they are many, and every two chunks meet in one cell.
+    held = postings.where(F.shiftright("word", 40) > GROUP).groupBy("word").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("chunks"))
+    postings = postings.join(saved(held.where("chunks > 1"), "frequent-words"), "word", "left")
+    chunks = F.coalesce("chunks", F.lit(1))
     own = F.pmod(F.xxhash64("id"), chunks).cast("int")
     cells = F.transform(F.sequence(F.lit(0), chunks - 1), lambda c: F.least(c, own) * 1_000_003 + F.greatest(c, own))
     cells = F.when(chunks > 1, cells).otherwise(F.array(F.lit(0)))
-    keyed = postings.withColumn("cell", F.explode(cells)).withColumn("key", F.xxhash64("word", "cell")).drop("word", "cell")
+    keyed = postings.withColumn("cell", F.explode(cells)).withColumn("key", F.xxhash64("word", "cell")).drop("word", "cell", "chunks")
     least = similarity / (1 + similarity)
 
     def match(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
@@ -278,11 +280,19 @@ def deduplicate_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     """
     kept = kept_lines(docs, similarity).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("kept").alias("_kept"))
     joined = docs.join(kept, F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (text_hash() == F.col("_hash")), "left")
-    lines = F.split("text", "\n", -1)
-    stays = F.filter(lines, lambda x, i: F.array_contains("_kept", i) | ~x.rlike(r"(?U)[^\s\x1c-\x1f]"))
+
+    @F.pandas_udf("string")
+    def stays(texts: pd.Series, kept: pd.Series) -> pd.Series:
+        out = []
+        for text, numbers in zip(texts, kept):
+            if numbers is not None:
+                own = set(numbers.tolist())
+                text = "\n".join(x for i, x in enumerate(text.split("\n")) if i in own or not x.strip())
+            out.append(text)
+        return pd.Series(out, dtype=object)
+
     wordless = F.col("text").isNull() | ~F.col("text").rlike(r"(?U)[^\s\x1c-\x1f]")
-    text = F.when(F.col("_kept").isNotNull(), F.array_join(stays, "\n")).otherwise(F.col("text"))
-    return joined.where(F.col("_kept").isNotNull() | wordless).withColumn("text", text).select(docs.columns)
+    return joined.where(F.col("_kept").isNotNull() | wordless).withColumn("text", stays("text", "_kept")).select(docs.columns)
 
 
 def linked_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

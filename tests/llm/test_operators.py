@@ -62,8 +62,9 @@ def test_split_subtrees_cover_the_same(spark):
     shared = "".join(chance.choice("abcd") for _ in range(450))
     rows = [(i, "".join(chance.choice("abcd") for _ in range(40)) + shared + str(i) * 30) for i in range(12)]
     keyed = spark.createDataFrame(rows, "doc_id long, text string").select("text", F.xxhash64("text").alias("text_hash"))
-    suffixes = repeats.surroundings(keyed).cache()
-    cover = lambda subtree: {(r.text_hash, i) for r in repeats.spans(suffixes, subtree).collect() for i in range(r.start, r.end)}
+    contexts, suffixes = repeats.surroundings(keyed)
+    suffixes = suffixes.cache()
+    cover = lambda subtree: {(r.text_hash, i) for r in repeats.spans(suffixes, subtree).unionByName(contexts).collect() for i in range(r.start, r.end)}
     assert cover(2) == cover(1000)
 
 
@@ -103,6 +104,19 @@ def test_all_links_between_lines_are_found(spark):
     assert {(r.doc_id, n) for r in rows for n in r.kept} == first
 
 
+def test_frequent_words_and_shared_counters_lose_no_line(spark, monkeypatch):
+    monkeypatch.setattr(lines, "GROUP", 4)
+    monkeypatch.setattr(lines, "COUNTERS", 8)
+    test_lines_match_brute_force(spark)
+    test_all_links_between_lines_are_found(spark)
+
+
+def test_very_long_texts_lose_repeated_lines(spark):
+    own = [f"line{i} has{i} its{i} words{i}" for i in range(100_000)]
+    docs = spark.createDataFrame([(1, "\n".join(own[:50])), (2, "\n".join([*own, " "]))], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in lines.deduplicate_lines(docs).collect()}[2] == "\n".join([*own[50:], " "])
+
+
 def test_line_removal_on_odd_rows(docs):
     kept = lines.deduplicate_lines(docs)
     assert kept.columns == docs.columns
@@ -176,6 +190,16 @@ def test_shards_fit_even_with_a_hot_key(spark):
     assert sharding.assign(rows.limit(0), "k", "size", 500).count() == 0
 
 
+def test_only_oversized_buckets_are_split(spark):
+    chance = random.Random(16)
+    rows = [(chance.choice([None, 7, chance.randrange(10**6)]), chance.choice([None, 1, 5, 30]), "clash") for _ in range(3000)] + [(1, 9000, "clash")]
+    found = sharding.assign(spark.createDataFrame(rows, "k long, size long, cell string"), "k", "size", 400).toPandas()
+    assert len(found) == 3001 and set(found["cell"]) == {"clash"}
+    sizes = found.fillna({"size": 0}).groupby("shard")["size"].agg(["sum", "count"])
+    fits = lambda name: (own := sizes[sizes.index.str.startswith(name)])["sum"].sum() <= 400 or own["count"].sum() == 1
+    assert all(fits(name) and not fits(name[:-1]) for name in sizes.index)
+
+
 def test_wand_finds_what_plain_scoring_finds():
     chance = random.Random(7)
     words = [f"w{int(chance.paretovariate(0.7))}" for _ in range(4000)]
@@ -224,11 +248,15 @@ def test_languages_on_held_out_text(spark):
     model = langid.train(table.where("doc_id < 80"))
     found = langid.identify(table.where("doc_id >= 80"), model)
     assert found.where("lang_pred = lang").count() == 80
-    odd = spark.createDataFrame([(1, None), (2, "12 !?")], "doc_id long, text string")
+    odd = spark.createDataFrame([(1, None), (2, "12 !?"), (3, "½ ² Ⅳ"), (4, "")], "doc_id long, text string")
     assert {r.lang_pred for r in langid.identify(odd, model).collect()} == {"und"}
     assert {r.lang_pred for r in langid.identify(odd, langid.train(table.limit(0))).collect()} == {"und"}
 
 
+def test_vowel_signs_belong_to_their_word():
+    assert langid.LETTERS.findall("हिन्दी x²y, l'été a\u0301_b 9") == ["हिन्दी", "x", "y", "l", "été", "a\u0301", "b"]
+
+
 def test_models_of_large_corpora_keep_rare_ngrams(spark):
     table = spark.createDataFrame([(1, "ka to " * 400_000 + "zyx", "aa")], "doc_id long, text string, lang string")
     (known,), (unknown,) = langid.train(table).log2(["zyx", "xzy"])[0]
