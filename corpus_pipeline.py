@@ -17,7 +17,9 @@ from runoff.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity model, learned from all labelled ones, does not reject."""
     model = toxicity.train(docs, read_table(spark, tables_dir, LABELS))
-    return toxicity.score(docs, model).where("predicted = 0").select(docs.columns)
+    # The document travels as one column, so none of its own is taken for the model's.
+    whole = docs.select("text", F.struct(*docs.columns).alias("document"))
+    return toxicity.score(whole, model).where("predicted = 0").select("document.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
