@@ -179,11 +179,12 @@ def surroundings(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     repeated = saved(docs.mapInArrow(cores, "id long, core long").groupBy("core").agg(several).where("several").select("core"), "repeated-anchors")
     found = saved(picked(docs, repeated, places, "text_hash long, id long, core long, context long, start long, end long"), "anchor-contexts")
     contexts = saved(found.groupBy("core", "context").agg(F.min("id").alias("id"), several), "contexts")
-    whole = found.join(contexts.where("several").select("core", "context"), ["core", "context"], "left_semi").select("text_hash", "start", "end")
+    # What is joined here grows with the corpus, so it is never broadcast.
+    whole = found.join(contexts.where("several").select("core", "context").hint("merge"), ["core", "context"], "left_semi").select("text_hash", "start", "end")
     mixed = contexts.groupBy("core").agg((F.count("*") > 1).alias("mixed")).where("mixed").select("core")
     open_ones = saved(contexts.join(mixed, "core", "left_semi").select("id", F.col("several").alias("settled")), "open-contexts")
     rows = picked(docs, open_ones.select("id"), suffixes, "id long, text_hash long, at long, core long, left binary, right binary")
-    one_each = rows.join(open_ones, "id").groupBy("id").agg(*[F.first(c).alias(c) for c in ("text_hash", "at", "core", "left", "right", "settled")])
+    one_each = rows.join(open_ones.hint("merge"), "id").groupBy("id").agg(*[F.first(c).alias(c) for c in ("text_hash", "at", "core", "left", "right", "settled")])
     return whole, one_each
 
 
@@ -296,7 +297,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             out.append(b"".join([*parts, data[at:]]))
         return pd.Series(out)
 
-    joined = docs.join(ranges, F.xxhash64("text") == F.col("_hash"), "left")
+    joined = docs.join(ranges.hint("merge"), F.xxhash64("text") == F.col("_hash"), "left")
     return joined.withColumns({"spans": F.coalesce("_spans", F.array().cast("array<struct<start long, end long>>")), "kept": rest("text", "_spans")}).drop("_hash", "_spans")
 
 
