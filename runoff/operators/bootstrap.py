@@ -110,9 +110,9 @@ def resample_triangles(residuals: DataFrame, segments: DataFrame, by: str | Sequ
 
     Replicates are dealt into blocks of about ``REPLICATES_PER_BLOCK``; the past cells
     are repeated once per block and hash-partitioned on ``(segment, block)``, the only
-    shuffle of the bootstrap, sized by cells times blocks.  Each block then fans out
-    over its replicates in place, and the draw reads the segment's pool array in the
-    same pipelined stage.  A hot segment spreads over as many tasks as it has blocks,
+    shuffle of the bootstrap, sized by cells times blocks.  The segment's pool of
+    residuals meets them there, once per block instead of once per cell.  Each block then
+    fans out over its replicates in place.  A hot segment spreads over as many tasks as it has blocks,
     and everything downstream keyed by ``(segment, block, replicate, ...)`` stays on
     this partitioning.  Returns ``by, _sid, _block, replicate, origin_idx, dev,
     fitted, pseudo_incremental`` plus ``incremental`` (the actual increment) and
@@ -121,14 +121,19 @@ def resample_triangles(residuals: DataFrame, segments: DataFrame, by: str | Sequ
     by = as_list(by)
     cells = join_keys(
         residuals.select(*by, "origin_idx", "dev", "incremental", "fitted", "valuation_idx"),
-        segments.select(*by, "_sid", "_n_replicates", "_seed", "pool", "pool_size"),
+        segments.select(*by, "_sid", "_n_replicates", "_seed"),
         by,
     )
     n_blocks = F.greatest(F.lit(1), F.ceil(F.col("_n_replicates") / REPLICATES_PER_BLOCK)).cast("int")
-    blocks = cells.withColumn("_n_blocks", n_blocks).withColumn(
-        "_block", F.explode(F.sequence(F.lit(0), F.col("_n_blocks") - 1))
-    )
-    blocks = blocks.repartition(_fan_out_partitions(cells), "_sid", "_block")
+    partitions = _fan_out_partitions(cells)
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        """``rows`` once for every block of their segment, in the partition of that block."""
+        in_blocks = rows.withColumn("_block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+        return in_blocks.repartition(partitions, "_sid", "_block")
+
+    pools = dealt(segments.select("_sid", "_n_replicates", "pool", "pool_size")).drop("_n_replicates")
+    blocks = dealt(cells).withColumn("_n_blocks", n_blocks).join(pools, ["_sid", "_block"])
     fanned = blocks.withColumn(
         "replicate", F.explode(F.sequence(F.col("_block") + 1, F.col("_n_replicates"), F.col("_n_blocks")))
     )
