@@ -122,6 +122,13 @@ def maximal_repeats(
                 yield back, depth, members[a : b + 1]
 
 
+def text_parts(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The batches a few rows at a time, so that few texts are unpacked at once."""
+    for batch in batches:
+        for i in range(0, len(batch), rows):
+            yield batch.slice(i, rows)
+
+
 def picked(docs: DataFrame, keys: DataFrame, read: Callable[..., dict[str, list]], schema: str) -> DataFrame:
     """What ``read`` returns for each text whose anchors may be among ``keys``, hashes of one column.
 
@@ -131,8 +138,8 @@ def picked(docs: DataFrame, keys: DataFrame, read: Callable[..., dict[str, list]
     wanted = Shared(docs.sparkSession, bloom(keys, min(FILTER_KEYS, max(1, keys.count())), 0.01, 1))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for text_hash, text in dict(zip(batch["text_hash"].to_pylist(), batch["text"].to_pylist())).items():
+        for part in text_parts(batches):
+            for text_hash, text in dict(zip(part["text_hash"].to_pylist(), part["text"].to_pylist())).items():
                 yield from record_batches(**read(wanted.value, (text or "").encode(), text_hash))
 
     return docs.mapInArrow(find, schema)
@@ -153,8 +160,8 @@ def surroundings(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
 
     def cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [(anchors((t or "").encode())[:2], h) for t, h in zip(batch["text"].to_pylist(), batch["text_hash"].to_pylist())]
+        for part in text_parts(batches):
+            found = [(anchors((t or "").encode())[:2], h) for t, h in zip(part["text"].to_pylist(), part["text_hash"].to_pylist())]
             none = np.empty(0, np.int64)
             yield pa.RecordBatch.from_pydict({
                 "id": np.concatenate([none, *(anchor_ids(h, at) for (at, _), h in found)]), "core": np.concatenate([none, *(core for (_, core), _ in found)])
@@ -286,16 +293,16 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     ranges = saved(removable(docs), "removable-spans").select(F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"))
 
-    @F.pandas_udf("binary")
-    def rest(texts: pd.Series, spans: pd.Series) -> pd.Series:
+    @F.arrow_udf("binary")
+    def rest(texts: pa.Array, spans: pa.Array) -> pa.Array:
         out = []
         for text, own in zip(texts, spans):
-            data, at, parts = (text or "").encode(), 0, []
-            for x in own if own is not None else ():
+            data, at, parts = text.as_buffer() or b"", 0, []
+            for x in own.as_py() or ():
                 parts.append(data[at : x["start"]])
                 at = x["end"]
             out.append(b"".join([*parts, data[at:]]))
-        return pd.Series(out)
+        return pa.array(out, pa.binary())
 
     joined = docs.join(ranges.hint("merge"), F.xxhash64("text") == F.col("_hash"), "left")
     return joined.withColumns({"spans": F.coalesce("_spans", F.array().cast("array<struct<start long, end long>>")), "kept": rest("text", "_spans")}).drop("_hash", "_spans")
