@@ -207,14 +207,14 @@ def prediction_errors(
     own = F.when(F.col("n") > 1, F.col("squares") / (F.col("n") - 1))
     v1, v2 = F.lag("own").over(in_order), F.lag("own", 2).over(in_order)
     borrowed = F.when(v2 == 0, 0.0).otherwise(F.least(v1, v2, v1 * v1 / v2))
-    q = F.coalesce(F.col("own"), F.col("borrowed")) / (F.col("factor") * F.col("factor"))
+    q = F.try_divide(F.coalesce("own", "borrowed"), F.col("factor") * F.col("factor"))
     onward = Window.partitionBy(*by).orderBy(F.desc("dev")).rowsBetween(Window.unboundedPreceding, 0)
     errors = sums.withColumn("own", own).withColumn("borrowed", borrowed).withColumn("q", q)
     running = errors.select(
         *by,
         F.col("dev").alias("last_dev"),
         F.sum(F.col("q") * F.col("cdf")).over(onward).alias("process"),
-        F.sum(F.col("q") / F.col("s")).over(onward).alias("estimation"),
+        F.sum(F.try_divide("q", "s")).over(onward).alias("estimation"),
     )
     defined = past.groupBy(*by).agg(((F.countDistinct("origin_idx") > 1) & (F.max("dev") >= 3) & (F.min("c") > 0)).alias("defined"))
     x = join_keys(join_keys(ladder, running, [*by, "last_dev"], "left"), defined, by)
@@ -226,7 +226,7 @@ def prediction_errors(
         *by,
         "origin_idx",
         "ibnr",
-        F.when(F.col("defined"), F.sqrt("square")).alias("standard_error"),
+        F.when(F.col("defined"), F.sqrt(F.greatest("square", F.lit(0.0)))).alias("standard_error"),
         F.when(F.col("defined"), F.sqrt(total)).alias("total_error"),
     )
 
