@@ -23,9 +23,12 @@ def test_expected_payments_start_from_the_reserves_of_the_year_end(spark, sf_sma
     assert_same(totals.toPandas(), claims.chain_ladder_as_at_year_ends(spark, sf_small).toPandas(), rel=1e-6)
     found = claims.actual_vs_expected_payments(spark, sf_small).toPandas()
     assert len(found) == reserves.where("valuation_year < 2025").count()
-    paid = claims.payments(spark, sf_small).where("year(paid_date) = 2020 and year(loss_date) = 2018").groupBy("statutory_class").agg(F.sum("gross_paid")).toPandas()
-    rows = found[(found.valuation_year == 2019) & (found.origin_idx == 2018) & (found.actual != 0)]
-    assert_same(rows[["statutory_class", "actual"]], paid.set_axis(["statutory_class", "actual"], axis=1))
+    paid = claims.payments(spark, sf_small).where("year(paid_date) = 2020 and year(loss_date) = 2018")
+    paid = {r[0]: r[1] or 0 for r in paid.groupBy("statutory_class").agg(F.sum("gross_paid")).collect()}
+    rows = found[(found.valuation_year == 2019) & (found.origin_idx == 2018)]
+    assert len(rows) > 3
+    # A class that had no claims by the end of 2019 has no row for that year end.
+    assert {c: a for c, a in zip(rows.statutory_class, rows.actual)} == {c: paid.get(c, 0) for c in rows.statutory_class}
 
 
 def test_claims_count_once_per_loss_year(spark, tmp_path):
