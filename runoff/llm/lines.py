@@ -8,6 +8,9 @@ rarest words, their prefixes, which is the key of the join.  Sizes and positions
 shared word, and a parity sketch of the sets, rule out most candidates; the rest is verified
 on the full sets.  Lines with equal sets are one class, so frequent lines cost no pairs.
 
+The join's input is ten times as many rows as there are lines.  They travel in packed blocks,
+whose bytes compress well and which cost Spark a row each.
+
 To remove lines, the earliest of all candidates of a line is verified first.  That settles
 nearly all members of a large family of similar lines without listing its pairs; only lines
 left open by a failed candidate are compared with all the others.  The links between lines
@@ -33,7 +36,9 @@ SIMILARITY = 0.8
 COUNTERS = 1 << 20
 #: Lines that are compared in one task because of one word; more are dealt over a grid.
 GROUP = 4096
-#: Pairs that a task gathers before it passes them on.
+#: Postings of rarer words that share one key of the shuffle.
+PART = 1 << 14
+#: Postings that a task compares at once, and pairs that it gathers before it passes them on.
 PAIRS = 1 << 18
 #: Most keys that the filters are sized for which pick the texts and lines to verify; fuller ones only pick more.
 FILTER_KEYS = 1 << 22
@@ -80,11 +85,9 @@ class LineSets:
         self.sizes = np.diff(np.r_[self.starts, len(self.line)])
         mixed = (self.codes ^ self.codes >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
-        bit, high = np.uint64(1) << (mixed & np.uint64(63)), (mixed >> np.uint64(6) & np.uint64(1)).astype(bool)
         if len(self.starts):
             self.set_hash = np.add.reduceat(mixed * np.uint64(0xBF58476D1CE4E5B9), self.starts).view(np.int64)
-            self.low = np.bitwise_xor.reduceat(np.where(high, np.uint64(0), bit), self.starts).view(np.int64)
-            self.high = np.bitwise_xor.reduceat(np.where(high, bit, np.uint64(0)), self.starts).view(np.int64)
+            self.sketch = np.bitwise_xor.reduceat(np.uint64(1) << (mixed & np.uint64(63)), self.starts).view(np.int64)
 
 
 def line_sets(batch: pa.RecordBatch, frequency: np.ndarray) -> Iterator[tuple[LineSets, np.ndarray, np.ndarray]]:
@@ -99,7 +102,22 @@ def line_sets(batch: pa.RecordBatch, frequency: np.ndarray) -> Iterator[tuple[Li
             yield sets, row + i, own - (np.cumsum(lines) - lines)[row]
 
 
-IDENTITY = ["set_hash", "size", "low", "high"]
+IDENTITY = ["set_hash", "size", "sketch"]
+#: Bytes of a word in a prefix: its hash, whose lowest bit tells whether the word is frequent.
+WORD_BYTES = 5
+
+
+def packed_words(codes: np.ndarray) -> np.ndarray:
+    """The bytes of a prefix's words; a word that the corpus holds once is in no other line and becomes 0."""
+    often = codes >> np.uint64(40)
+    words = codes & np.uint64((1 << 40) - 2) | (often > GROUP)
+    return np.where(often > 1, words, np.uint64(0)).view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES]
+
+
+def unpacked_words(data: bytes) -> np.ndarray:
+    words = np.zeros((len(data) // WORD_BYTES, 8), np.uint8)
+    words[:, :WORD_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, WORD_BYTES)
+    return words.view(np.uint64).ravel()
 
 
 def described_lines(docs: DataFrame, frequency: Shared, similarity: float) -> DataFrame:
@@ -117,20 +135,21 @@ def described_lines(docs: DataFrame, frequency: Shared, similarity: float) -> Da
                 shared = np.ceil(similarity * sets.sizes - 1e-9).astype(np.int64)
                 rank = np.arange(len(sets.codes)) - np.repeat(sets.starts, sets.sizes)
                 in_prefix = rank < np.repeat(sets.sizes - shared + 1, sets.sizes)
-                ends = np.r_[0, np.cumsum(sets.sizes - shared + 1)]
+                ends = WORD_BYTES * np.r_[0, np.cumsum(sets.sizes - shared + 1)]
+                words = packed_words(sets.codes[in_prefix]).tobytes()
                 yield pa.RecordBatch.from_pydict({
-                    "set_hash": sets.set_hash, "size": sets.sizes.astype(np.int32), "low": sets.low, "high": sets.high,
+                    "set_hash": sets.set_hash, "size": sets.sizes.astype(np.int32), "sketch": sets.sketch,
                     "doc_id": pa.array(doc_id[row], pa.int64()), "text_hash": pa.array(text_hash[row], pa.int64()), "line": number.astype(np.int32),
-                    "prefix": pa.ListArray.from_arrays(ends.astype(np.int32), sets.codes[in_prefix].view(np.int64)),
+                    "prefix": pa.Array.from_buffers(pa.binary(), len(sets.sizes), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(words)]),
                 })
             places = {"doc_id": pa.array(doc_id[wordless], pa.int64()), "text_hash": pa.array(text_hash[wordless], pa.int64())}
             yield pa.RecordBatch.from_pydict({f.name: places.get(f.name, pa.nulls(int(wordless.sum()), f.type)) for f in columns})
 
     columns = pa.schema({
-        "set_hash": pa.int64(), "size": pa.int32(), "low": pa.int64(), "high": pa.int64(),
-        "doc_id": pa.int64(), "text_hash": pa.int64(), "line": pa.int32(), "prefix": pa.list_(pa.int64()),
+        "set_hash": pa.int64(), "size": pa.int32(), "sketch": pa.int64(),
+        "doc_id": pa.int64(), "text_hash": pa.int64(), "line": pa.int32(), "prefix": pa.binary(),
     })
-    schema = "set_hash long, size int, low long, high long, doc_id long, text_hash long, line int, prefix array<long>"
+    schema = "set_hash long, size int, sketch long, doc_id long, text_hash long, line int, prefix binary"
     return docs.mapInArrow(describe, schema)
 
 
@@ -141,6 +160,49 @@ def line_classes(described: DataFrame) -> DataFrame:
     return classes.select(*IDENTITY, "first.*").withColumn("id", F.xxhash64(*IDENTITY))
 
 
+#: A line class under one word of its prefix.
+POSTING = np.dtype([("word", "u8"), ("id", "i8"), ("sketch", "u8"), ("doc_id", "i8"), ("line", "i4"), ("size", "i4"), ("place", "i4"), ("wanted", "?")])
+
+
+def packed(rows: np.ndarray) -> bytes:
+    """Postings as bytes: the first byte of each, then the second of each, and so on, so that empty ones compress."""
+    return rows.view(np.uint8).reshape(len(rows), -1).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.array(np.frombuffer(data, np.uint8).reshape(POSTING.itemsize, -1).T, order="C").view(POSTING).ravel()
+
+
+def postings(classes: DataFrame, frequent: bool, parts: int = 1) -> DataFrame:
+    """``key, n, block``: packed blocks of ``n`` postings, of the ``frequent`` words or of the others.
+
+    The key is the word if it is frequent; the others are dealt out by word to ``parts`` keys.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prefixes = batch["prefix"].to_pylist()
+            words, counts = unpacked_words(b"".join(prefixes)), np.array([len(p) // WORD_BYTES for p in prefixes], np.int64)
+            place = np.arange(len(words)) - np.repeat(np.cumsum(counts) - counts, counts)
+            own = np.flatnonzero((words != 0) & ((words & np.uint64(1)) == frequent))
+            key = (words[own] if frequent else (words[own] >> np.uint64(1)) % np.uint64(parts)).astype(np.int64)
+            by = np.argsort(key, kind="stable")
+            own, key = own[by], key[by]
+            line = np.repeat(np.arange(len(counts)), counts)[own]
+            rows = np.zeros(len(own), POSTING)
+            rows["word"], rows["place"] = words[own], place[own]
+            for name in ("id", "sketch", "line", "size", "wanted"):
+                rows[name] = batch[name].to_numpy(zero_copy_only=False)[line]
+            rows["doc_id"] = batch["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()[line]
+            new = np.flatnonzero(np.r_[True, key[1:] != key[:-1]][: len(key)])
+            since = np.arange(len(key)) - np.repeat(new, np.diff(np.r_[new, len(key)]))
+            starts = np.flatnonzero(since % max(1, GROUP // 8) == 0)
+            ends = np.r_[starts[1:], len(key)][: len(starts)]
+            yield from record_batches(key=key[starts], n=ends - starts, block=[packed(rows[i:j]) for i, j in zip(starts, ends)])
+
+    return classes.select("id", "sketch", "doc_id", "line", "size", "wanted", "prefix").mapInArrow(pack, "key long, n long, block binary")
+
+
 def candidates(classes: DataFrame, similarity: float, everything: bool, open_lines: DataFrame | None = None) -> DataFrame:
     """Pairs ``later, earlier, more`` of classes that may match, by their ``id``.
 
@@ -148,35 +210,34 @@ def candidates(classes: DataFrame, similarity: float, everything: bool, open_lin
     with the earliest one that each of its prefix words gives; ``more`` tells whether there
     were others.  ``open_lines`` lists the ``id`` of the later classes, by default all.
     """
-    rows = classes.withColumn("wanted", F.lit(True)) if open_lines is None else classes.join(open_lines.withColumn("wanted", F.lit(True)), "id", "left")
-    postings = rows.select("id", "doc_id", "line", "size", "low", "high", "wanted", F.posexplode("prefix").alias("place", "word"))
-    # A word that the corpus holds once is in no other line.
-    postings = postings.where(F.shiftright("word", 40) > 1)
-    # The classes with one word in their prefix are dealt into chunks if they are many, and every two chunks meet in one cell.
-    held = postings.where(F.shiftright("word", 40) > GROUP).groupBy("word").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("chunks"))
-    postings = postings.join(saved(held.where("chunks > 1"), "frequent-words"), "word", "left")
+    wanted = F.lit(True) if open_lines is None else F.coalesce("wanted", F.lit(False))
+    lines = classes if open_lines is None else classes.join(open_lines.withColumn("wanted", F.lit(True)), "id", "left")
+    lines = lines.withColumn("wanted", wanted)
+    total = classes.agg(F.sum(F.length("prefix"))).first()[0] or 0
+    rare = postings(lines, False, 1 + total // (WORD_BYTES * PART)).select("key", "block")
+    # The blocks of one frequent word are dealt into chunks if they are many, and every two chunks meet in one cell.
+    often = postings(lines, True)
+    held = often.groupBy("key").agg(F.ceil(F.sum("n") / GROUP).cast("int").alias("chunks"))
+    often = often.join(saved(held.where("chunks > 1"), "frequent-words"), "key", "left")
     chunks = F.coalesce("chunks", F.lit(1))
-    own = F.pmod(F.xxhash64("id"), chunks).cast("int")
-    cells = F.transform(F.sequence(F.lit(0), chunks - 1), lambda c: F.least(c, own) * 1_000_003 + F.greatest(c, own))
-    cells = F.when(chunks > 1, cells).otherwise(F.array(F.lit(0)))
-    keyed = postings.withColumn("cell", F.explode(cells)).withColumn("key", F.xxhash64("word", "cell")).drop("word", "cell", "chunks")
+    own = F.pmod(F.xxhash64("block"), chunks).cast("int")
+    cells = F.transform(F.sequence(F.lit(0), chunks - 1), lambda c: F.struct(F.least(c, own), F.greatest(c, own)))
+    often = often.select("key", "block", F.explode(cells).alias("cell")).select(F.xxhash64("key", "cell").alias("key"), "block")
     least = similarity / (1 + similarity)
 
-    def match(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        rows = rows.sort_values(["key", "size"], kind="stable")
-        key, size, place, low, high, wanted = (rows[c].to_numpy() for c in ("key", "size", "place", "low", "high", "wanted"))
-        low, high = low.view(np.uint64), high.view(np.uint64)  # bits of negative numbers are not counted as such
-        ids, wanted = rows["id"].to_numpy(), wanted.astype(object) == 1
+    def match(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+        rows = rows[np.lexsort((rows["size"], rows["word"]))]
+        word, ids, sketch, size, place, wanted = (np.ascontiguousarray(rows[c]) for c in ("word", "id", "sketch", "size", "place", "wanted"))
         order = np.empty(len(rows), np.int64)
-        order[np.lexsort((ids, rows["line"], rows["doc_id"].fillna(np.iinfo(np.int64).min)))] = np.arange(len(rows))
-        at, shift, found, held = np.arange(len(rows)), 0, [], 0
+        order[np.lexsort((ids, rows["line"], rows["doc_id"]))] = np.arange(len(rows))
+        at, shift, found, held = np.arange(len(rows)), 0, [np.empty((2, 0), np.int64)], 0
         while len(at):
             shift += 1
             at = at[at + shift < len(rows)]
-            at = at[(key[at] == key[at + shift]) & (size[at] >= similarity * size[at + shift] - 1e-9)]
+            at = at[(word[at] == word[at + shift]) & (size[at] >= similarity * size[at + shift] - 1e-9)]
             a, b = at, at + shift
             needed = np.ceil(least * (size[a] + size[b]) - 1e-9)
-            apart = np.bitwise_count(low[a] ^ low[b]).astype(np.int64) + np.bitwise_count(high[a] ^ high[b])
+            apart = np.bitwise_count(sketch[a] ^ sketch[b])
             fits = (np.minimum(size[a] - place[a], size[b] - place[b]) >= needed) & (size[a] + size[b] - apart >= 2 * needed)
             a, b = a[fits], b[fits]
             late = order[a] > order[b]
@@ -186,9 +247,9 @@ def candidates(classes: DataFrame, similarity: float, everything: bool, open_lin
             held += int(keep.sum())
             if everything and held > PAIRS:
                 later, earlier = np.concatenate(found, axis=1)
-                yield pd.DataFrame({"later": ids[later], "earlier": ids[earlier], "more": False})
-                found, held = [], 0
-        later, earlier = np.concatenate([np.empty((2, 0), np.int64), *found], axis=1)
+                yield pa.RecordBatch.from_pydict({"later": ids[later], "earlier": ids[earlier], "more": np.zeros(len(later), bool)})
+                found, held = [np.empty((2, 0), np.int64)], 0
+        later, earlier = np.concatenate(found, axis=1)
         more = np.zeros(len(later), bool)
         if not everything and len(later):
             by = np.lexsort((order[earlier], later))
@@ -196,22 +257,27 @@ def candidates(classes: DataFrame, similarity: float, everything: bool, open_lin
             first = np.flatnonzero(np.r_[True, later[1:] != later[:-1]])
             more = np.diff(np.r_[first, len(later)]) > 1
             later, earlier = later[first], earlier[first]
-        yield pd.DataFrame({"later": ids[later], "earlier": ids[earlier], "more": more})
-
-    def match_stream(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Whole keys at a time, from rows sorted by key."""
-        rest: list[pd.DataFrame] = []
-        for pdf in batches:
-            last = pdf["key"].iat[-1]
-            whole = int(np.searchsorted(pdf["key"].to_numpy(), last))
-            if whole or (rest and rest[-1]["key"].iat[-1] != last):
-                yield from match(pd.concat([*rest, pdf.iloc[:whole]]))
-                rest = []
-            rest.append(pdf.iloc[whole:])
-        if rest:
-            yield from match(pd.concat(rest))
-
-    found = keyed.repartition("key").sortWithinPartitions("key").mapInPandas(match_stream, "later long, earlier long, more boolean")
+        yield pa.RecordBatch.from_pydict({"later": ids[later], "earlier": ids[earlier], "more": more})
+
+    def match_stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Whole keys at a time, from blocks sorted by key."""
+        gathered: list[np.ndarray] = []
+        size, last = 0, None
+        for batch in batches:
+            for key, data in zip(batch["key"].to_pylist(), batch["block"].to_pylist()):
+                if key != last and size > PAIRS:
+                    yield from match(np.concatenate(gathered))
+                    gathered, size = [], 0
+                rows = unpacked(data)
+                # Cells of one frequent word stay apart.
+                rows["word"] |= np.uint64((key & 0xFFFFFF) << 40)
+                gathered.append(rows)
+                size, last = size + len(rows), key
+        if gathered:
+            yield from match(np.concatenate(gathered))
+
+    blocks = rare.unionByName(often).repartition("key").sortWithinPartitions("key")
+    found = blocks.mapInArrow(match_stream, "later long, earlier long, more boolean")
     return found.groupBy("later", "earlier").agg(F.max("more").alias("more"))
 
 
@@ -221,21 +287,21 @@ def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, frequency: S
     named = saved(classes.join(ids, "id", "left_semi").select("id", *IDENTITY, "text_hash"), "lines-to-verify")
     size = min(FILTER_KEYS, max(1, named.count()))
     in_texts = Shared(docs.sparkSession, bloom(named.select(F.col("text_hash").alias("a"), F.col("text_hash").alias("b")), size, 0.01, 1))
-    wanted = Shared(docs.sparkSession, bloom(named.select(F.col("set_hash").alias("a"), F.col("low").alias("b")), size, 0.01, 1))
+    wanted = Shared(docs.sparkSession, bloom(named.select(F.col("set_hash").alias("a"), F.col("sketch").alias("b")), size, 0.01, 1))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch["text_hash"].to_numpy()
             for sets, _, _ in line_sets(batch.filter(pa.array(in_texts.value.has(texts, texts))), frequency.value):
-                keep = wanted.value.has(sets.set_hash, sets.low)
+                keep = wanted.value.has(sets.set_hash, sets.sketch)
                 _, first = np.unique(sets.set_hash[keep], return_index=True)
                 own = np.flatnonzero(keep)[first]
                 yield from record_batches(
-                    set_hash=sets.set_hash[own].tolist(), size=pa.array(sets.sizes[own], pa.int32()), low=sets.low[own].tolist(), high=sets.high[own].tolist(),
+                    set_hash=sets.set_hash[own].tolist(), size=pa.array(sets.sizes[own], pa.int32()), sketch=sets.sketch[own].tolist(),
                     words=[sets.codes[sets.starts[i] : sets.starts[i] + sets.sizes[i]].view(np.int64) for i in own],
                 )
 
-    read_sets = docs.mapInArrow(read, "set_hash long, size int, low long, high long, words array<long>")
+    read_sets = docs.mapInArrow(read, "set_hash long, size int, sketch long, words array<long>")
     sets = saved(read_sets.join(named, IDENTITY).groupBy("id").agg(F.first("words").alias("words")), "line-sets")
     both = pairs.join(sets.toDF("later", "x"), "later").join(sets.toDF("earlier", "y"), "earlier")
     shared = F.size(F.array_intersect("x", "y"))
