@@ -166,22 +166,34 @@ class Index:
         """Items in a text, each with score and the overlaps of question and answer of its best passage.
 
         Passages are twice as long as the longest item and start every such length, so any
-        copy of an item lies whole in one.
+        copy of an item lies whole in one.  Within a passage, question and answer must stand
+        together in a stretch of three times the item's own length.
         """
         words = WORDS.findall(text.lower())
         get, step = self.terms.get, self.longest
         ids = np.fromiter((get(w, 0) for w in words), np.int64, len(words))
         best: dict[int, tuple[float, float, float]] = {}
-        for passage in self.promising(ids):
-            start, end = passage * step, (passage + 2) * step
-            hits = self.above_threshold(set(ids[start:end].tolist()))
-            own = shingles_of_all_sizes(words[start:end]) if hits else set()
+        for number in self.promising(ids):
+            passage = words[number * step : (number + 2) * step]
+            hits = self.above_threshold(set(ids[number * step : (number + 2) * step].tolist()))
+            own = shingles_of_all_sizes(passage) if hits else set()
             for item, score in hits:
-                question, answer = (self.overlap(part, held, words[start:end], own) for part, held in self.parts[item])
-                if min(question, answer) >= OVERLAP or self.nearly_whole(item, own):
-                    best[item] = max(best.get(item, (0.0, 0.0, 0.0)), (score, question, answer))
+                if self.overlaps(item, passage, own):
+                    for stretch in self.stretches(item, passage):
+                        if found := self.overlaps(item, stretch, shingles_of_all_sizes(stretch)):
+                            best[item] = max(best.get(item, (0.0, 0.0, 0.0)), (score, *found))
         return best
 
+    def stretches(self, item: int, passage: list[str]) -> Iterator[list[str]]:
+        """Stretches of three times the item's length, one of which holds any run of twice that length."""
+        length = sum(len(part) for part, _ in self.parts[item])
+        for i in range(0, max(1, len(passage) - 2 * length), length):
+            yield passage[i : i + 3 * length]
+
+    def overlaps(self, item: int, words: list[str], own: set[tuple[str, ...]]) -> tuple[float, float] | None:
+        """The shares of question and answer that these words and shingles hold, if they hold both or nearly the whole item."""
+        question, answer = (self.overlap(part, held, words, own) for part, held in self.parts[item])
+        return (question, answer) if min(question, answer) >= OVERLAP or self.nearly_whole(item, words, own) else None
 
     @staticmethod
     def overlap(part: list[str], held: set[tuple[str, ...]], words: list[str], own: set[tuple[str, ...]]) -> float:
@@ -189,11 +201,11 @@ class Index:
         share = len(held & own) / len(held) if held else 1.0
         return max(share, shared_words(part, words)) if share < OVERLAP and len(part) < SHORT_WORDS else share
 
-    def nearly_whole(self, item: int, own: set[tuple[str, ...]]) -> bool:
-        """Whether the item's text, question and answer in one, keeps OVERLAP of its shingles."""
+    def nearly_whole(self, item: int, words: list[str], own: set[tuple[str, ...]]) -> bool:
+        """Whether the item's text, question and answer in one, keeps OVERLAP of its shingles and half of the answer's words."""
         (question, _), (answer, _) = self.parts[item]
         whole = shingles(question + answer)
-        return len(whole & own) >= OVERLAP * len(whole)
+        return len(whole & own) >= OVERLAP * len(whole) and (not answer or shared_words(answer, words) >= 0.5)
 
 
 def _seek(cursor: list, item: int) -> None:

@@ -35,8 +35,8 @@ WINDOW = 8
 LEAST_RATIO = 16.0
 END = "$"
 LETTERS = re.compile(r"[^\W\d_]+")
-#: Words may hold digits and masking signs between letters.
-MASKED = r"[^\W\d_]+(?:[\d_*@$#!%&+|]+[^\W\d_]+)*"
+#: Words may hold digits and masking signs between letters, two before the first one and asterisks behind the last one.
+MASKED = r"[\d_*@$#!%&+|]{0,2}[^\W\d_]+(?:[\d_*@$#!%&+|]+[^\W\d_]+)*\**"
 WORDS = re.compile(MASKED)
 TOKENS = re.compile(MASKED + "|[\"“”„«»‹›]")
 QUOTES = frozenset("\"“”„«»‹›")
@@ -65,7 +65,8 @@ class Lexicon:
     """Entries in a trie; an entry matches a word that begins with it, the word's end included.
 
     ``ends_here$`` matches the whole word only.  Entries of EDITED_LENGTH letters or more
-    also match with one letter inserted, left out or replaced after the first one.
+    also match with one letter inserted, left out or replaced after the first one.  In a
+    masked word such as ``st**id`` each digit or sign stands for any letter.
     ``known`` are ordinary words, which are never taken for misspellings.
     """
 
@@ -124,12 +125,28 @@ class Lexicon:
     def match(self, word: str) -> int:
         """EXACT, EDITED, or 0 if no entry is within reach of the lower-case word."""
         state = self.start
-        for char in word:
+        for char in word + END:
             state = state[char]
             if not state.places:
-                return 0
-        hit = state[END].hit
-        return 0 if hit == EDITED and word in self.known else hit
+                break
+        if state.hit != EXACT and word in self.known:
+            return 0
+        return state.hit or (0 if word.isalpha() else self.match_masked(word))
+
+    def match_masked(self, word: str) -> int:
+        """EDITED if an entry fits with any letter in place of each digit or sign, of which two letters bear one."""
+        letters = sum(map(str.isalpha, word))
+        if letters < max(3, 2 * (len(word) - letters)):
+            return 0
+        nodes = {0}
+        for char in word + END:
+            if char.isalpha() or char == END:
+                nodes = {self.trie[at][char] for at in nodes if char in self.trie[at]}
+            else:
+                nodes = {after for at in nodes for letter, after in self.trie[at].items() if letter != END}
+            if any(self.final[at] for at in nodes):
+                return EDITED
+        return 0
 
 
 def lowered(text: str) -> str:

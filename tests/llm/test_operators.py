@@ -285,6 +285,15 @@ def test_masked_insults_are_misspellings(text, hits):
     assert round(counts.sum()) == hits
 
 
+@pytest.mark.parametrize("word,kind", [
+    ("f0ol", 2), ("1diot", 2), ("*diot", 2), ("st**id", 2), ("idio*", 2), ("f**l", 0), ("t00l", 0), ("c0ol", 0), ("2nd", 0), ("id10ms", 0),
+])
+def test_masking_signs_stand_for_any_letter(word, kind):
+    lexicon = toxicity.Lexicon(["fool$", "idiot$", "stupid$"])
+    assert toxicity.WORDS.findall(f"so {word}, he") == ["so", word, "he"]
+    assert lexicon.match(word) == kind
+
+
 def test_toxicity_learns_terms_and_reads_quotes(spark):
     chance = random.Random(9)
     words = [f"{a}{b}" for a in ("lor", "mip", "sat", "dol") for b in ("em", "sum", "ra", "ti", "no")]
@@ -302,3 +311,15 @@ def test_toxicity_learns_terms_and_reads_quotes(spark):
     assert re.fullmatch("blorkhea.*", model.lexicon.entries[0])
     counts = toxicity.features('they said "you blorkhead" again', model.lexicon)
     assert counts[0] == 0 and counts[2] > 0
+
+
+def test_an_answer_far_from_its_question_is_no_leak():
+    long_item = " ".join(f"long{i}" for i in range(3000))
+    question, answer = "Which river flows through the old town of Zarnau?", "Velmitz"
+    index = decontamination.Index([(1, long_item), (2, f"{question}\n{answer}")])
+    filler = " ".join(f"other{i % 700}" for i in range(2500))
+    found = lambda text: {index.ids[i] for i in index.search(text)}
+    assert found(f"{filler} {question} {answer}. {filler}") == {2}
+    assert found(f"{filler} {question} It is the {answer}.") == {2}
+    assert not found(f"{question} Nobody knows. {filler} {answer}")
+    assert found(f"{filler} {long_item}") == {1}
