@@ -151,7 +151,9 @@ def resample_triangles(residuals: DataFrame, segments: DataFrame, by: str | Sequ
     )
 
 
-def project_replicates(pseudo: DataFrame, segments: DataFrame, by: str | Sequence[str]) -> DataFrame:
+def project_replicates(
+    pseudo: DataFrame, segments: DataFrame, by: str | Sequence[str], next_period: bool = False
+) -> DataFrame:
     """Refit every pseudo triangle and project its future means.
 
     With ``d(i)`` the last past development of origin ``i``, the factor sums are range
@@ -164,7 +166,8 @@ def project_replicates(pseudo: DataFrame, segments: DataFrame, by: str | Sequenc
     for every origin at once, the factor to ultimate and the positive and negative
     parts of its projected increments.  Returns one row per segment, replicate and origin with ``latest``
     (actual), ``pseudo_latest``, ``mean_ibnr`` and ``positive`` / ``negative`` (sums of
-    the positive projected increments and of the magnitudes of the negative ones).
+    the positive projected increments and of the magnitudes of the negative ones).  With
+    ``next_period`` only the first future period of every origin is projected.
     """
     by = as_list(by)
     x = F.coalesce(F.col("pseudo_incremental"), F.lit(0.0))
@@ -223,7 +226,11 @@ def project_replicates(pseudo: DataFrame, segments: DataFrame, by: str | Sequenc
         item = F.struct(sp.alias("sp"), sn.alias("sn"), cdf.alias("cdf"))
         return F.struct(sp.alias("sp"), sn.alias("sn"), cdf.alias("cdf"), F.concat(acc["out"], F.array(item)).alias("out"))
 
-    per_rep = per_rep.withColumn("tails", F.reverse(F.aggregate(F.reverse("f"), begin, back)["out"]))
+    def step(f: Column) -> Column:
+        return F.struct(F.greatest(f - 1, F.lit(0.0)).alias("sp"), F.greatest(1 - f, F.lit(0.0)).alias("sn"), f.alias("cdf"))
+
+    tails = F.transform("f", step) if next_period else F.reverse(F.aggregate(F.reverse("f"), begin, back)["out"])
+    per_rep = per_rep.withColumn("tails", tails)
 
     def project(c: Column, i: Column) -> Column:
         t = F.element_at("tails", i + 1)
@@ -274,10 +281,12 @@ def bootstrap_reserves(
     seed: int | Column = 0,
     process: str = "od_pois",
     model: dict[str, DataFrame] | None = None,
+    next_period: bool = False,
 ) -> DataFrame:
     """Simulated IBNR per segment, replicate and origin.
 
-    ``process='none'`` skips the process noise and reports the projected means.
+    ``process='none'`` skips the process noise and reports the projected means.  With
+    ``next_period``, ``ibnr`` holds only the payments of the period after the valuation.
     Segments whose bootstrap is undefined (``dof <= 0`` or an empty pool) get their
     rows with a NULL ``ibnr``.  Returns ``by, replicate, origin_idx, latest, ibnr``.
     """
@@ -287,7 +296,7 @@ def bootstrap_reserves(
     model = model or fit(tri, by)
     segments = bootstrap_segments(model["residuals"], model["dispersion"], by, replicates, seed)
     pseudo = resample_triangles(model["residuals"], segments, by)
-    projected = project_replicates(pseudo, segments, by)
+    projected = project_replicates(pseudo, segments, by, next_period)
     if process == "od_pois":
         simulated = add_process_noise(projected, by)
     else:

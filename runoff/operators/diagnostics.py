@@ -6,6 +6,8 @@
 4. :func:`latest_backtest` -- each origin's latest actual increment against the spread
    of its resampled values.
 
+:func:`next_period_backtest` holds the simulated range against payments it has not seen.
+
 Every group here holds one value per replicate, so windows and exact percentiles over
 a segment stay bounded whatever the size of the payments table.
 """
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 
 from runoff.functions.keys import as_list, join_keys
 from runoff.operators.margins import replicate_totals
+from runoff.operators.triangles import MONEY
 
 FIVE = (0.0, 0.25, 0.5, 0.75, 1.0)
 
@@ -95,3 +98,51 @@ def latest_backtest(pseudo: DataFrame, by: str | Sequence[str] = "statutory_clas
     return sims.select(
         *by, "origin_idx", "dev", "actual", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)], "mean_resampled", "actual_rank"
     )
+
+
+def next_period_backtest(
+    tri: DataFrame, older: dict[str, DataFrame], samples: DataFrame, by: str | Sequence[str] = "statutory_class"
+) -> DataFrame:
+    """Payments of each segment's valuation period within the range simulated a period earlier.
+
+    ``older`` is the model fitted to :func:`runoff.operators.triangles.period_earlier` of ``tri``
+    and ``samples`` its simulated payments of the next period.  Only origins with a projection
+    count: neither the oldest one, which has no factor left, nor the one that began since.
+
+    Returns one row per segment: ``by, valuation_idx, actual, expected, level``.  ``level`` is the
+    share of simulated totals below the actual one, those within 0.01 of it counting half.  It is
+    NULL where no origin counts or the bootstrap is undefined; without origins both amounts are 0.
+    """
+    by = as_list(by)
+    cells = tri.withColumn("_oldest", F.min("origin_idx").over(Window.partitionBy(*by)))
+    tested = (F.col("origin_idx") + F.col("dev") == F.col("valuation_idx")) & (F.col("origin_idx") > F.col("_oldest")) & (F.col("dev") > 0)
+    actual = cells.groupBy(*by).agg(
+        F.max("valuation_idx").alias("valuation_idx"),
+        F.coalesce(F.sum(F.when(tested, F.col("incremental"))), F.lit(0)).cast(MONEY).alias("actual"),
+        F.count_if(tested).alias("origins"),
+    )
+    factors = older["factors"].select(*by, F.col("dev").alias("last_dev"), "factor")
+    expected = join_keys(older["ladder"], factors, [*by, "last_dev"]).groupBy(*by).agg(
+        F.sum(F.col("latest") * (F.col("factor") - 1)).alias("expected")
+    )
+    totals = join_keys(replicate_totals(samples, by).select(*by, "total_ibnr"), actual.select(*by, "actual"), by)
+    gap = F.col("total_ibnr") - F.col("actual").cast("double")
+    levels = totals.groupBy(*by).agg(F.avg(F.when(F.abs(gap) <= 0.01, 0.5).otherwise((gap < 0).cast("double"))).alias("level"))
+    x = join_keys(join_keys(actual, expected, by, "left"), levels, by, "left")
+    return x.select(
+        *by,
+        "valuation_idx",
+        "actual",
+        F.coalesce("expected", F.lit(0.0)).alias("expected"),
+        F.when(F.col("origins") > 0, F.col("level")).alias("level"),
+    )
+
+
+def range_coverage(backtest: DataFrame, levels: Sequence[float] = (0.5, 0.75, 0.95)) -> DataFrame:
+    """Share of segments whose actual payments fell at or below each level of their simulated range.
+
+    Ranges that hold give shares close to the levels.  Segments without a level are left out.
+    Returns ``level, share, segments``.
+    """
+    shares = [F.struct(F.lit(p).alias("level"), F.avg((F.col("level") <= p).cast("double")).alias("share"), F.count("level").alias("segments")) for p in levels]
+    return backtest.agg(F.array(*shares).alias("shares")).select(F.inline("shares"))

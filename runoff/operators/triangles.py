@@ -155,6 +155,15 @@ def calendar_triangle(cells: DataFrame, by: str | Sequence[str], grain: str = "y
     )
 
 
+def period_earlier(tri: DataFrame) -> DataFrame:
+    """Past cells of a calendar triangle as they stood one period before its valuation.
+
+    Segments whose oldest origin is their valuation period had none then.
+    """
+    older = tri.where(F.col("origin_idx") + F.col("dev") < F.col("valuation_idx"))
+    return older.withColumn("valuation_idx", F.col("valuation_idx") - 1)
+
+
 def payments_triangle(
     df: DataFrame,
     grain: str = "year",

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from runoff.functions.keys import join_keys
 from runoff.operators import bootstrap as boot
 from runoff.operators import chain_ladder as cl
-from runoff.operators import margins, triangles
+from runoff.operators import diagnostics, margins, triangles
 from runoff.plans.model import fit_and_keep
-from runoff.session import materialize
+from runoff.session import materialize, work_dir
+from runoff.sources.sinks import write_table
 from runoff.sources.tables import LOSS_TRIANGLES, read_table
 
 BY = ["segment"]
@@ -84,6 +85,21 @@ def segment_risk_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return margins.risk_margins(margins.reserve_summary(samples, BY), margins.origin_quantiles(samples, BY), BY)
 
 
+def next_year_range_backtest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Where every segment's latest year of payments fell in the range bootstrapped a year earlier.
+
+    Writes the share of segments at or below the 50%, 75% and 95% levels of their ranges to
+    ``range_coverage`` below ``out_dir``.
+    """
+    tri = materialize(segment_triangle(spark, tables_dir))
+    before = triangles.period_earlier(tri)
+    model = fit_and_keep(before, BY)
+    samples = boot.bootstrap_reserves(before, BY, REPLICATES, SEED, model=model, next_period=True)
+    tested = materialize(diagnostics.next_period_backtest(tri, model, samples, BY))
+    write_table(diagnostics.range_coverage(tested), f"{(out_dir or work_dir(spark, 'range-backtest')).rstrip('/')}/range_coverage")
+    return tested.withColumnRenamed("valuation_idx", "year")
+
+
 def market_factor_reserves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reserve of every segment on its own factors and on those of its class over all insurers.
 
