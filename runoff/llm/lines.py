@@ -20,6 +20,7 @@ need every pair, so for them all candidates are verified.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runoff.llm.tables import Shared, documents, record_batches, saved
-from runoff.llm.urls import bloom
+from runoff.llm.urls import Bloom, bloom
 from runoff.llm.words import line_words
 
 SIMILARITY = 0.8
@@ -173,10 +174,34 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.array(np.frombuffer(data, np.uint8).reshape(POSTING.itemsize, -1).T, order="C").view(POSTING).ravel()
 
 
-def postings(classes: DataFrame, frequent: bool, parts: int = 1) -> DataFrame:
+@dataclass
+class OpenLines:
+    """Filters of the ``id`` of lines that still need a comparison, and of the words of their prefixes."""
+
+    ids: Bloom
+    words: Bloom
+
+
+def open_filters(classes: DataFrame, open_lines: DataFrame) -> OpenLines:
+    """The filters of ``open_lines``, so that no join has to mark them among all lines."""
+    ids = bloom(open_lines.select(F.col("id").alias("a"), F.col("id").alias("b")), min(FILTER_KEYS, max(1, open_lines.count())), 0.01, 1)
+    shared = Shared(classes.sparkSession, ids)
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = batch["id"].to_numpy()
+            found = np.unique(unpacked_words(b"".join(batch["prefix"].filter(pa.array(shared.value.has(own, own))).to_pylist()))).view(np.int64)
+            yield pa.RecordBatch.from_pydict({"a": found, "b": found})
+
+    return OpenLines(ids, bloom(classes.select("id", "prefix").mapInArrow(words, "a long, b long"), FILTER_KEYS, 0.01, 1))
+
+
+def postings(classes: DataFrame, frequent: bool, parts: int = 1, wanted: Shared | None = None) -> DataFrame:
     """``key, n, block``: packed blocks of ``n`` postings, of the ``frequent`` words or of the others.
 
     The key is the word if it is frequent; the others are dealt out by word to ``parts`` keys.
+    ``wanted`` shares the :class:`OpenLines` to find candidates for, by default all lines; words
+    that none of them holds are left out.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,13 +210,16 @@ def postings(classes: DataFrame, frequent: bool, parts: int = 1) -> DataFrame:
             words, counts = unpacked_words(b"".join(prefixes)), np.array([len(p) // WORD_BYTES for p in prefixes], np.int64)
             place = np.arange(len(words)) - np.repeat(np.cumsum(counts) - counts, counts)
             own = np.flatnonzero((words != 0) & ((words & np.uint64(1)) == frequent))
+            ids, is_wanted = batch["id"].to_numpy(), np.ones(len(batch), bool)
+            if wanted is not None:
+                own, is_wanted = own[wanted.value.words.has(words[own], words[own])], wanted.value.ids.has(ids, ids)
             key = (words[own] if frequent else (words[own] >> np.uint64(1)) % np.uint64(parts)).astype(np.int64)
             by = np.argsort(key, kind="stable")
             own, key = own[by], key[by]
             line = np.repeat(np.arange(len(counts)), counts)[own]
             rows = np.zeros(len(own), POSTING)
-            rows["word"], rows["place"] = words[own], place[own]
-            for name in ("id", "sketch", "line", "size", "wanted"):
+            rows["word"], rows["place"], rows["wanted"] = words[own], place[own], is_wanted[line]
+            for name in ("id", "sketch", "line", "size"):
                 rows[name] = batch[name].to_numpy(zero_copy_only=False)[line]
             rows["doc_id"] = batch["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()[line]
             new = np.flatnonzero(np.r_[True, key[1:] != key[:-1]][: len(key)])
@@ -200,7 +228,7 @@ def postings(classes: DataFrame, frequent: bool, parts: int = 1) -> DataFrame:
             ends = np.r_[starts[1:], len(key)][: len(starts)]
             yield from record_batches(key=key[starts], n=ends - starts, block=[packed(rows[i:j]) for i, j in zip(starts, ends)])
 
-    return classes.select("id", "sketch", "doc_id", "line", "size", "wanted", "prefix").mapInArrow(pack, "key long, n long, block binary")
+    return classes.select("id", "sketch", "doc_id", "line", "size", "prefix").mapInArrow(pack, "key long, n long, block binary")
 
 
 def candidates(classes: DataFrame, similarity: float, everything: bool, open_lines: DataFrame | None = None) -> DataFrame:
@@ -208,15 +236,14 @@ def candidates(classes: DataFrame, similarity: float, everything: bool, open_lin
 
     With ``everything`` all earlier candidates of a class are returned.  Otherwise it comes
     with the earliest one that each of its prefix words gives; ``more`` tells whether there
-    were others.  ``open_lines`` lists the ``id`` of the later classes, by default all.
+    were others.  ``open_lines`` lists the ``id`` of the later classes, by default all; a few
+    others may come with them.
     """
-    wanted = F.lit(True) if open_lines is None else F.coalesce("wanted", F.lit(False))
-    lines = classes if open_lines is None else classes.join(open_lines.withColumn("wanted", F.lit(True)), "id", "left")
-    lines = lines.withColumn("wanted", wanted)
+    wanted = None if open_lines is None else Shared(classes.sparkSession, open_filters(classes, open_lines))
     total = classes.agg(F.sum(F.length("prefix"))).first()[0] or 0
-    rare = postings(lines, False, 1 + total // (WORD_BYTES * PART)).select("key", "block")
+    rare = postings(classes, False, 1 + total // (WORD_BYTES * PART), wanted).select("key", "block")
     # The blocks of one frequent word are dealt into chunks if they are many, and every two chunks meet in one cell.
-    often = postings(lines, True)
+    often = postings(classes, True, wanted=wanted)
     held = often.groupBy("key").agg(F.ceil(F.sum("n") / GROUP).cast("int").alias("chunks"))
     often = often.join(saved(held.where("chunks > 1"), "frequent-words"), "key", "left")
     chunks = F.coalesce("chunks", F.lit(1))
