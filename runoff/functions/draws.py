@@ -86,18 +86,18 @@ def gamma(keys: np.ndarray, shape: np.ndarray, stream: int = 0) -> np.ndarray:
     d = a - 1.0 / 3.0
     c = 1.0 / np.sqrt(9.0 * d)
     out = d.copy()
-    done = ~(np.isfinite(d) & (d > 0))  # no variate exists
+    left = np.flatnonzero(np.isfinite(d) & (d > 0))  # elsewhere no variate exists
     for first in _gamma_streams(stream):
-        if done.all():
+        if not len(left):
             break
-        z = _normals(keys, first)
-        u = uniforms(keys, first + 2)
-        v = (1.0 + c * z) ** 3
+        own, dl = keys[left], d[left]
+        z = _normals(own, first)
+        u = uniforms(own, first + 2)
+        v = (1.0 + c[left] * z) ** 3
         with np.errstate(invalid="ignore", divide="ignore"):
-            ok = (v > 0) & (np.log(u) < 0.5 * z * z + d - d * v + d * np.log(np.where(v > 0, v, 1.0)))
-        take = ok & ~done
-        out[take] = (d * v)[take]
-        done |= take
+            ok = (v > 0) & (np.log(u) < 0.5 * z * z + dl - dl * v + dl * np.log(np.where(v > 0, v, 1.0)))
+        out[left[ok]] = (dl * v)[ok]
+        left = left[~ok]
     if boost.any():
         u = uniforms(keys, stream + _BOOST)
         with np.errstate(divide="ignore"):
@@ -126,30 +126,28 @@ def poisson(keys: np.ndarray, lam: np.ndarray, stream: int = 0) -> np.ndarray:
         out[small] = k
     large = ~small
     if large.any():
-        lb, kb = lam[large], keys[large]
-        slam, loglam = np.sqrt(lb), np.log(lb)
-        b = 0.931 + 2.53 * slam
-        a = -0.059 + 0.02483 * b
-        inv_alpha = 1.1239 + 1.1328 / (b - 3.4)
-        vr = 0.9277 - 3.6224 / (b - 2.0)
-        res = np.round(lb)
-        done = ~np.isfinite(lb)  # no variate exists
+        lam_large, keys_large = lam[large], keys[large]
+        res = np.round(lam_large)
+        left = np.flatnonzero(np.isfinite(lam_large))  # elsewhere no variate exists
         for t in count():
-            if done.all():
+            if not len(left):
                 break
+            lb, kb = lam_large[left], keys_large[left]
+            b = 0.931 + 2.53 * np.sqrt(lb)
+            a = -0.059 + 0.02483 * b
             uu = uniforms(kb, stream + 1 + 2 * t) - 0.5
             vv = uniforms(kb, stream + 2 + 2 * t)
             us = 0.5 - np.abs(uu)
             k = np.floor((2.0 * a / us + b) * uu + lb + 0.43)
-            quick = (us >= 0.07) & (vv <= vr)
-            possible = (k >= 0) & ~((us < 0.013) & (vv > us))
-            kk = np.where(k >= 0, k, 0.0)
+            ok = (us >= 0.07) & (vv <= 0.9277 - 3.6224 / (b - 2.0))
+            # Only the draws that the quick test leaves open need the exact one.
+            slow = np.flatnonzero(~ok & (k >= 0) & ~((us < 0.013) & (vv > us)))
+            ls, bs, ks, ss = lb[slow], b[slow], k[slow], us[slow]
+            inv_alpha = 1.1239 + 1.1328 / (bs - 3.4)
             with np.errstate(divide="ignore", invalid="ignore"):
-                accept = np.log(vv) + np.log(inv_alpha) - np.log(a / (us * us) + b) <= -lb + kk * loglam - _log_factorial(kk)
-            ok = quick | (possible & accept)
-            take = ok & ~done
-            res[take] = k[take]
-            done |= take
+                ok[slow] = np.log(vv[slow]) + np.log(inv_alpha) - np.log(a[slow] / (ss * ss) + bs) <= -ls + ks * np.log(ls) - _log_factorial(ks)
+            res[left[ok]] = k[ok]
+            left = left[~ok]
         out[large] = res
     return out
 

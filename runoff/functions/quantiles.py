@@ -26,6 +26,14 @@ from runoff.functions.keys import as_list, join_keys, small_side
 ACCURACY = 100_000
 
 
+def list_quantile(values: str, p: float) -> Column:
+    """Exact type-7 quantile of a sorted list column; NULL for an empty one."""
+    position = F.lit(float(p)) * (F.size(values) - 1)
+    below = F.floor(position).cast("int")
+    low = F.get(values, below)
+    return low + (position - below) * (F.coalesce(F.get(values, below + 1), low) - low)
+
+
 def exact_percentiles(
     df: DataFrame,
     by: str | Sequence[str],

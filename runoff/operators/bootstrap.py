@@ -12,28 +12,37 @@ For every segment with ``dof > 0`` and a non-empty pool of scaled residuals:
 
 How it runs on Spark:
 
-* Replicates fan out with ``explode(sequence(1, replicates))`` on each past cell;
-  the pool travels as a small array per segment, so a draw is an ``element_at`` in
-  the same pipelined stage and needs no join.
-* The refit needs only sums over ranges of development periods, so each pseudo cell
-  emits three signed deltas that Spark sums per ``(segment, replicate, dev)`` with a
-  map-side partial aggregate.  The pseudo cells (cells x replicates, the largest
-  table of the job) are never shuffled or sorted; only the per-development sums move.
-  A segment holding a third of all cells still spreads over as many groups as it
-  has replicates.
+* A segment's past cells, bounded by its calendar grid, are gathered into one row.  Each
+  row is repeated for every block of replicates, so that a segment with a large triangle or
+  many replicates spreads over many tasks.
+* The three steps work on one such row after the other with NumPy
+  (:mod:`runoff.functions.replicates`) and run in one pass, as a :class:`Simulation`.
+  Pseudo cells, of which there are cells x replicates, leave their task only if asked for.
 * Draws depend only on ``(seed, segment, replicate, origin, dev)`` through
   ``xxhash64``; results are identical under any partitioning and after retries.
+
+Samples are *packed* if they have one row per segment and block, with lists of replicates;
+the summaries in :mod:`runoff.operators.margins` read them without unpacking.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
 
-from runoff.functions.draws import odp_draw
 from runoff.functions.keys import as_list, join_keys
+from runoff.functions.replicates import projected, resampled, with_noise
+
+# Ship the steps inside the tasks, so executors need not install this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 from runoff.operators.chain_ladder import fit
 
 
@@ -53,9 +62,8 @@ def bootstrap_segments(
     The pool holds the non-NULL residuals times ``adjust``, ordered by origin and
     development so that a pool index names the same residual on every run.  Its
     length is bounded by the number of past cells of the grid.  ``replicates`` and
-    ``seed`` may be Columns over the segment key (one value per segment).  ``_sid``
-    is a dense integer id that stands for the segment key in the wide stages.
-    Returns ``by, _sid, phi, _n_replicates, _seed, pool, pool_size``.
+    ``seed`` may be Columns over the segment key (one value per segment).
+    Returns ``by, phi, _n_replicates, _seed, pool``.
     """
     by = as_list(by)
     scaled = join_keys(
@@ -70,208 +78,140 @@ def bootstrap_segments(
     )
     pools = pools.select(*by, F.transform("cells", lambda c: c["r"]).alias("pool"))
     seg = join_keys(disp.where(F.col("dof") > 0).select(*by, "phi"), pools, by).where(F.size("pool") > 0)
-    # Number the segment keys alone (one small row per segment), then attach the pools.
-    ids = Window.orderBy(*[F.col(c).asc_nulls_last() for c in by])
-    numbered = seg.select(*by).select(*by, F.row_number().over(ids).cast("int").alias("_sid"))
-    seg = join_keys(seg, numbered, by)
     return seg.select(
         *by,
-        "_sid",
         "phi",
         _lit(replicates).cast("int").alias("_n_replicates"),
         _lit(seed).cast("bigint").alias("_seed"),
         "pool",
-        F.size("pool").alias("pool_size"),
     )
 
 
-def _draw(by: list[str]) -> Column:
-    """Pseudo increment of the current row: ``m + pool[idx] * sqrt(|m|)`` with a keyed index."""
-    key = F.xxhash64(F.col("_seed"), *[F.col(c) for c in by], F.col("replicate"), F.col("origin_idx"), F.col("dev"))
-    idx = (F.pmod(key, F.col("pool_size").cast("bigint")) + 1).cast("int")
-    m = F.col("fitted")
-    return m + F.element_at(F.col("pool"), idx) * F.sqrt(F.abs(m))
-
-
-REPLICATES_PER_BLOCK = 32
-PSEUDO_CELLS_PER_TASK = 2_000_000
+PSEUDO_CELLS_PER_BLOCK = 500_000
+PSEUDO_CELLS_PER_TASK = 20_000_000
+#: Pseudo cells computed at once, few enough for the processor's cache.
+PSEUDO_CELLS_AT_ONCE = 16_000
+#: Blocks whose results are passed on at once.
+ROWS = 8
 
 
-def _fan_out_partitions(cells: DataFrame) -> int:
-    """Tasks for the fan-out: enough that each writes about ``PSEUDO_CELLS_PER_TASK`` cells."""
-    spark = cells.sparkSession
-    total = cells.agg(F.sum(F.col("_n_replicates").cast("bigint"))).first()[0] or 0
-    wanted = -(-total // PSEUDO_CELLS_PER_TASK)
-    return int(max(spark.sparkContext.defaultParallelism, min(wanted, 100_000)))
+def _triangle_blocks(residuals: DataFrame, segments: DataFrame, by: list[str]) -> DataFrame:
+    """One row per segment and block of replicates, with the past ``cells`` ordered by development.
 
-
-def resample_triangles(residuals: DataFrame, segments: DataFrame, by: str | Sequence[str]) -> DataFrame:
-    """Pseudo incremental triangles, one per segment and replicate.
-
-    Replicates are dealt into blocks of about ``REPLICATES_PER_BLOCK``; the past cells
-    are repeated once per block and hash-partitioned on ``(segment, block)``, the only
-    shuffle of the bootstrap, sized by cells times blocks.  The segment's pool of
-    residuals meets them there, once per block instead of once per cell.  Each block then
-    fans out over its replicates in place.  A hot segment spreads over as many tasks as it has blocks,
-    and everything downstream keyed by ``(segment, block, replicate, ...)`` stays on
-    this partitioning.  Returns ``by, _sid, _block, replicate, origin_idx, dev,
-    fitted, pseudo_incremental`` plus ``incremental`` (the actual increment) and
-    ``valuation_idx``.
+    ``_first`` is the block's first replicate and ``_count`` how many it has.
     """
+    cell = F.struct("dev", F.col("origin_idx").cast("int").alias("origin_idx"), F.col("fitted").cast("double").alias("fitted"), F.col("incremental").cast("double").alias("incremental"))
+    cells = residuals.groupBy(*by).agg(F.max("valuation_idx").cast("int").alias("valuation_idx"), F.sort_array(F.collect_list(cell)).alias("cells"))
+    whole = join_keys(cells, segments, by).where(F.col("_n_replicates") > 0)
+    total = whole.agg(F.sum(F.size("cells").cast("bigint") * F.col("_n_replicates"))).first()[0] or 0
+    tasks = max(residuals.sparkSession.sparkContext.defaultParallelism, min(-(-total // PSEUDO_CELLS_PER_TASK), 100_000))
+    step = F.greatest(F.lit(1), F.floor(PSEUDO_CELLS_PER_BLOCK / F.size("cells"))).cast("int")
+    blocks = whole.withColumn("_first", F.explode(F.sequence(F.lit(1), F.col("_n_replicates"), step)))
+    blocks = blocks.withColumn("_count", F.least(step, F.col("_n_replicates") - F.col("_first") + 1))
+    keyed = blocks.withColumn("_key", F.xxhash64("_seed", *by)).drop("_n_replicates", "_seed")
+    return keyed.repartition(int(tasks), "_key", "_first")
+
+
+def _lists(matrices: Sequence[np.ndarray]) -> pa.Array:
+    """Matrices as lists of lists."""
+    widths = np.concatenate([np.full(len(m), m.shape[1]) for m in matrices])
+    inner = pa.ListArray.from_arrays(np.r_[0, np.cumsum(widths)].astype(np.int32), np.concatenate([m.ravel() for m in matrices]))
+    return pa.ListArray.from_arrays(np.r_[0, np.cumsum([len(m) for m in matrices])].astype(np.int32), inner)
+
+
+def _triangle(batch: pa.RecordBatch, row: int) -> dict:
+    """One block as NumPy arrays, for the steps to add to."""
+    dev, origin, fitted, incremental = (c.to_numpy(zero_copy_only=False) for c in batch["cells"][row].values.flatten())
+    key, first, count, valuation, phi = (batch[c][row].as_py() for c in ("_key", "_first", "_count", "valuation_idx", "phi"))
+    return {
+        "key": key, "replicates": np.arange(first, first + count), "valuation": valuation, "phi": np.nan if phi is None else phi,
+        "dev": dev, "origin": origin, "origins": np.unique(origin), "fitted": fitted, "pool": batch["pool"][row].values.to_numpy(zero_copy_only=False),
+        "latest": np.bincount(np.unique(origin, return_inverse=True)[1], np.nan_to_num(incremental)),
+    }
+
+
+@dataclass(frozen=True)
+class Simulation:
+    """Triangles with the steps to simulate them, which run together when results are read."""
+
+    blocks: DataFrame
+    by: list[str]
+    steps: tuple[Callable[[dict], dict], ...] = ()
+
+    def then(self, step: Callable[[dict], dict]) -> Simulation:
+        return replace(self, steps=(*self.steps, step))
+
+    def lists(self, names: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
+        """``by, also, _first, origin_idx, latest`` and the matrices ``names`` as lists of lists, a row per block."""
+        steps, kept = self.steps, [*self.by, *also, "_first"]
+        schema = StructType([self.blocks.schema[c] for c in kept]).add("origin_idx", ArrayType(IntegerType())).add("latest", ArrayType(DoubleType()))
+        for name in names:
+            schema = schema.add(name, ArrayType(ArrayType(DoubleType())))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, len(batch), ROWS):
+                    part, done = batch.slice(start, ROWS), []
+                    for row in range(len(part)):
+                        x, found = _triangle(part, row), []
+                        at_once = max(1, PSEUDO_CELLS_AT_ONCE // len(x["dev"]))
+                        for first in range(0, len(x["replicates"]), at_once):
+                            some = x | {"replicates": x["replicates"][first : first + at_once]}
+                            for step in steps:
+                                some |= step(some)
+                            found.append([some[name] for name in names])
+                        done.append(x | {name: np.concatenate(m, axis=1) for name, m in zip(names, zip(*found))})
+                    origins, latest = pa.array([x["origins"] for x in done], pa.list_(pa.int32())), pa.array([x["latest"] for x in done], pa.list_(pa.float64()))
+                    yield pa.RecordBatch.from_arrays([*[part[c] for c in kept], origins, latest, *[_lists([x[n] for x in done]) for n in names]], schema.names)
+
+        return self.blocks.mapInArrow(run, schema)
+
+    def rows(self, names: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
+        """``by, also, replicate, origin_idx, latest`` and the values ``names``, a row per replicate and origin."""
+        keys = [*self.by, *also, "_first"]
+        origins = self.lists(names, also).select(*keys, F.inline(F.arrays_zip("origin_idx", "latest", *names)))
+        rows = origins.select(*keys, "origin_idx", "latest", F.posexplode(F.arrays_zip(*names)).alias("_at", "x"))
+        return rows.select(*keys[:-1], (F.col("_first") + F.col("_at")).alias("replicate"), "origin_idx", "latest", "x.*")
+
+
+def resampled_triangles(residuals: DataFrame, segments: DataFrame, by: str | Sequence[str]) -> Simulation:
+    """Pseudo incremental triangles, one per segment and replicate, for :func:`project_replicates`."""
     by = as_list(by)
-    cells = join_keys(
-        residuals.select(*by, "origin_idx", "dev", "incremental", "fitted", "valuation_idx"),
-        segments.select(*by, "_sid", "_n_replicates", "_seed"),
-        by,
-    )
-    n_blocks = F.greatest(F.lit(1), F.ceil(F.col("_n_replicates") / REPLICATES_PER_BLOCK)).cast("int")
-    partitions = _fan_out_partitions(cells)
-
-    def dealt(rows: DataFrame) -> DataFrame:
-        """``rows`` once for every block of their segment, in the partition of that block."""
-        in_blocks = rows.withColumn("_block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-        return in_blocks.repartition(partitions, "_sid", "_block")
-
-    pools = dealt(segments.select("_sid", "_n_replicates", "pool", "pool_size")).drop("_n_replicates")
-    blocks = dealt(cells).withColumn("_n_blocks", n_blocks).join(pools, ["_sid", "_block"])
-    fanned = blocks.withColumn(
-        "replicate", F.explode(F.sequence(F.col("_block") + 1, F.col("_n_replicates"), F.col("_n_blocks")))
-    )
-    return fanned.select(
-        *by,
-        "_sid",
-        "_block",
-        "replicate",
-        "origin_idx",
-        "dev",
-        "fitted",
-        _draw(by).alias("pseudo_incremental"),
-        "incremental",
-        "valuation_idx",
+    return Simulation(_triangle_blocks(residuals, segments, by), by).then(
+        lambda x: {"pseudo": resampled(x["key"], x["replicates"], x["origin"], x["dev"], x["fitted"], x["pool"])}
     )
 
 
-def project_replicates(
-    pseudo: DataFrame, segments: DataFrame, by: str | Sequence[str], next_period: bool = False
-) -> DataFrame:
-    """Refit every pseudo triangle and project its future means.
+def resample_triangles(residuals: DataFrame, segments: DataFrame, by: str | Sequence[str]) -> DataFrame:
+    """The pseudo increments of :func:`resampled_triangles` as rows.
 
-    With ``d(i)`` the last past development of origin ``i``, the factor sums are range
-    sums over the pseudo cells: a cell ``(i, k)`` adds to the denominator of every
-    ``j`` in ``[k, d(i))`` and to the numerator of every ``j`` in ``[k - 1, d(i))``.
-    Each cell therefore emits three signed deltas keyed by development period, which
-    Spark sums per ``(segment, replicate, dev)`` with a map-side partial aggregate:
-    the pseudo cells themselves are never shuffled or sorted.  Per replicate, prefix
-    sums of the deltas give the factors, and one right-to-left fold over them gives,
-    for every origin at once, the factor to ultimate and the positive and negative
-    parts of its projected increments.  Returns one row per segment, replicate and origin with ``latest``
-    (actual), ``pseudo_latest``, ``mean_ibnr`` and ``positive`` / ``negative`` (sums of
-    the positive projected increments and of the magnitudes of the negative ones).  With
-    ``next_period`` only the first future period of every origin is projected.
+    Returns ``by, replicate, origin_idx, dev, fitted, pseudo_incremental`` plus ``incremental``
+    (the actual increment) and ``valuation_idx``.
     """
     by = as_list(by)
-    x = F.coalesce(F.col("pseudo_incremental"), F.lit(0.0))
-    k = F.col("dev")
-    d = F.col("valuation_idx") - F.col("origin_idx")
-    in_den = k < d
-    in_num = d >= 1
-    zero = F.lit(0.0)
-    deltas = F.array(
-        F.struct(k.alias("j"), F.when(in_den, x).otherwise(zero).alias("dden"), zero.alias("dnum"),
-                 F.when(in_den, F.abs(x)).otherwise(zero).alias("dabs"), zero.alias("diag"), zero.alias("act"),
-                 F.lit(0).alias("has")),
-        F.struct(F.greatest(k - 1, F.lit(0)).alias("j"), zero.alias("dden"), F.when(in_num, x).otherwise(zero).alias("dnum"),
-                 zero.alias("dabs"), zero.alias("diag"), zero.alias("act"), F.lit(0).alias("has")),
-        F.struct(d.alias("j"), F.when(in_den, -x).otherwise(zero).alias("dden"),
-                 F.when(in_num, -x).otherwise(zero).alias("dnum"), F.when(in_den, F.abs(x)).otherwise(zero).alias("dabs"),
-                 x.alias("diag"), F.coalesce(F.col("incremental"), zero).alias("act"), F.lit(1).alias("has")),
-    )
-    rows = pseudo.select("_sid", "_block", "replicate", "valuation_idx", F.inline(deltas))
-    per_dev = rows.groupBy("_sid", "_block", "replicate", "valuation_idx", "j").agg(
-        F.sum("dden").alias("dden"),
-        F.sum("dnum").alias("dnum"),
-        F.sum("dabs").alias("dabs"),
-        F.sum("diag").alias("diag"),
-        F.sum("act").alias("act"),
-        F.max("has").alias("has"),
-    )
-    per_rep = per_dev.groupBy("_sid", "_block", "replicate", "valuation_idx").agg(
-        F.sort_array(F.collect_list(F.struct("j", "dden", "dnum", "dabs", "diag", "act", "has"))).alias("cols")
-    )
-    start = F.struct(F.lit(0.0).alias("den"), F.lit(0.0).alias("num"), F.lit(0.0).alias("mag"),
-                     F.array().cast("array<double>").alias("f"))
-    last = F.size("cols") - 1
-
-    def accumulate(acc: Column, c: Column) -> Column:
-        den, num, mag = acc["den"] + c["dden"], acc["num"] + c["dnum"], acc["mag"] + c["dabs"]
-        usable = (c["j"] < last) & (F.abs(den) > F.lit(1e-12) * mag)
-        f = F.when(usable, num / den).otherwise(F.lit(1.0))
-        return F.struct(den.alias("den"), num.alias("num"), mag.alias("mag"), F.concat(acc["f"], F.array(f)).alias("f"))
-
-    per_rep = per_rep.withColumn("f", F.aggregate("cols", start, accumulate)["f"])
-
-    # Right to left over the factors: for the origin whose last past development is
-    # d, sp and sn are the sums of the positive and negative parts of its projected
-    # increments per unit of latest paid, and cdf the product of factors from d on.
-    item_type = "array<struct<sp:double,sn:double,cdf:double>>"
-    begin = F.struct(
-        F.lit(0.0).alias("sp"), F.lit(0.0).alias("sn"), F.lit(1.0).alias("cdf"), F.array().cast(item_type).alias("out")
-    )
-
-    def back(acc: Column, f: Column) -> Column:
-        ge = f >= 0
-        sp = F.greatest(f - 1, F.lit(0.0)) + F.when(ge, f * acc["sp"]).otherwise(-f * acc["sn"])
-        sn = F.greatest(1 - f, F.lit(0.0)) + F.when(ge, f * acc["sn"]).otherwise(-f * acc["sp"])
-        cdf = f * acc["cdf"]
-        item = F.struct(sp.alias("sp"), sn.alias("sn"), cdf.alias("cdf"))
-        return F.struct(sp.alias("sp"), sn.alias("sn"), cdf.alias("cdf"), F.concat(acc["out"], F.array(item)).alias("out"))
-
-    def step(f: Column) -> Column:
-        return F.struct(F.greatest(f - 1, F.lit(0.0)).alias("sp"), F.greatest(1 - f, F.lit(0.0)).alias("sn"), f.alias("cdf"))
-
-    tails = F.transform("f", step) if next_period else F.reverse(F.aggregate(F.reverse("f"), begin, back)["out"])
-    per_rep = per_rep.withColumn("tails", tails)
-
-    def project(c: Column, i: Column) -> Column:
-        t = F.element_at("tails", i + 1)
-        latest = c["diag"]
-        up = latest >= 0
-        return F.struct(
-            i.alias("last_dev"),
-            c["has"].alias("has"),
-            c["act"].alias("latest"),
-            latest.alias("pseudo_latest"),
-            (latest * (t["cdf"] - 1)).alias("mean_ibnr"),
-            F.when(up, latest * t["sp"]).otherwise(-latest * t["sn"]).alias("positive"),
-            F.when(up, latest * t["sn"]).otherwise(-latest * t["sp"]).alias("negative"),
-        )
+    blocks = resampled_triangles(residuals, segments, by).lists(["pseudo"], ["valuation_idx", "cells"])
+    cells = blocks.select(*by, "_first", "valuation_idx", F.explode(F.arrays_zip("cells", "pseudo")).alias("x"))
+    rows = cells.select(*by, "_first", "valuation_idx", "x.cells.*", F.posexplode("x.pseudo").alias("_at", "pseudo_incremental"))
+    pseudo = F.when(F.col("fitted").isNotNull(), F.col("pseudo_incremental")).alias("pseudo_incremental")
+    return rows.select(*by, (F.col("_first") + F.col("_at")).alias("replicate"), "origin_idx", "dev", "fitted", pseudo, "incremental", "valuation_idx")
 
-    projected = per_rep.select("_sid", "replicate", "valuation_idx", F.inline(F.transform("cols", project)))
-    projected = projected.where(F.col("has") > 0).select(
-        "_sid",
-        "replicate",
-        (F.col("valuation_idx") - F.col("last_dev")).cast("int").alias("origin_idx"),
-        "latest",
-        "pseudo_latest",
-        "mean_ibnr",
-        "positive",
-        "negative",
-    )
-    keys = segments.select(*by, "_sid", "phi", "_seed")
-    return join_keys(projected, keys, ["_sid"])
 
+def project_replicates(pseudo: Simulation, next_period: bool = False) -> Simulation:
+    """Refit every pseudo triangle and project its future means.
 
-def add_process_noise(projected: DataFrame, by: str | Sequence[str]) -> DataFrame:
-    """Replace projected means by over-dispersed Poisson draws; adds ``ibnr``."""
-    by = as_list(by)
-    key_cols = [F.col(c) for c in by]
+    The factors of every replicate are re-estimated from its pseudo triangle and applied to
+    its own latest diagonal.  With ``next_period`` only the first future period of every
+    origin is projected.  Adds, per origin and replicate, ``pseudo_latest``, ``mean_ibnr``,
+    ``positive`` and ``negative`` (sums of the positive projected increments and of the
+    magnitudes of the negative ones).
+    """
+    names = ("pseudo_latest", "mean_ibnr", "positive", "negative")
+    return pseudo.then(lambda x: dict(zip(names, projected(x["pseudo"], x["origin"], x["dev"], x["valuation"], next_period))))
 
-    def key(tag: int) -> Column:
-        return F.xxhash64(F.col("_seed"), *key_cols, F.col("replicate"), F.col("origin_idx"), F.lit(tag))
 
-    up = odp_draw(key(1), F.col("positive"), F.col("phi"))
-    down = odp_draw(key(2), F.col("negative"), F.col("phi"))
-    return projected.withColumn("ibnr", up - down)
+def add_process_noise(projections: Simulation) -> Simulation:
+    """Add ``ibnr``, over-dispersed Poisson draws around the projected means."""
+    return projections.then(lambda x: {"ibnr": with_noise(x["key"], x["replicates"], x["origins"], x["positive"], x["negative"], x["phi"])})
 
 
 def bootstrap_reserves(
@@ -282,26 +222,24 @@ def bootstrap_reserves(
     process: str = "od_pois",
     model: dict[str, DataFrame] | None = None,
     next_period: bool = False,
+    packed: Sequence[str] = (),
 ) -> DataFrame:
     """Simulated IBNR per segment, replicate and origin.
 
     ``process='none'`` skips the process noise and reports the projected means.  With
     ``next_period``, ``ibnr`` holds only the payments of the period after the valuation.
     Segments whose bootstrap is undefined (``dof <= 0`` or an empty pool) get their
-    rows with a NULL ``ibnr``.  Returns ``by, replicate, origin_idx, latest, ibnr``.
+    rows with a NULL ``ibnr``.  Returns ``by, replicate, origin_idx, latest, ibnr``, or
+    packed samples for many segments: ``by, origin_idx, latest`` and the lists named in
+    ``packed``, which are ``totals`` per replicate and ``ibnr`` per origin and replicate.
     """
     by = as_list(by)
     if process not in ("od_pois", "none"):
         raise ValueError("process must be 'od_pois' or 'none'")
     model = model or fit(tri, by)
     segments = bootstrap_segments(model["residuals"], model["dispersion"], by, replicates, seed)
-    pseudo = resample_triangles(model["residuals"], segments, by)
-    projected = project_replicates(pseudo, segments, by, next_period)
-    if process == "od_pois":
-        simulated = add_process_noise(projected, by)
-    else:
-        simulated = projected.withColumn("ibnr", F.col("mean_ibnr"))
-    simulated = simulated.select(*by, "replicate", "origin_idx", "latest", "ibnr")
+    simulated = project_replicates(resampled_triangles(model["residuals"], segments, by), next_period)
+    simulated = add_process_noise(simulated) if process == "od_pois" else simulated.then(lambda x: {"ibnr": x["mean_ibnr"]})
 
     undefined = join_keys(
         model["ladder"].select(*by, "origin_idx", "latest"),
@@ -309,6 +247,13 @@ def bootstrap_reserves(
         by,
         "left_anti",
     )
+    if packed:
+        origins = F.sort_array(F.collect_list(F.struct(F.col("origin_idx").cast("int").alias("origin_idx"), F.col("latest").cast("double").alias("latest"))))
+        without = undefined.groupBy(*by).agg(origins.alias("o"))
+        blocks = simulated.then(lambda x: {"totals": x["ibnr"].sum(axis=0, keepdims=True)}).lists(packed)
+        without = without.select(*by, "o.origin_idx", "o.latest", *[F.lit(None).cast(blocks.schema[c].dataType).alias(c) for c in packed])
+        samples = blocks.drop("_first").unionByName(without)
+        return samples.withColumn("totals", F.col("totals")[0]) if "totals" in packed else samples
     counts = model["dispersion"].select(*by, _lit(replicates).cast("int").alias("_n_replicates"))
     undefined = join_keys(undefined, counts, by).select(
         *by,
@@ -317,4 +262,4 @@ def bootstrap_reserves(
         "latest",
         F.lit(None).cast("double").alias("ibnr"),
     )
-    return simulated.unionByName(undefined)
+    return simulated.rows(["ibnr"]).unionByName(undefined)

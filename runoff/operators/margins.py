@@ -1,9 +1,9 @@
 """Summaries of simulated reserves and risk margins.
 
 Input is the table of samples from :func:`runoff.operators.bootstrap.bootstrap_reserves`
-(``by, replicate, origin_idx, latest, ibnr``).  Quantiles interpolate linearly between
-order statistics (Hyndman and Fan type 7), which is what Spark's exact ``percentile``
-does; each group holds one value per replicate, so exact quantiles are cheap here.
+(``by, replicate, origin_idx, latest, ibnr``), or its packed form for many segments.
+Quantiles interpolate linearly between order statistics (Hyndman and Fan type 7); each
+group holds one value per replicate, so exact quantiles are cheap here.
 
 Margins are one-sided and not floored at zero:
 
@@ -17,10 +17,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runoff.functions.keys import as_list, join_keys
+from runoff.functions.quantiles import list_quantile
 
 DIVERSIFIED = "Risk Margin @ 75% CI"
 SUMMED = "Risk Margin from Summing"
@@ -35,6 +36,22 @@ def replicate_totals(samples: DataFrame, by: str | Sequence[str] = "statutory_cl
     )
 
 
+def _is_packed(samples: DataFrame) -> bool:
+    return "replicate" not in samples.columns
+
+
+def total_lists(samples: DataFrame, by: str | Sequence[str] = "statutory_class") -> DataFrame:
+    """Total latest and the list ``totals`` of total IBNR, in one or several rows per segment.
+
+    ``totals`` is NULL or empty where the bootstrap is undefined.
+    """
+    by = as_list(by)
+    if not _is_packed(samples):
+        return replicate_totals(samples, by).groupBy(*by).agg(F.max("latest").alias("latest"), F.collect_list("total_ibnr").alias("totals"))
+    latest = F.aggregate("latest", F.lit(0.0), lambda total, x: total + x)
+    return samples.select(*by, latest.alias("latest"), "totals")
+
+
 def _pct_name(p: float) -> str:
     return f"ibnr_{round(p * 100):d}"
 
@@ -44,27 +61,35 @@ def reserve_summary(
 ) -> DataFrame:
     """Latest, mean ultimate, mean IBNR, its sample SD and quantiles of the total IBNR."""
     by = as_list(by)
-    totals = replicate_totals(samples, by)
-    stats = totals.groupBy(*by).agg(
-        F.max("latest").alias("latest"),
-        F.avg("total_ibnr").alias("mean_ibnr"),
-        F.stddev_samp("total_ibnr").alias("sd_ibnr"),
-        F.percentile(F.col("total_ibnr"), F.array(*[F.lit(float(p)) for p in probs])).alias("_q"),
-    )
-    return stats.select(
+    values = total_lists(samples, by).groupBy(*by).agg(F.max("latest").alias("latest"), F.sort_array(F.flatten(F.collect_list("totals"))).alias("_t"))
+    start = F.struct(F.lit(0).alias("n"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("squares"))
+
+    def add(acc: Column, x: Column) -> Column:
+        """Running mean and sum of squared deviations from it."""
+        mean = acc["mean"] + (x - acc["mean"]) / (acc["n"] + 1)
+        return F.struct((acc["n"] + 1).alias("n"), mean.alias("mean"), (acc["squares"] + (x - acc["mean"]) * (x - mean)).alias("squares"))
+
+    moments = F.when(F.size("_t") > 0, F.aggregate("_t", start, add)).alias("m")
+    quantiles = [list_quantile("_t", p).alias(_pct_name(p)) for p in probs]
+    return values.select(*by, "latest", moments, *quantiles).select(
         *by,
         "latest",
-        (F.col("latest") + F.col("mean_ibnr")).alias("mean_ultimate"),
-        "mean_ibnr",
-        "sd_ibnr",
-        *[F.col("_q")[i].alias(_pct_name(p)) for i, p in enumerate(probs)],
+        (F.col("latest") + F.col("m.mean")).alias("mean_ultimate"),
+        F.col("m.mean").alias("mean_ibnr"),
+        F.sqrt(F.try_divide("m.squares", F.col("m.n") - 1)).alias("sd_ibnr"),
+        *[_pct_name(p) for p in probs],
     )
 
 
 def origin_quantiles(samples: DataFrame, by: str | Sequence[str] = "statutory_class", p: float = 0.75) -> DataFrame:
     """Quantile ``p`` of the simulated IBNR of every origin."""
     by = as_list(by)
-    return samples.groupBy(*by, "origin_idx").agg(F.percentile("ibnr", float(p)).alias(_pct_name(p)))
+    if not _is_packed(samples):
+        return samples.groupBy(*by, "origin_idx").agg(F.percentile("ibnr", float(p)).alias(_pct_name(p)))
+    ibnr = F.coalesce("ibnr", F.array().cast("array<array<double>>")).alias("ibnr")
+    origins = samples.select(*by, "origin_idx", ibnr).select(*by, F.inline(F.arrays_zip("origin_idx", "ibnr")))
+    values = origins.groupBy(*by, "origin_idx").agg(F.sort_array(F.flatten(F.collect_list("ibnr"))).alias("_t"))
+    return values.select(*by, "origin_idx", list_quantile("_t", p).alias(_pct_name(p)))
 
 
 def risk_margins(

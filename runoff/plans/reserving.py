@@ -34,10 +34,13 @@ def _samples(spark: SparkSession, tables_dir: str, process: str = "od_pois") ->
     return boot.bootstrap_reserves(tri, BY, REPLICATES, SEED, process=process, model=model)
 
 
-def _pseudo(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def _residuals_and_segments(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     _, model = claims_model(spark, tables_dir)
-    segs = boot.bootstrap_segments(model["residuals"], model["dispersion"], BY, REPLICATES, SEED)
-    return boot.resample_triangles(model["residuals"], segs, BY), segs
+    return model["residuals"], boot.bootstrap_segments(model["residuals"], model["dispersion"], BY, REPLICATES, SEED)
+
+
+def _projected(spark: SparkSession, tables_dir: str) -> boot.Simulation:
+    return boot.project_replicates(boot.resampled_triangles(*_residuals_and_segments(spark, tables_dir), BY))
 
 
 def bootstrap_reserves(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,20 +50,19 @@ def bootstrap_reserves(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resample_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pseudo incremental triangles per class and replicate."""
-    pseudo, _ = _pseudo(spark, tables_dir)
+    pseudo = boot.resample_triangles(*_residuals_and_segments(spark, tables_dir), BY)
     return pseudo.select(*BY, "replicate", "origin_idx", "dev", "fitted", "pseudo_incremental")
 
 
 def project_replicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refitted pseudo triangles: projected future means per class, replicate and origin."""
-    projected = boot.project_replicates(*_pseudo(spark, tables_dir), BY)
+    projected = _projected(spark, tables_dir).rows(["pseudo_latest", "mean_ibnr", "positive", "negative"])
     return projected.select(*BY, "replicate", "origin_idx", "latest", "pseudo_latest", "mean_ibnr", "positive", "negative")
 
 
 def add_process_noise(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Projected means with their over-dispersed Poisson draws."""
-    projected = boot.add_process_noise(boot.project_replicates(*_pseudo(spark, tables_dir), BY), BY)
-    return projected.select(*BY, "replicate", "origin_idx", "mean_ibnr", "phi", "ibnr")
+    return boot.add_process_noise(_projected(spark, tables_dir)).rows(["mean_ibnr", "ibnr"], also=["phi"]).select(*BY, "replicate", "origin_idx", "mean_ibnr", "phi", "ibnr")
 
 
 def _materialized_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,7 +112,7 @@ def reserve_ecdf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest actual increment per loss year against its resampled values."""
-    pseudo, _ = _pseudo(spark, tables_dir)
+    pseudo = boot.resample_triangles(*_residuals_and_segments(spark, tables_dir), BY)
     return diagnostics.latest_backtest(pseudo, BY)
 
 

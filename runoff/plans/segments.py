@@ -63,16 +63,15 @@ def segment_dispersion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cl.fit(segment_triangle(spark, tables_dir), BY)["dispersion"]
 
 
-def _segment_bootstrap(spark: SparkSession, tables_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
+def _segment_bootstrap(spark: SparkSession, tables_dir: str, lists: list[str]) -> tuple[dict[str, DataFrame], DataFrame]:
     tri = materialize(segment_triangle(spark, tables_dir))
     model = fit_and_keep(tri, BY)
-    samples = materialize(boot.bootstrap_reserves(tri, BY, REPLICATES, SEED, model=model))
-    return model, samples
+    return model, boot.bootstrap_reserves(tri, BY, REPLICATES, SEED, model=model, packed=lists)
 
 
 def segment_bootstrap_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chain-ladder IBNR and bootstrap statistics of the total IBNR per segment."""
-    model, samples = _segment_bootstrap(spark, tables_dir)
+    model, samples = _segment_bootstrap(spark, tables_dir, ["totals"])
     summary = margins.reserve_summary(samples, BY)
     totals = cl.ladder_totals(model["ladder"], BY).select(*BY, F.col("ibnr").alias("cl_ibnr"))
     out = join_keys(summary, totals, BY, "left")
@@ -81,7 +80,7 @@ def segment_bootstrap_summary(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def segment_risk_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both 75% risk margins per segment."""
-    _, samples = _segment_bootstrap(spark, tables_dir)
+    samples = materialize(_segment_bootstrap(spark, tables_dir, [])[1])
     return margins.risk_margins(margins.reserve_summary(samples, BY), margins.origin_quantiles(samples, BY), BY)
 
 

@@ -2,8 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from runoff.operators import diagnostics, margins
+from runoff.operators import bootstrap, diagnostics, margins, triangles
 from runoff.sources.sinks import write_risk_margin
 
 CHANCE = np.random.default_rng(5)
@@ -59,3 +60,18 @@ def test_latest_payments_among_resampled_ones(spark):
     (r,) = diagnostics.latest_backtest(pseudo).collect()
     assert (r.dev, r.actual) == (1, 110) and r.actual_rank == pytest.approx((values <= 110).mean())
     assert (r.min_resampled, r.median, r.max_resampled, r.mean_resampled) == pytest.approx((values.min(), np.median(values), values.max(), values.mean()))
+
+
+def test_packed_samples_have_the_same_margins_in_blocks(spark, monkeypatch):
+    rows = [(s, 2010 + i, j, float(v), 2010 + i + j) for s, k in (("a", 1), (None, 3)) for i, r in enumerate([[100, 60, 30, 9], [120, 50, 40], [90, 70], [110]]) for j, v in enumerate(x * k + i for x in r)]
+    cells = spark.createDataFrame([*rows, ("one cell", 2010, 0, 5.0, 2010)], "segment string, origin_idx int, dev int, incremental double, paid_idx int")
+    cells = cells.withColumn("incremental", F.col("incremental").cast("decimal(38,2)"))
+    tri = triangles.calendar_triangle(triangles.with_valuation(cells, "segment", "segment"), "segment").cache()
+    found = []
+    for packed, block in (((), 500_000), (("totals", "ibnr"), 500_000), (("totals", "ibnr"), 70)):
+        monkeypatch.setattr(bootstrap, "PSEUDO_CELLS_PER_BLOCK", block)
+        samples = bootstrap.bootstrap_reserves(tri, "segment", 50, 3, packed=packed)
+        assert packed == () or samples.count() == (3 if block > 70 else 2 * 8 + 1)
+        summary, quantiles = margins.reserve_summary(samples, "segment"), margins.origin_quantiles(samples, "segment")
+        found.append([x for df in (summary.orderBy("segment"), quantiles.orderBy("segment", "origin_idx")) for r in df.collect() for x in r[1:]])
+    assert found[1] == pytest.approx(found[0]) and found[2] == pytest.approx(found[0])
