@@ -80,7 +80,7 @@ def segment_bootstrap_summary(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def segment_risk_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both 75% risk margins per segment."""
-    samples = materialize(_segment_bootstrap(spark, tables_dir, [])[1])
+    samples = materialize(_segment_bootstrap(spark, tables_dir, ["totals", "ibnr"])[1])
     return margins.risk_margins(margins.reserve_summary(samples, BY), margins.origin_quantiles(samples, BY), BY)
 
 
