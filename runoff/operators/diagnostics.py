@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runoff.functions.keys import as_list, join_keys
-from runoff.operators.margins import replicate_totals
+from runoff.operators.margins import replicate_totals, total_lists
 from runoff.operators.triangles import MONEY
 
 FIVE = (0.0, 0.25, 0.5, 0.75, 1.0)
@@ -125,7 +125,7 @@ def next_period_backtest(
     expected = join_keys(older["ladder"], factors, [*by, "last_dev"]).groupBy(*by).agg(
         F.sum(F.col("latest") * (F.col("factor") - 1)).alias("expected")
     )
-    totals = join_keys(replicate_totals(samples, by).select(*by, "total_ibnr"), actual.select(*by, "actual"), by)
+    totals = join_keys(total_lists(samples, by).select(*by, "totals"), actual.select(*by, "actual"), by).select(*by, "actual", F.explode("totals").alias("total_ibnr"))
     gap = F.col("total_ibnr") - F.col("actual").cast("double")
     levels = totals.groupBy(*by).agg(F.avg(F.when(F.abs(gap) <= 0.01, 0.5).otherwise((gap < 0).cast("double"))).alias("level"))
     x = join_keys(join_keys(actual, expected, by, "left"), levels, by, "left")

@@ -93,7 +93,7 @@ def next_year_range_backtest(spark: SparkSession, tables_dir: str, out_dir: str
     tri = materialize(segment_triangle(spark, tables_dir))
     before = triangles.period_earlier(tri)
     model = fit_and_keep(before, BY)
-    samples = boot.bootstrap_reserves(before, BY, REPLICATES, SEED, model=model, next_period=True)
+    samples = boot.bootstrap_reserves(before, BY, REPLICATES, SEED, model=model, next_period=True, packed=["totals"])
     tested = materialize(diagnostics.next_period_backtest(tri, model, samples, BY))
     write_table(diagnostics.range_coverage(tested), f"{(out_dir or work_dir(spark, 'range-backtest')).rstrip('/')}/range_coverage")
     return tested.withColumnRenamed("valuation_idx", "year")
