@@ -59,3 +59,21 @@ def test_similar_documents_share_sequences(spark):
     for r in packed(spark.createDataFrame(rows, "doc_id long, text string"), capacity=1024):
         topics_of[r.sequence_id].add(r.doc_id % 4)
     assert np.mean([len(x) for x in topics_of.values()]) < 2
+
+
+def test_words_tokenized_together_have_their_own_ids():
+    encoder = curve_packing.Encoder(read_vocabulary())
+    # Made-up words; some letters become several characters in lower case or when composed.
+    words = ["plain", "Straße", "übergrößenträger", "\u0130stanbul", "\u0958", "it's", "a1b2", "--", "日本語", "x" * 300] + [f"w{'abcdefgh'[i % 8]}{'xyz'[i % 3]}" for i in range(24)]
+    calls, tokenizer = [], encoder.tokenizer
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            calls.append(len(texts))
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    for own, most in ((words, len(words) + 1), ([w for w in words if w.isascii() and w.isalpha()], 1)):
+        encoder.tokenizer, calls[:] = Counted(), []
+        found = dict(encoder.word_ids(own))
+        assert {w: np.frombuffer(ids, np.uint32).tolist() for w, ids in found.items()} == {w: tokenizer.encode(w, add_special_tokens=False).ids for w in own}
+        assert sum(calls) <= most
