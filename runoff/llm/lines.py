@@ -13,13 +13,16 @@ whose bytes compress well and which cost Spark a row each.
 
 To remove lines, the earliest of all candidates of a line is verified first.  That settles
 nearly all members of a large family of similar lines without listing its pairs; only lines
-left open by a failed candidate are compared with all the others.  The links between lines
-need every pair, so for them all candidates are verified.
+left open by a failed candidate are compared with all the others.
+
+Links between lines are counted where the lines of one prefix word meet, with their full sets
+at hand, and each pair only under its first shared word.  So no pairs are written or shuffled,
+however large a family of similar lines is; only comparing them grows with its square.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,8 +42,10 @@ COUNTERS = 1 << 20
 GROUP = 4096
 #: Postings of rarer words that share one key of the shuffle.
 PART = 1 << 14
-#: Postings that a task compares at once, and pairs that it gathers before it passes them on.
+#: Postings that a task compares at once, and pairs that it gathers before it keeps the earliest of each line.
 PAIRS = 1 << 18
+#: Words of the sets that a task compares at once, unless one prefix word has more.
+SET_WORDS = 1 << 20
 #: Most keys that the filters are sized for which pick the texts and lines to verify; fuller ones only pick more.
 FILTER_KEYS = 1 << 22
 
@@ -78,7 +83,9 @@ class LineSets:
     def __init__(self, hashes: np.ndarray, line: np.ndarray, frequency: np.ndarray) -> None:
         often = np.minimum(frequency[(hashes % np.uint64(COUNTERS)).astype(np.int64)], (1 << 23) - 1).astype(np.uint64)
         code = often << np.uint64(40) | hashes >> np.uint64(24)
-        order = np.lexsort((code, line))
+        order = np.argsort(code)
+        # Few lines have small numbers, which sort faster.
+        order = order[np.argsort(line[order].astype(np.min_scalar_type(int(line.max(initial=0)))), kind="stable")]
         code, line = code[order], line[order]
         new = np.r_[True, (code[1:] != code[:-1]) | (line[1:] != line[:-1])][: len(code)]
         self.codes, self.line = code[new], line[new]
@@ -155,14 +162,16 @@ def described_lines(docs: DataFrame, frequency: Shared, similarity: float) -> Da
 
 
 def line_classes(described: DataFrame) -> DataFrame:
-    """One row per distinct word set: ``id``, IDENTITY, its first line and that line's ``prefix``."""
+    """One row per distinct word set: ``id``, IDENTITY, the number of ``copies``, its first line and that line's ``prefix``."""
     first = F.min(F.struct("doc_id", "text_hash", "line", "prefix")).alias("first")
-    classes = described.where("line is not null").groupBy(*IDENTITY).agg(first)
-    return classes.select(*IDENTITY, "first.*").withColumn("id", F.xxhash64(*IDENTITY))
+    classes = described.where("line is not null").groupBy(*IDENTITY).agg(first, F.count("*").alias("copies"))
+    return classes.select(*IDENTITY, "copies", "first.*").withColumn("id", F.xxhash64(*IDENTITY))
 
 
 #: A line class under one word of its prefix.
-POSTING = np.dtype([("word", "u8"), ("id", "i8"), ("sketch", "u8"), ("doc_id", "i8"), ("line", "i4"), ("size", "i4"), ("place", "i4"), ("wanted", "?")])
+POSTING = np.dtype([
+    ("word", "u8"), ("prior", "u8"), ("id", "i8"), ("sketch", "u8"), ("doc_id", "i8"), ("line", "i4"), ("size", "i4"), ("place", "i4"), ("wanted", "?"),
+])
 
 
 def packed(rows: np.ndarray) -> bytes:
@@ -196,12 +205,12 @@ def open_filters(classes: DataFrame, open_lines: DataFrame) -> OpenLines:
     return OpenLines(ids, bloom(classes.select("id", "prefix").mapInArrow(words, "a long, b long"), FILTER_KEYS, 0.01, 1))
 
 
-def postings(classes: DataFrame, frequent: bool, parts: int = 1, wanted: Shared | None = None) -> DataFrame:
+def postings(classes: DataFrame, frequent: bool, parts: int = 1, wanted: Shared | None = None, ordered: bool = True) -> DataFrame:
     """``key, n, block``: packed blocks of ``n`` postings, of the ``frequent`` words or of the others.
 
     The key is the word if it is frequent; the others are dealt out by word to ``parts`` keys.
     ``wanted`` shares the :class:`OpenLines` to find candidates for, by default all lines; words
-    that none of them holds are left out.
+    that none of them holds are left out.  Only ``ordered`` postings tell where their lines stand.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,9 +228,11 @@ def postings(classes: DataFrame, frequent: bool, parts: int = 1, wanted: Shared
             line = np.repeat(np.arange(len(counts)), counts)[own]
             rows = np.zeros(len(own), POSTING)
             rows["word"], rows["place"], rows["wanted"] = words[own], place[own], is_wanted[line]
-            for name in ("id", "sketch", "line", "size"):
+            rows["prior"] = np.where(place[own] > 0, words[own - 1], np.uint64(0))
+            for name in ("id", "sketch", "size", "line")[: 4 if ordered else 3]:
                 rows[name] = batch[name].to_numpy(zero_copy_only=False)[line]
-            rows["doc_id"] = batch["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()[line]
+            if ordered:
+                rows["doc_id"] = batch["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()[line]
             new = np.flatnonzero(np.r_[True, key[1:] != key[:-1]][: len(key)])
             since = np.arange(len(key)) - np.repeat(new, np.diff(np.r_[new, len(key)]))
             starts = np.flatnonzero(since % max(1, GROUP // 8) == 0)
@@ -231,33 +242,31 @@ def postings(classes: DataFrame, frequent: bool, parts: int = 1, wanted: Shared
     return classes.select("id", "sketch", "doc_id", "line", "size", "prefix").mapInArrow(pack, "key long, n long, block binary")
 
 
-def candidates(classes: DataFrame, similarity: float, everything: bool, open_lines: DataFrame | None = None) -> DataFrame:
-    """Pairs ``later, earlier, more`` of classes that may match, by their ``id``.
+def cells(rows: DataFrame, chunks: Column, own: Column) -> DataFrame:
+    """``rows`` once per ``cell`` that they belong to: those of a frequent word are dealt into ``chunks``, and every two chunks meet in one cell."""
+    return rows.withColumn("cell", F.explode(F.transform(F.sequence(F.lit(0), chunks - 1), lambda c: F.struct(F.least(c, own).alias("a"), F.greatest(c, own).alias("b")))))
+
 
-    With ``everything`` all earlier candidates of a class are returned.  Otherwise it comes
-    with the earliest one that each of its prefix words gives; ``more`` tells whether there
-    were others.  ``open_lines`` lists the ``id`` of the later classes, by default all; a few
-    others may come with them.
+def matched_postings(
+    classes: DataFrame, similarity: float, open_lines: DataFrame | None, ordered: bool, pick: Callable[[np.ndarray, Iterator], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """What ``pick`` makes of postings and the pairs of their numbers that may match, a part of the words at a time.
+
+    ``open_lines`` lists the ``id`` of the lines to find candidates for, by default all; a few others may come with them.
     """
     wanted = None if open_lines is None else Shared(classes.sparkSession, open_filters(classes, open_lines))
     total = classes.agg(F.sum(F.length("prefix"))).first()[0] or 0
-    rare = postings(classes, False, 1 + total // (WORD_BYTES * PART), wanted).select("key", "block")
-    # The blocks of one frequent word are dealt into chunks if they are many, and every two chunks meet in one cell.
-    often = postings(classes, True, wanted=wanted)
+    rare = postings(classes, False, 1 + total // (WORD_BYTES * PART), wanted, ordered).select("key", "block")
+    often = postings(classes, True, wanted=wanted, ordered=ordered)
     held = often.groupBy("key").agg(F.ceil(F.sum("n") / GROUP).cast("int").alias("chunks"))
     often = often.join(saved(held.where("chunks > 1"), "frequent-words"), "key", "left")
     chunks = F.coalesce("chunks", F.lit(1))
-    own = F.pmod(F.xxhash64("block"), chunks).cast("int")
-    cells = F.transform(F.sequence(F.lit(0), chunks - 1), lambda c: F.struct(F.least(c, own), F.greatest(c, own)))
-    often = often.select("key", "block", F.explode(cells).alias("cell")).select(F.xxhash64("key", "cell").alias("key"), "block")
+    often = cells(often, chunks, F.pmod(F.xxhash64("block"), chunks).cast("int")).select(F.xxhash64("key", "cell").alias("key"), "block")
     least = similarity / (1 + similarity)
 
-    def match(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
-        rows = rows[np.lexsort((rows["size"], rows["word"]))]
-        word, ids, sketch, size, place, wanted = (np.ascontiguousarray(rows[c]) for c in ("word", "id", "sketch", "size", "place", "wanted"))
-        order = np.empty(len(rows), np.int64)
-        order[np.lexsort((ids, rows["line"], rows["doc_id"]))] = np.arange(len(rows))
-        at, shift, found, held = np.arange(len(rows)), 0, [np.empty((2, 0), np.int64)], 0
+    def match(rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        word, prior, ids, sketch, size, place, wanted = (np.ascontiguousarray(rows[c]) for c in ("word", "prior", "id", "sketch", "size", "place", "wanted"))
+        at, shift = np.arange(len(rows)), 0
         while len(at):
             shift += 1
             at = at[at + shift < len(rows)]
@@ -266,34 +275,24 @@ def candidates(classes: DataFrame, similarity: float, everything: bool, open_lin
             needed = np.ceil(least * (size[a] + size[b]) - 1e-9)
             apart = np.bitwise_count(sketch[a] ^ sketch[b])
             fits = (np.minimum(size[a] - place[a], size[b] - place[b]) >= needed) & (size[a] + size[b] - apart >= 2 * needed)
-            a, b = a[fits], b[fits]
-            late = order[a] > order[b]
-            later, earlier = np.where(late, a, b), np.where(late, b, a)
-            keep = wanted[later] & (ids[later] != ids[earlier])
-            found.append(np.stack([later[keep], earlier[keep]]))
-            held += int(keep.sum())
-            if everything and held > PAIRS:
-                later, earlier = np.concatenate(found, axis=1)
-                yield pa.RecordBatch.from_pydict({"later": ids[later], "earlier": ids[earlier], "more": np.zeros(len(later), bool)})
-                found, held = [np.empty((2, 0), np.int64)], 0
-        later, earlier = np.concatenate(found, axis=1)
-        more = np.zeros(len(later), bool)
-        if not everything and len(later):
-            by = np.lexsort((order[earlier], later))
-            later, earlier = later[by], earlier[by]
-            first = np.flatnonzero(np.r_[True, later[1:] != later[:-1]])
-            more = np.diff(np.r_[first, len(later)]) > 1
-            later, earlier = later[first], earlier[first]
-        yield pa.RecordBatch.from_pydict({"later": ids[later], "earlier": ids[earlier], "more": more})
+            # Lines that share the word before this one meet there.
+            fits &= ((prior[a] != prior[b]) | (prior[a] == 0)) & (wanted[a] | wanted[b]) & (ids[a] != ids[b])
+            yield a[fits], b[fits]
 
     def match_stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Whole keys at a time, from blocks sorted by key."""
+
+        def picked() -> pa.RecordBatch:
+            rows = np.concatenate(gathered)
+            rows = rows[np.lexsort((rows["size"], rows["word"]))]
+            return pick(rows, match(rows))
+
         gathered: list[np.ndarray] = []
         size, last = 0, None
         for batch in batches:
             for key, data in zip(batch["key"].to_pylist(), batch["block"].to_pylist()):
                 if key != last and size > PAIRS:
-                    yield from match(np.concatenate(gathered))
+                    yield picked()
                     gathered, size = [], 0
                 rows = unpacked(data)
                 # Cells of one frequent word stay apart.
@@ -301,17 +300,50 @@ def candidates(classes: DataFrame, similarity: float, everything: bool, open_lin
                 gathered.append(rows)
                 size, last = size + len(rows), key
         if gathered:
-            yield from match(np.concatenate(gathered))
+            yield picked()
+
+    return rare.unionByName(often).repartition("key").sortWithinPartitions("key").mapInArrow(match_stream, schema)
+
+
+def earliest_candidates(classes: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``later, earlier, more`` of classes that may match, by their ``id``.
+
+    A class comes with the earliest candidate that each of its prefix words gives; ``more``
+    tells whether there were others.
+    """
+
+    def earliest(rows: np.ndarray, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        order = np.empty(len(rows), np.int64)
+        order[np.lexsort((rows["id"], rows["line"], rows["doc_id"]))] = np.arange(len(rows))
+        # Of each later line only the first candidate and their number stay, so large families take no memory.
+        first, times = np.full(len(rows), len(rows)), np.zeros(len(rows), np.int64)
+        for a, b in pairs:
+            late = order[a] > order[b]
+            later, earlier = np.where(late, a, b), np.where(late, b, a)
+            np.minimum.at(first, later, order[earlier])
+            times += np.bincount(later, minlength=len(rows))
+        later, at = np.flatnonzero(times), np.argsort(order)
+        return pa.RecordBatch.from_pydict({"later": rows["id"][later], "earlier": rows["id"][at[first[later]]], "more": times[later] > 1})
 
-    blocks = rare.unionByName(often).repartition("key").sortWithinPartitions("key")
-    found = blocks.mapInArrow(match_stream, "later long, earlier long, more boolean")
+    found = matched_postings(classes, similarity, None, True, earliest, "later long, earlier long, more boolean")
     return found.groupBy("later", "earlier").agg(F.max("more").alias("more"))
 
 
-def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, frequency: Shared, similarity: float) -> DataFrame:
-    """``pairs`` with ``similar``, whether the full word sets of both classes reach the similarity."""
-    ids = pairs.select(F.explode(F.array("later", "earlier")).alias("id")).distinct()
-    named = saved(classes.join(ids, "id", "left_semi").select("id", *IDENTITY, "text_hash"), "lines-to-verify")
+def meeting_words(classes: DataFrame, similarity: float, open_lines: DataFrame | None = None) -> DataFrame:
+    """``id, word``: the prefix words under which a class has candidates, for ``open_lines`` or all and the candidates alike."""
+
+    def met(rows: np.ndarray, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        has = np.zeros(len(rows), bool)
+        for a, b in pairs:
+            has[a] = has[b] = True
+        return pa.RecordBatch.from_pydict({"id": rows["id"][has], "word": (rows["word"][has] & np.uint64((1 << 40) - 1)).view(np.int64)})
+
+    return matched_postings(classes, similarity, open_lines, False, met, "id long, word long").distinct()
+
+
+def word_sets(ids: DataFrame, classes: DataFrame, docs: DataFrame, frequency: Shared) -> DataFrame:
+    """The classes ``id, size, sketch, doc_id, line`` of ``ids`` with ``words``, their sets without words that the corpus holds once."""
+    named = saved(classes.join(ids, "id", "left_semi").select("id", *IDENTITY, "text_hash", "doc_id", "line"), "lines-to-verify")
     size = min(FILTER_KEYS, max(1, named.count()))
     in_texts = Shared(docs.sparkSession, bloom(named.select(F.col("text_hash").alias("a"), F.col("text_hash").alias("b")), size, 0.01, 1))
     wanted = Shared(docs.sparkSession, bloom(named.select(F.col("set_hash").alias("a"), F.col("sketch").alias("b")), size, 0.01, 1))
@@ -323,16 +355,117 @@ def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, frequency: S
                 keep = wanted.value.has(sets.set_hash, sets.sketch)
                 _, first = np.unique(sets.set_hash[keep], return_index=True)
                 own = np.flatnonzero(keep)[first]
+                words = [packed_words(sets.codes[sets.starts[i] : sets.starts[i] + sets.sizes[i]]) for i in own]
                 yield from record_batches(
                     set_hash=sets.set_hash[own].tolist(), size=pa.array(sets.sizes[own], pa.int32()), sketch=sets.sketch[own].tolist(),
-                    words=[sets.codes[sets.starts[i] : sets.starts[i] + sets.sizes[i]].view(np.int64) for i in own],
+                    words=[w[w.any(axis=1)].tobytes() for w in words],
                 )
 
-    read_sets = docs.mapInArrow(read, "set_hash long, size int, sketch long, words array<long>")
-    sets = saved(read_sets.join(named, IDENTITY).groupBy("id").agg(F.first("words").alias("words")), "line-sets")
-    both = pairs.join(sets.toDF("later", "x"), "later").join(sets.toDF("earlier", "y"), "earlier")
-    shared = F.size(F.array_intersect("x", "y"))
-    return both.select("later", "earlier", "more", (shared >= similarity * (F.size("x") + F.size("y") - shared) - 1e-9).alias("similar"))
+    found = docs.mapInArrow(read, "set_hash long, size int, sketch long, words binary").join(named.drop("text_hash"), IDENTITY)
+    return saved(found.dropDuplicates(["id"]).select("id", "size", "sketch", "doc_id", "line", "words"), "line-sets")
+
+
+class SharedWords:
+    """The word sets of several lines, to count what two of them share."""
+
+    def __init__(self, sets: list[bytes]) -> None:
+        self.words = unpacked_words(b"".join(sets))
+        self.sizes = np.array([len(s) // WORD_BYTES for s in sets], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        known, self.number = np.unique(self.words, return_inverse=True)
+        self.known = len(known)
+        self.table = np.sort(np.repeat(np.arange(len(sets)), self.sizes) * self.known + self.number)
+
+    def count(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many words each line of ``a`` shares with that of ``b``, and the rarest of them; there must be one."""
+        sizes = self.sizes[a]
+        first = np.cumsum(sizes) - sizes
+        at = np.arange(sizes.sum()) + np.repeat(self.starts[a] - first, sizes)
+        sought = np.repeat(b, sizes) * self.known + self.number[at]
+        found = self.table[np.minimum(np.searchsorted(self.table, sought), len(self.table) - 1)] == sought
+        rarest = np.minimum.reduceat(np.where(found, at, len(self.words) - 1), first)
+        return np.add.reduceat(found.astype(np.int64), first), self.words[rarest]
+
+
+def line_links(classes: DataFrame, docs: DataFrame, frequency: Shared, similarity: float, open_lines: DataFrame | None = None) -> DataFrame:
+    """``id, links, repeats`` of the classes that match others: how many, and whether an earlier one is among them.
+
+    With ``open_lines`` only what is said of those is complete.
+    """
+    words = saved(meeting_words(classes, similarity, open_lines), "meeting-words")
+    sets = word_sets(words.select("id").distinct(), classes, docs, frequency)
+    held = saved(words.groupBy("word").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("chunks")).where("chunks > 1"), "frequent-words")
+    chunks = F.coalesce("chunks", F.lit(1))
+    dealt = words.join(held, "word", "left").withColumn("chunk", F.pmod(F.xxhash64("id"), chunks).cast("int"))
+    placed = cells(dealt, chunks, F.col("chunk")).select("id", "word", "chunk", F.xxhash64("word", "cell").alias("key"), (F.col("cell.a") != F.col("cell.b")).alias("mixed"))
+
+    def count(rows: pa.Table) -> pa.RecordBatch:
+        rows = rows.take(np.lexsort((rows["size"].to_numpy(), rows["key"].to_numpy())))
+        key, word, size, sketch, chunk, mixed, ids, line = (rows[c].to_numpy() for c in ("key", "word", "size", "sketch", "chunk", "mixed", "id", "line"))
+        sketch = sketch.view(np.uint64)
+        doc_id = rows["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy() if rows["doc_id"].null_count else rows["doc_id"].to_numpy()
+        order = np.empty(len(rows), np.int64)
+        order[np.lexsort((ids, line, doc_id))] = np.arange(len(rows))
+        sets, links, repeats = SharedWords(rows["words"].to_pylist()), np.zeros(len(rows), np.int64), np.zeros(len(rows), bool)
+        at, shift = np.arange(len(rows)), 0
+        while len(at):
+            shift += 1
+            at = at[at + shift < len(rows)]
+            at = at[(key[at] == key[at + shift]) & (size[at] >= similarity * size[at + shift] - 1e-9)]
+            both = size[at] + size[at + shift]
+            close = both - np.bitwise_count(sketch[at] ^ sketch[at + shift]) >= 2 * np.ceil(similarity / (1 + similarity) * both - 1e-9)
+            a = at[close & ~(mixed[at] & (chunk[at] == chunk[at + shift]))]
+            if len(a):
+                b = a + shift
+                shared, rarest = sets.count(a, b)
+                similar = (shared >= similarity * (size[a] + size[b] - shared) - 1e-9) & (rarest.view(np.int64) == word[a])
+                a, b = a[similar], b[similar]
+                links[a] += 1
+                links[b] += 1
+                repeats[np.where(order[a] > order[b], a, b)] = True
+        own = links > 0
+        return pa.RecordBatch.from_pydict({"id": ids[own], "links": links[own], "repeats": repeats[own]})
+
+    def count_stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Whole keys at a time, from rows sorted by key."""
+        gathered: list[pa.RecordBatch] = []
+        held, last = 0, None
+        for batch in batches:
+            key = batch["key"].to_numpy()
+            starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]][: len(key)])
+            ends = np.cumsum(batch["size"].to_numpy(), dtype=np.int64)
+            begin = 0
+            for start in starts.tolist():
+                before = int(ends[start - 1]) if start else 0
+                if key[start] != last and held + before - (int(ends[begin - 1]) if begin else 0) > SET_WORDS:
+                    yield count(pa.Table.from_batches([*gathered, batch.slice(begin, start - begin)]))
+                    gathered, held, begin = [], 0, start
+                last = key[start]
+            if len(key):
+                gathered.append(batch.slice(begin))
+                held += int(ends[-1]) - (int(ends[begin - 1]) if begin else 0)
+        if gathered:
+            yield count(pa.Table.from_batches(gathered))
+
+    found = placed.join(sets, "id").repartition("key").sortWithinPartitions("key").mapInArrow(count_stream, "id long, links long, repeats boolean")
+    return saved(found.groupBy("id").agg(F.sum("links").alias("links"), F.max("repeats").alias("repeats")), "line-links")
+
+
+def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, frequency: Shared, similarity: float) -> DataFrame:
+    """``pairs`` with ``similar``, whether the full word sets of both classes reach the similarity."""
+    sets = word_sets(pairs.select(F.explode(F.array("later", "earlier")).alias("id")).distinct(), classes, docs, frequency)
+    later, earlier = (sets.select(F.col("id").alias(side), F.struct("size", "words").alias(name)) for side, name in (("later", "x"), ("earlier", "y")))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, len(batch), 1024):
+                part = batch.slice(i, 1024)
+                x, y = part["x"], part["y"]
+                n, size = np.arange(len(part)), x.field("size").to_numpy() + y.field("size").to_numpy()
+                shared, _ = SharedWords(x.field("words").to_pylist() + y.field("words").to_pylist()).count(n, n + len(part))
+                yield pa.RecordBatch.from_arrays([part["later"], part["earlier"], part["more"], pa.array(shared >= similarity * (size - shared) - 1e-9)], ["later", "earlier", "more", "similar"])
+
+    return pairs.join(later, "later").join(earlier, "earlier").mapInArrow(compare, "later long, earlier long, more boolean, similar boolean")
 
 
 def with_text_hash(docs: DataFrame) -> DataFrame:
@@ -344,14 +477,13 @@ def first_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     keyed = with_text_hash(docs)
     frequency = Shared(docs.sparkSession, word_counts(keyed))
     classes = saved(line_classes(described_lines(keyed, frequency, similarity)), "line-classes")
-    pairs = saved(candidates(classes, similarity, everything=False), "line-candidates")
+    pairs = saved(earliest_candidates(classes, similarity), "line-candidates")
     checked = saved(verified(pairs, classes, keyed, frequency, similarity), "line-matches")
     removed = checked.where("similar").select(F.col("later").alias("id"))
     still_open = checked.groupBy(F.col("later").alias("id")).agg(F.max("similar").alias("similar"), F.max("more").alias("more")).where("more and not similar")
     still_open = saved(still_open.select("id"), "open-lines")
     if not still_open.isEmpty():
-        others = saved(candidates(classes, similarity, True, still_open), "line-candidates")
-        removed = removed.unionByName(verified(others, classes, keyed, frequency, similarity).where("similar").select(F.col("later").alias("id")))
+        removed = removed.unionByName(line_links(classes, keyed, frequency, similarity, still_open).where("repeats").select("id"))
     return classes.join(removed.distinct(), "id", "left_anti").select("doc_id", "text_hash", "line")
 
 
@@ -400,15 +532,13 @@ def linked_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     frequency = Shared(docs.sparkSession, word_counts(keyed))
     described = saved(described_lines(keyed, frequency, similarity), "described-lines")
     classes = saved(line_classes(described), "line-classes")
-    pairs = saved(candidates(classes, similarity, everything=True), "line-candidates")
-    matches = verified(pairs, classes, keyed, frequency, similarity).where("similar")
-    ends = F.explode(F.array(F.struct(F.col("later").alias("id"), F.lit(True).alias("repeats")), F.struct(F.col("earlier").alias("id"), F.lit(False).alias("repeats"))))
-    links = matches.select(ends.alias("end")).groupBy("end.id").agg(F.count("*").alias("links"), F.max("end.repeats").alias("repeats"))
+    links = line_links(classes, keyed, frequency, similarity)
     first = F.struct("doc_id", "text_hash", "line")
-    known = classes.select("id", first.alias("first")).join(links, "id", "left")
+    # A line that has neither copies nor links stays, and needs no look at its class.
+    known = classes.select("id", "copies", first.alias("first")).join(links, "id", "left").where("copies > 1 or links > 0").drop("copies")
     own = described.select("doc_id", "text_hash", "line", F.when(F.col("line").isNotNull(), F.xxhash64(*IDENTITY)).alias("id"))
     line = F.struct("line", F.col("id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
-    stays = ~F.coalesce("repeats", F.lit(False)) & first.eqNullSafe(F.col("first"))
+    stays = ~F.coalesce("repeats", F.lit(False)) & (F.col("first").isNull() | first.eqNullSafe(F.col("first")))
     return own.join(known, "id", "left").groupBy("doc_id", "text_hash").agg(
         F.sort_array(F.collect_set(F.when(stays & F.col("line").isNotNull(), F.col("line")))).alias("kept"),
         F.sort_array(F.collect_set(F.when(F.col("line").isNotNull(), line))).alias("lines"),

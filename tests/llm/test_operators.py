@@ -104,6 +104,21 @@ def test_all_links_between_lines_are_found(spark):
     assert {(r.doc_id, n) for r in rows for n in r.kept} == first
 
 
+def test_families_of_similar_lines_are_linked_without_a_list_of_pairs(spark, monkeypatch):
+    texts = [" ".join([*(f"w{i}" for i in range(30)), f"own{n}"]) for n in range(300)]
+    found, matched = [], lines.matched_postings
+
+    def watched(*args):
+        found.append(matched(*args))
+        return found[-1]
+
+    monkeypatch.setattr(lines, "matched_postings", watched)
+    rows = lines.linked_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, x.links) for r in rows for x in r.lines} == {(i, 299) for i in range(300)}
+    assert [r.doc_id for r in rows if r.kept] == [0]
+    assert all(x.count() <= 7 * 300 for x in found)
+
+
 def test_frequent_words_and_shared_counters_lose_no_line(spark, monkeypatch):
     monkeypatch.setattr(lines, "GROUP", 4)
     monkeypatch.setattr(lines, "COUNTERS", 8)
