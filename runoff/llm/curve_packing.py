@@ -8,8 +8,6 @@ sorted; the token ids move at most once.
 
 from __future__ import annotations
 
-import json
-import os
 from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
@@ -21,73 +19,15 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from runoff.llm.packing import CACHED_WORDS, CAPACITY, KINDS, read_vocabulary, token_bounds
+from runoff.llm.packing import CAPACITY, TEXTS_AT_ONCE, Encoder, read_vocabulary
 from runoff.llm.tables import Shared, documents, saved
-from runoff.llm.words import word_hashes
 
 END_OF_TEXT = 2
 #: Buckets of a hashed document vector, and the dimensions and bits of its point on the curve.
 BUCKETS = 1024
 DIMENSIONS = 4
 BITS = 12
-#: Words of letters that are tokenized as one text.
-WORDS_AT_ONCE = 512
-
-
-class Encoder:
-    """Token ids of texts, as bytes of little-endian 32-bit numbers; what it has tokenized it knows by hash."""
-
-    def __init__(self, vocabulary: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[int, bytes] = {}
-        suffix = json.loads(vocabulary)["model"].get("end_of_word_suffix")
-        last = {t: i for t, i in self.tokenizer.get_vocab().items() if suffix and t.endswith(suffix)}
-        #: Whether an id ends a word; only of use if every byte can.
-        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        if sum(len(t) == len(suffix) + 1 for t in last) == 256:
-            self.ends[list(last.values())] = True
-
-    def word_ids(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        """The ids of each word.
-
-        Words of letters are tokenized many at a time, in one text, which takes half as long.  Each
-        ends with at least one id that ends a word, so if there are as many of these as words,
-        they tell the words apart.
-        """
-        letters = [w for w in words if w.isalpha()] if self.ends.any() else []
-        runs = [letters[i : i + WORDS_AT_ONCE] for i in range(0, len(letters), WORDS_AT_ONCE)]
-        single = [w for w in words if not w.isalpha()] if letters else list(words)
-        for run, found in zip(runs, self.tokenizer.encode_batch_fast([" ".join(run) for run in runs], add_special_tokens=False)):
-            ids = np.array(found.ids, np.uint32)
-            after = np.flatnonzero(self.ends[ids]) + 1
-            if len(after) == len(run):
-                data, bounds = ids.tobytes(), [0, *(4 * after).tolist()]
-                yield from zip(run, (data[a:b] for a, b in zip(bounds, bounds[1:])))
-            else:
-                single += run
-        yield from zip(single, (array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(single, add_special_tokens=False)))
-
-    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        """The ids of each text; those that hold an added token such as ``<|endoftext|>`` are tokenized whole."""
-        joined = b"\n".join(texts)
-        data = np.frombuffer(joined, np.uint8)
-        starts, ends = token_bounds(data)
-        words, first, which = np.unique(word_hashes(data[KINDS[data] > 0], ends - starts), return_index=True, return_inverse=True)
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        new = {joined[a:b].decode(): word for word, a, b in zip(words.tolist(), starts[first].tolist(), ends[first].tolist()) if word not in self.known}
-        self.known.update((new[text], ids) for text, ids in self.word_ids(list(new)))
-        tokens = [self.known[word] for word in words.tolist()]
-        bounds = np.searchsorted(starts, np.cumsum([0, *(len(t) + 1 for t in texts)])).tolist()
-        for text, a, b in zip(texts, bounds, bounds[1:]):
-            if any(token in text for token in self.added):
-                yield array("I", self.tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
-            else:
-                yield b"".join(map(tokens.__getitem__, which[a:b].tolist()))
 
 
 def directions() -> np.ndarray:
@@ -102,8 +42,8 @@ def tokenize(docs: DataFrame, vocabulary: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, projection, end = Encoder(shared.value), directions(), array("I", [END_OF_TEXT]).tobytes()
         for batch in batches:
-            for i in range(0, len(batch), 1024):
-                part = batch.slice(i, 1024)
+            for i in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(i, TEXTS_AT_ONCE)
                 ids = [own + end for own in encoder.encode([(t or "").encode() for t in part["text"].to_pylist()])]
                 vectors = np.zeros((len(ids), BUCKETS))
                 for vector, own in zip(vectors, ids):

@@ -37,10 +37,23 @@ EPOCHS = 2
 GENERATIONS = 12
 #: Sequences less full than this are packed again with those of other blocks.
 FULL = 0.995
+#: Words that a task knows the ids of, and texts and words of letters that it tokenizes together.
 CACHED_WORDS = 1 << 19
+TEXTS_AT_ONCE = 512
+WORDS_AT_ONCE = 512
 #: Bytes of white space (0), ASCII letters and digits (1), ASCII marks (2), and all others (3).
 KINDS = np.array([0 if c in b" \t\n\r" else 1 if chr(c).isalnum() and c < 128 else 2 if 32 < c < 127 and c != 39 else 3 for c in range(256)], np.uint8)
 
+#: Settings of a vocabulary that lower-cases texts and leaves words of letters whole.
+LOWER_CASE = {"type": "Sequence", "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}
+LETTER_RUNS = {
+    "type": "Sequence",
+    "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+    ],
+}
+
 
 def token_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the parts of a text that white space bounds, or a change between letters or digits and marks.
@@ -53,6 +66,94 @@ def token_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.flatnonzero((kind > 0) & ((after == 0) | (after ^ kind == 3))) + 1
 
 
+class Encoder:
+    """Token ids of texts, as bytes of little-endian 32-bit numbers; what it has tokenized it knows by hash.
+
+    The ids of all known words lie in one array; others tell, in order of the words' hashes,
+    where those of each word start and how many they are.
+    """
+
+    def __init__(self, vocabulary: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.forget()
+        settings = json.loads(vocabulary)
+        suffix = settings["model"].get("end_of_word_suffix")
+        last = {t: i for t, i in self.tokenizer.get_vocab().items() if suffix and t.endswith(suffix)}
+        #: Whether an id ends a word; only of use if every byte can.
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.together = sum(len(t) == len(suffix) + 1 for t in last) == 256
+        self.ends[list(last.values())] = self.together
+        #: The same model for words of ASCII letters in lower case, where the settings change nothing else in them.
+        self.plain = None
+        if (settings.get("normalizer"), settings.get("pre_tokenizer")) == (LOWER_CASE, LETTER_RUNS):
+            self.plain = Tokenizer.from_str(json.dumps(settings | {"normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}}))
+
+    def word_ids(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """The ids of each word.
+
+        Words of letters are tokenized many at a time, in one text, which takes half as long.  Each
+        ends with at least one id that ends a word, so if there are as many of these as words,
+        they tell the words apart.
+        """
+        plain, letters, single = [], [], []
+        for word in words:
+            (single if not (self.together and word.isalpha()) else plain if self.plain and word.isascii() else letters).append(word)
+        for tokenizer, own in ((self.plain, plain), (self.tokenizer, letters)):
+            runs = [own[i : i + WORDS_AT_ONCE] for i in range(0, len(own), WORDS_AT_ONCE)]
+            texts = [" ".join(run) if own is letters else " ".join(run).lower() for run in runs]
+            for run, found in zip(runs, tokenizer.encode_batch_fast(texts, add_special_tokens=False) if runs else ()):
+                ids = np.array(found.ids, np.uint32)
+                after = np.flatnonzero(self.ends[ids]) + 1
+                if len(after) == len(run):
+                    data, bounds = ids.tobytes(), [0, *(4 * after).tolist()]
+                    yield from zip(run, (data[a:b] for a, b in zip(bounds, bounds[1:])))
+                else:
+                    single += run
+        yield from zip(single, (array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(single, add_special_tokens=False)))
+
+    def forget(self) -> None:
+        self.hashes, self.ids = np.empty(0, np.uint64), np.empty(0, np.uint32)
+        self.starts, self.lengths = np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Tokenize new ``words``, whose ``hashes`` are in order."""
+        found = dict(self.word_ids(words))
+        ids = [found[word] for word in words]
+        lengths = np.array([len(x) // 4 for x in ids], np.int64)
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes, self.lengths = np.insert(self.hashes, at, hashes), np.insert(self.lengths, at, lengths)
+        self.starts = np.insert(self.starts, at, len(self.ids) + np.cumsum(lengths) - lengths)
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids), np.uint32)])
+
+    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
+        """The ids of each text; those that hold an added token such as ``<|endoftext|>`` are tokenized whole."""
+        joined = b"\n".join(texts)
+        data = np.frombuffer(joined, np.uint8)
+        starts, ends = token_bounds(data)
+        which, words = pd.factorize(word_hashes(data[KINDS[data] > 0], ends - starts))
+        if len(self.hashes) > CACHED_WORDS:
+            self.forget()
+        new = np.flatnonzero(np.searchsorted(self.hashes, words) == np.searchsorted(self.hashes, words, "right"))
+        if len(new):
+            place = np.empty(len(words), np.int64)
+            place[which] = np.arange(len(which))
+            new = new[np.argsort(words[new])]
+            own = place[new]
+            self.learn(words[new], [joined[a:b].decode() for a, b in zip(starts[own].tolist(), ends[own].tolist())])
+        at = np.searchsorted(self.hashes, words)[which]
+        lengths = self.lengths[at]
+        after = np.r_[0, np.cumsum(lengths)]
+        ids = self.ids[np.repeat(self.starts[at] - after[:-1], lengths) + np.arange(after[-1])]
+        bounds = after[np.searchsorted(starts, np.cumsum([0, *(len(t) + 1 for t in texts)]))].tolist()
+        for text, a, b in zip(texts, bounds, bounds[1:]):
+            if any(token in text for token in self.added):
+                yield array("I", self.tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
+            else:
+                yield ids[a:b].tobytes()
+
+
 def tokenize(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFrame:
     """Pieces of every text: ``doc_id, piece, start, length, ids_crc32``.
 

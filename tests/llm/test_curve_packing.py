@@ -77,3 +77,17 @@ def test_words_tokenized_together_have_their_own_ids():
         found = dict(encoder.word_ids(own))
         assert {w: np.frombuffer(ids, np.uint32).tolist() for w, ids in found.items()} == {w: tokenizer.encode(w, add_special_tokens=False).ids for w in own}
         assert sum(calls) <= most
+
+
+def test_known_words_are_never_tokenized_again():
+    encoder, tokenizer = curve_packing.Encoder(read_vocabulary()), Tokenizer.from_str(read_vocabulary())
+    chance, seen = random.Random(7), []
+    # Made-up texts; a J with a caron has no capital of its own, and an empty text has no words.
+    words = [f"{a}{b}{c}" for a in ("Vor", "ka", "ILL", "\u00dcb") for b in ("en", "", "J\u030c", "7") for c in ("st", "'s", "!", "\u00df")]
+    learn = encoder.learn
+    encoder.learn = lambda hashes, new: (seen.extend(new), learn(hashes, new))
+    for _ in range(4):
+        texts = ["", *(" ".join(chance.choices(words, k=30)) for _ in range(8))]
+        found = [np.frombuffer(ids, np.uint32).tolist() for ids in encoder.encode([t.encode() for t in texts])]
+        assert found == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert seen and len(seen) == len(set(seen))
