@@ -163,35 +163,16 @@ def tokenize(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> Data
     ``token_bounds`` cuts; what lies between them is tokenized once per task and then known
     by its 64-bit hash.  Texts that hold an added token are tokenized whole.
     """
-    added = [token["content"].encode() for token in json.loads(vocabulary).get("added_tokens") or []]
     shared = Shared(docs.sparkSession, vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(shared.value)
-        known: dict[int, bytes] = {}
-        end = END_OF_TEXT.to_bytes(4, "little")
+        encoder, end = Encoder(shared.value), END_OF_TEXT.to_bytes(4, "little")
         for batch in batches:
-            for i in range(0, len(batch), 1024):
-                part = batch.slice(i, 1024)
-                texts = [(t or "").encode() for t in part["text"].to_pylist()]
-                joined = b"\n".join(texts)
-                data = np.frombuffer(joined, np.uint8)
-                starts, ends = token_bounds(data)
-                words, first, which = np.unique(word_hashes(data[KINDS[data] > 0], ends - starts), return_index=True, return_inverse=True)
-                if len(known) > CACHED_WORDS:
-                    known = {}
-                new = [(word, joined[a:b].decode()) for word, a, b in zip(words.tolist(), starts[first].tolist(), ends[first].tolist()) if word not in known]
-                ids = tokenizer.encode_batch_fast([text for _, text in new], add_special_tokens=False)
-                known.update((word, array("I", x.ids).tobytes()) for (word, _), x in zip(new, ids))
-                tokens = [known[word] for word in words.tolist()]
-                bounds = np.searchsorted(starts, np.cumsum([0, *(len(t) + 1 for t in texts)])).tolist()
+            for i in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(i, TEXTS_AT_ONCE)
                 rows = []
-                for doc_id, text, a, b in zip(part["doc_id"].to_pylist(), texts, bounds, bounds[1:]):
-                    if any(token in text for token in added):
-                        data = array("I", tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes() + end
-                    else:
-                        data = b"".join(map(tokens.__getitem__, which[a:b].tolist())) + end
+                for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode([(t or "").encode() for t in part["text"].to_pylist()])):
+                    data = ids + end
                     for piece, at in enumerate(range(0, len(data), 4 * capacity)):
                         own = data[at : at + 4 * capacity]
                         rows.append((doc_id, piece, at // 4, len(own) // 4, zlib.crc32(own)))

@@ -14,7 +14,6 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +26,8 @@ from runoff.sources.tables import read_table
 TRAINING_ROWS = 10_000
 #: Lengths of the word beginnings that may become entries.
 STEMS = range(4, 9)
+#: Terms whose counts a task holds before it passes them on.
+COUNTED_TERMS = 1 << 17
 #: Shortest entry that is also matched with one edit.
 EDITED_LENGTH = 5
 #: Words on either side of a hit that are searched for quotation marks.
@@ -201,12 +202,20 @@ def learn_entries(labelled: DataFrame) -> list[str]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: tuple[Counter, Counter] = (Counter(), Counter())
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            terms = list(seen[0].keys() | seen[1].keys())
+            yield from record_batches(term=terms, clean=[seen[0][t] for t in terms], toxic=[seen[1][t] for t in terms])
+            for counter in seen:
+                counter.clear()
+
         for batch in batches:
-            for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-                words = {part + END for w in set(WORDS.findall(lowered(text))) for part in with_parts(w)}
-                seen[int(toxic)].update({w[:n] for w in words for n in STEMS if len(w) >= n} | {w for w in words if len(w) > 3})
-        terms = list(seen[0].keys() | seen[1].keys())
-        yield from record_batches(term=terms, clean=[seen[0][t] for t in terms], toxic=[seen[1][t] for t in terms])
+            for text, toxic in zip(batch["text"], batch["toxic"]):
+                words = {part + END for w in set(WORDS.findall(lowered(text.as_py()))) for part in with_parts(w)}
+                seen[int(toxic.as_py())].update({w[:n] for w in words for n in STEMS if len(w) >= n} | {w for w in words if len(w) > 3})
+                if sum(map(len, seen)) > COUNTED_TERMS:
+                    yield from counted()
+        yield from counted()
 
     sizes = labelled.groupBy("toxic").count().collect()
     n = {int(r["toxic"]): r["count"] for r in sizes}
@@ -288,9 +297,9 @@ def with_features(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """``docs`` with the array column ``features`` of ``text``."""
     shared = Shared(docs.sparkSession, lexicon)
 
-    @F.pandas_udf("array<double>")
-    def extract(texts: pd.Series) -> pd.Series:
-        return pd.Series([features(t, shared.value) for t in texts], dtype=object)
+    @F.arrow_udf("array<double>")
+    def extract(texts: pa.Array) -> pa.Array:
+        return pa.array([features(t.as_py(), shared.value) for t in texts], pa.list_(pa.float64()))
 
     return docs.withColumn("features", extract("text"))
 

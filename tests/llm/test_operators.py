@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -183,6 +184,19 @@ def test_cascade_is_exact_for_the_universe(spark):
     assert cascade.listed(all_keys["a"].to_numpy(), all_keys["b"].to_numpy()).tolist() == [i % 7 == 0 for i in range(20_000)]
 
 
+def test_filters_are_gathered_without_an_object_per_word(spark):
+    before = spark.conf.get("spark.sql.execution.arrow.pyspark.enabled")
+    spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "false")
+    tracemalloc.start()
+    try:
+        found = urls.bloom(spark.range(1 << 19).selectExpr("xxhash64(id) AS a", "id AS b"), 1 << 19, 0.01, 1)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+        spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", before)
+    assert most < 8 * found.words.nbytes
+
+
 def test_neighbours_reach_nearly_all_of_brute_force(spark):
     vectors = np.random.default_rng(6).normal(size=(600, 16)).astype(np.float32)
     vectors[100:140] = vectors[0]
@@ -328,6 +342,11 @@ def test_toxicity_learns_terms_and_reads_quotes(spark):
     assert counts[0] == 0 and counts[2] > 0
 
 
+def test_terms_counted_in_small_parts_give_the_same_lexicon(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "COUNTED_TERMS", 16)
+    test_toxicity_learns_terms_and_reads_quotes(spark)
+
+
 def test_an_answer_far_from_its_question_is_no_leak():
     long_item = " ".join(f"long{i}" for i in range(3000))
     question, answer = "Which river flows through the old town of Zarnau?", "Velmitz"
