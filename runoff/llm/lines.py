@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runoff.llm.tables import Shared, documents, record_batches, saved
+from runoff.llm.tables import BATCH_BYTES, Shared, documents, record_batches, saved, settings
 from runoff.llm.urls import Bloom, bloom
 from runoff.llm.words import line_words
 
@@ -50,7 +50,7 @@ SET_WORDS = 1 << 20
 FILTER_KEYS = 1 << 22
 
 
-def text_parts(batch: pa.RecordBatch, rows: int = 256) -> Iterator[tuple[int, list[str]]]:
+def text_parts(batch: pa.RecordBatch, rows: int = 64) -> Iterator[tuple[int, list[str]]]:
     """The texts of a batch, a few at a time, each time with the number of the first row."""
     for i in range(0, len(batch), rows):
         yield i, [t or "" for t in batch["text"].slice(i, rows).to_pylist()]
@@ -64,11 +64,12 @@ def word_counts(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             for _, texts in text_parts(batch):
                 hashes, _ = line_words(texts)
-                counts += np.bincount((hashes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+                np.add.at(counts, (hashes % np.uint64(COUNTERS)).astype(np.int64), 1)
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_pydict({"counter": used.astype(np.int32), "n": counts[used]})
 
-    totals = docs.select("text").mapInArrow(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    with settings(docs.sparkSession, BATCH_BYTES):
+        totals = docs.select("text").mapInArrow(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(COUNTERS, np.int32)
     out[totals["counter"].to_numpy()] = np.minimum(totals["n"].to_numpy(), np.iinfo(np.int32).max)
     return out
@@ -202,7 +203,8 @@ def open_filters(classes: DataFrame, open_lines: DataFrame) -> OpenLines:
             found = np.unique(unpacked_words(b"".join(batch["prefix"].filter(pa.array(shared.value.has(own, own))).to_pylist()))).view(np.int64)
             yield pa.RecordBatch.from_pydict({"a": found, "b": found})
 
-    return OpenLines(ids, bloom(classes.select("id", "prefix").mapInArrow(words, "a long, b long"), FILTER_KEYS, 0.01, 1))
+    # Distinct words also keep the two Python functions in separate tasks, so that no task holds both in memory.
+    return OpenLines(ids, bloom(classes.select("id", "prefix").mapInArrow(words, "a long, b long").distinct(), FILTER_KEYS, 0.01, 1))
 
 
 def postings(classes: DataFrame, frequent: bool, parts: int = 1, wanted: Shared | None = None, ordered: bool = True) -> DataFrame:
@@ -290,11 +292,11 @@ def matched_postings(
         gathered: list[np.ndarray] = []
         size, last = 0, None
         for batch in batches:
-            for key, data in zip(batch["key"].to_pylist(), batch["block"].to_pylist()):
+            for key, block in zip(batch["key"].to_pylist(), batch["block"]):
                 if key != last and size > PAIRS:
                     yield picked()
                     gathered, size = [], 0
-                rows = unpacked(data)
+                rows = unpacked(block.as_buffer())
                 # Cells of one frequent word stay apart.
                 rows["word"] |= np.uint64((key & 0xFFFFFF) << 40)
                 gathered.append(rows)
